@@ -8,6 +8,7 @@ Parameters default to the values the workflow uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lensfold.operators import annotate, audits, feed, folders, metrics, splits
 from lensfold.sources import changelog as cl
@@ -236,3 +237,104 @@ def metric_quantiles_job(spark, base):
 
 def broker_outages_job(spark, base):
     return metrics.broker_outages(_t(spark, base, "metric_samples"))
+
+
+# Pipelines with effects ----------------------------------------------------
+#
+# These write into a fresh folder under the session's checkpoint root: the
+# stores, the log copy and the outbox of one run.
+
+AS_OF = "2026-05-01 00:00:00"
+
+
+def _run_dir(spark, label):
+    from lensfold.runtime import fresh_dir
+    return fresh_dir(spark, label)
+
+
+def _log_copy(spark, base, run):
+    from lensfold.sinks.tables import LOG_SCHEMA, ParquetTable
+    log = ParquetTable(spark, f"{run}/folder_log", LOG_SCHEMA)
+    return log.create(_t(spark, base, "folder_log").select("id", "dataset", "path", "created_at"))
+
+
+def build_version_job(spark, base, k=4):
+    from lensfold.plans.build import publish_version
+    run = _run_dir(spark, "build")
+    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run).objects
+
+
+def dataset_publish_job(spark, base, k=4):
+    from lensfold.plans.build import publish_version
+    run = _run_dir(spark, "publish")
+    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run).status.select(
+        "dataset", "key", "source_path", "status", "bytes", "error")
+
+
+def transfer_summary_job(spark, base, k=4):
+    from lensfold.plans.build import publish_version, transfer_summary
+    run = _run_dir(spark, "publish")
+    return transfer_summary(publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run).status)
+
+
+def version_copy_job(spark, base):
+    from lensfold.plans.promote import promote_latest
+    run = _run_dir(spark, "copy")
+    promo = promote_latest(_t(spark, base, "landing_objects"), _log_copy(spark, base, run),
+                           f"{run}/serving", run, AS_OF)
+    plan = spark.read.parquet(f"{run}/copy_plan")
+    return plan.join(promo.promoted.select("dataset"), "dataset", "left_semi").select(
+        "dataset", "source_key", "target_key", "length", "etag")
+
+
+def promote_latest_job(spark, base, as_of=AS_OF):
+    from lensfold.plans.promote import promote_latest
+    run = _run_dir(spark, "promote")
+    return promote_latest(_t(spark, base, "landing_objects"), _log_copy(spark, base, run),
+                          f"{run}/serving", run, as_of).promoted
+
+
+def version_log_append_job(spark, base, as_of=AS_OF):
+    from lensfold.operators.folders import promotions
+    from lensfold.sinks.objects import save_once
+    from lensfold.sinks.tables import new_log_rows
+    run = _run_dir(spark, "log")
+    log = _log_copy(spark, base, run)
+    cands = promotions(_t(spark, base, "landing_objects"), log.read()).select(
+        "dataset", F.col("target_folder").alias("path"))
+    rows = save_once(new_log_rows(log.read(), cands, as_of), f"{run}/appended")
+    log.append(rows)
+    return rows
+
+
+def ready_event_outbox_job(spark, base, since="1970-01-01 00:00:00", as_of=AS_OF):
+    from lensfold.sinks.tables import ready_event_outbox
+    return ready_event_outbox(_t(spark, base, "folder_log"), since, as_of)
+
+
+def release_cycle_job(spark, base, as_of=AS_OF):
+    from lensfold.plans.promote import release_cycle
+    from lensfold.sinks.tables import OUTBOX_SCHEMA, ParquetTable
+    run = _run_dir(spark, "release")
+    outbox = ParquetTable(spark, f"{run}/outbox", OUTBOX_SCHEMA)
+    return release_cycle(_t(spark, base, "landing_objects"), _t(spark, base, "serving_objects"),
+                         _log_copy(spark, base, run), outbox, f"{run}/serving", run, as_of)
+
+
+def annotation_write_job(spark, base):
+    from lensfold.operators.annotate import annotation_rows
+    from lensfold.sinks.documents import read_documents, write_documents
+    from lensfold.sinks.objects import save_once
+    run = _run_dir(spark, "annotate")
+    versions = _announced(spark, base)
+    rows = annotation_rows(_t(spark, base, "serving_objects"), versions)
+    shells = versions.select("dataset", F.col("path").alias("ver_Info")).withColumn(
+        "type", F.explode(F.array(F.lit("train"), F.lit("test"))))
+    written = save_once(write_documents(rows, shells, f"{run}/serving", f"{run}/scratch"),
+                        f"{run}/written")
+    return read_documents(written, f"{run}/serving")
+
+
+def promotion_backfill_job(spark, base):
+    from lensfold.plans.backfill import promotion_backfill
+    return promotion_backfill(_t(spark, base, "landing_objects"), _t(spark, base, "folder_log"))
