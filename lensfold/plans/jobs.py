@@ -131,6 +131,26 @@ def annotation_document_job(spark, base):
     return annotate.annotation_document(_t(spark, base, "serving_objects"))
 
 
+def annotate_version_job(spark, base, pairs=None):
+    """Documents of explicit ``(dataset, path)`` versions.
+
+    Without pairs, each dataset's highest served ``version_<N>/`` folder is
+    annotated, which re-creates the documents of the newest served versions.
+    """
+    from lensfold.operators.folders import served_versions
+    serving = _t(spark, base, "serving_objects")
+    if pairs is not None:
+        versions = annotate.version_pairs(spark, pairs)
+    else:
+        top = served_versions(serving).groupBy("dataset").agg(F.max("version").alias("v"))
+        folders = annotate.served_folders(serving).select(
+            "dataset", F.col("folder").alias("path"),
+            F.regexp_extract("folder", r"^version_([0-9]+)/$", 1).try_cast("long").alias("v"))
+        versions = folders.join(top, ["dataset", "v"]).groupBy("dataset").agg(
+            F.min("path").alias("path"))
+    return annotate.annotate_versions(serving, versions)
+
+
 def annotate_latest_job(spark, base):
     return annotate.annotate_versions(_t(spark, base, "serving_objects"), _announced(spark, base))
 
@@ -338,3 +358,45 @@ def annotation_write_job(spark, base):
 def promotion_backfill_job(spark, base):
     from lensfold.plans.backfill import promotion_backfill
     return promotion_backfill(_t(spark, base, "landing_objects"), _t(spark, base, "folder_log"))
+
+
+# Streaming jobs --------------------------------------------------------------
+#
+# Each reads its table folder as a file stream, runs until the input is
+# drained, and returns the resulting table.  Running again with the same
+# checkpoint resumes where it stopped.
+
+def _stream(spark, base, name, files_per_batch=None):
+    from lensfold.streaming.feed import parquet_stream
+    return parquet_stream(spark, base, f"{name}.parquet", files_per_batch)
+
+
+def changelog_apply_stream_job(spark, base, run=None):
+    from lensfold.streaming.feed import changelog_apply_stream, read_mirror
+    run = run or _run_dir(spark, "mirror")
+    changelog_apply_stream(_stream(spark, base, "changelog"), f"{run}/state", f"{run}/checkpoint")
+    return read_mirror(spark, f"{run}/state")
+
+
+def incremental_annotate_job(spark, base, run=None):
+    from lensfold.streaming.feed import incremental_annotate, read_documents_table
+    run = run or _run_dir(spark, "annotate-stream")
+    incremental_annotate(_stream(spark, base, "changelog"), _t(spark, base, "serving_objects"),
+                         f"{run}/state", f"{run}/checkpoint", store_root=f"{run}/serving")
+    return read_documents_table(spark, f"{run}/state")
+
+
+def metric_allowlist_stream_job(spark, base, run=None):
+    from lensfold.streaming.metrics import metric_allowlist_stream
+    run = run or _run_dir(spark, "allowlist-stream")
+    metric_allowlist_stream(_stream(spark, base, "metric_samples"), _t(spark, base, "scrape_jobs"),
+                            f"{run}/kept", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/kept")
+
+
+def metric_rollup_stream_job(spark, base, run=None):
+    from lensfold.streaming.metrics import metric_rollup_stream, read_rollup
+    run = run or _run_dir(spark, "rollup-stream")
+    metric_rollup_stream(_stream(spark, base, "metric_samples"), _t(spark, base, "scrape_jobs"),
+                         f"{run}/state", f"{run}/checkpoint")
+    return read_rollup(spark, f"{run}/state")
