@@ -134,3 +134,76 @@ def change_events(old: DataFrame, new: DataFrame) -> DataFrame:
     op = (F.when(F.col("before").isNull(), "c").when(F.col("after").isNull(), "d")
           .when(~F.col("before").eqNullSafe(F.col("after")), "u"))
     return j.select("id", op.alias("op"), "before", "after").where(F.col("op").isNotNull())
+
+
+# Reference SQL (DuckDB, over the tables as views) for the jobs above; tests
+# compare each job with it.
+
+def _row_image_sql(side: str) -> str:
+    return (f"CASE WHEN ok AND json_type(txt, '$.{side}') = 'OBJECT' THEN struct_pack("
+            f"id := TRY_CAST(json_extract(txt, '$.{side}.id') AS BIGINT), "
+            f"dataset := json_extract_string(txt, '$.{side}.dataset'), "
+            f"path := json_extract_string(txt, '$.{side}.path'), "
+            f"created_at := TRY_CAST(json_extract(txt, '$.{side}.created_at') AS BIGINT)) END")
+
+
+CHANGELOG_DECODE_SQL = f"""
+WITH t AS (SELECT topic, "partition", "offset", "timestamp", value, TRY(decode(value)) AS txt FROM changelog),
+k AS (SELECT *, coalesce(txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                         AND json_type(txt, '$.op') = 'VARCHAR' AND json_type(txt, '$.source') = 'OBJECT', false) AS ok
+      FROM t)
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN 'tombstone' WHEN ok THEN 'ok' ELSE 'corrupt' END AS status,
+       CASE WHEN ok THEN json_extract_string(txt, '$.op') END AS op,
+       CASE WHEN ok THEN TRY_CAST(json_extract(txt, '$.source.lsn') AS BIGINT) END AS lsn,
+       CASE WHEN ok THEN json_extract_string(txt, '$.source.schema') || '.' || json_extract_string(txt, '$.source.table') END AS source_table,
+       CASE WHEN ok THEN json_extract_string(txt, '$.source.snapshot') END AS snapshot,
+       CASE WHEN ok THEN TRY_CAST(json_extract(txt, '$.ts_ms') AS BIGINT) END AS ts_ms,
+       {_row_image_sql('before')} AS before,
+       {_row_image_sql('after')} AS after
+FROM k
+"""
+
+CAPTURED_TABLE_FILTER_SQL = f"""
+SELECT topic, "partition", "offset", op, lsn, source_table, snapshot, ts_ms, before, after
+FROM ({CHANGELOG_DECODE_SQL}) WHERE status = 'ok' AND source_table = 'public.folder_log'
+"""
+
+LATEST_CHANGE_SQL = f"""
+SELECT dataset, path, id, op, lsn FROM (
+  SELECT after.dataset AS dataset, after.path AS path, after.id AS id, op, lsn,
+         row_number() OVER (PARTITION BY after.dataset ORDER BY lsn DESC NULLS LAST, "partition" DESC, "offset" DESC) AS rn
+  FROM ({CAPTURED_TABLE_FILTER_SQL})
+  WHERE op IN ('c', 'r', 'u') AND after.path IS NOT NULL AND after.dataset IS NOT NULL)
+WHERE rn = 1
+"""
+
+CHANGELOG_APPLY_SQL = f"""
+SELECT id, after.dataset AS dataset, after.path AS path, make_timestamp(after.created_at)::TIMESTAMPTZ AS created_at FROM (
+  SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id, op, after,
+         row_number() OVER (PARTITION BY CASE WHEN op = 'd' THEN before.id ELSE after.id END
+                            ORDER BY lsn DESC NULLS LAST, "partition" DESC, "offset" DESC) AS rn
+  FROM ({CAPTURED_TABLE_FILTER_SQL}) WHERE op IN ('c', 'r', 'u', 'd'))
+WHERE rn = 1 AND op <> 'd' AND id IS NOT NULL
+"""
+
+FEED_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM changelog))
+WHERE nxt > "offset" + 1
+"""
+
+CHANGELOG_SCAN_SQL = """
+SELECT topic, "partition", "offset", "timestamp", TRY(decode(key)) AS key_text, TRY(decode(value)) AS value_text
+FROM changelog WHERE topic = 'labdb.public.folder_log'
+"""
+
+LOG_FEED_RECONCILE_SQL = f"""
+SELECT coalesce(l.id, m.id) AS id,
+       CASE WHEN m.id IS NULL THEN 'missing_in_feed' WHEN l.id IS NULL THEN 'missing_in_log' ELSE 'differs' END AS issue,
+       l.path AS log_path, m.path AS feed_path
+FROM folder_log l FULL OUTER JOIN ({CHANGELOG_APPLY_SQL}) m ON l.id = m.id
+WHERE l.id IS NULL OR m.id IS NULL OR l.dataset IS DISTINCT FROM m.dataset OR l.path IS DISTINCT FROM m.path
+      OR l.created_at IS DISTINCT FROM m.created_at
+"""

@@ -139,3 +139,78 @@ __all__ = [
     "latest_logged_version", "new_version_gate", "promotions", "skipped_versions",
     "served_versions", "log_store_reconcile", "logged_versions", "SERVING_PREFIX",
 ]
+
+
+# Reference SQL (DuckDB, over the tables as views) for the jobs above; tests
+# compare each job with it.
+
+_SERVING_VERSION_SQL = ("CASE WHEN regexp_matches({c}, 'version_([0-9]+)/?$') "
+                        "THEN TRY_CAST(regexp_extract({c}, 'version_([0-9]+)/?$', 1) AS BIGINT) END")
+_LANDING_VERSION_SQL = ("CASE WHEN regexp_matches({c}, 'split_ver_([0-9]+)/?$') "
+                        "THEN TRY_CAST(regexp_extract({c}, 'split_ver_([0-9]+)/?$', 1) AS BIGINT) END")
+
+VERSION_LOG_SCAN_SQL = f"""
+SELECT id, dataset, path, created_at, {_SERVING_VERSION_SQL.format(c='path')} AS version
+FROM folder_log
+"""
+
+LATEST_LOGGED_VERSION_SQL = f"""
+SELECT dataset, id, path, created_at, {_SERVING_VERSION_SQL.format(c='path')} AS version
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY id DESC) AS rn
+      FROM folder_log WHERE dataset IS NOT NULL)
+WHERE rn = 1
+"""
+
+FOLDER_LISTING_SQL = f"""
+SELECT dataset, folder, count(*) AS objects, starts_with(folder, 'split_ver_') AS is_version,
+       CASE WHEN starts_with(folder, 'split_ver_') THEN {_LANDING_VERSION_SQL.format(c='folder')} END AS version
+FROM (SELECT DISTINCT dataset, key, split_part(key, '/', 1) || '/' AS folder
+      FROM landing_objects WHERE contains(key, '/'))
+GROUP BY dataset, folder
+"""
+
+FOLDER_FIRST_OBJECT_SQL = """
+SELECT dataset, folder, min(key) AS first_key, arg_min(modified_at, key) AS first_modified
+FROM (SELECT DISTINCT dataset, key, modified_at, split_part(key, '/', 1) || '/' AS folder
+      FROM landing_objects WHERE contains(key, '/') AND starts_with(key, 'split_ver_'))
+GROUP BY dataset, folder
+"""
+
+LATEST_FOLDER_SQL = f"""
+SELECT dataset, folder, first_modified, {_LANDING_VERSION_SQL.format(c='folder')} AS version
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY first_modified DESC, folder) AS rn
+      FROM ({FOLDER_FIRST_OBJECT_SQL}))
+WHERE rn = 1
+"""
+
+NEW_VERSION_GATE_SQL = f"""
+SELECT f.dataset, f.folder AS landing_folder, f.version AS landing_version,
+       l.path AS logged_path, l.version AS logged_version,
+       coalesce(f.version IS NOT NULL AND (l.version IS NULL OR f.version > l.version), false) AS promote
+FROM ({LATEST_FOLDER_SQL}) f LEFT JOIN ({LATEST_LOGGED_VERSION_SQL}) l USING (dataset)
+"""
+
+SKIPPED_VERSIONS_SQL = f"""
+WITH lv AS (SELECT dataset, folder, version FROM ({FOLDER_LISTING_SQL}) WHERE version IS NOT NULL),
+     logged AS (SELECT DISTINCT dataset, version FROM ({VERSION_LOG_SCAN_SQL}) WHERE version IS NOT NULL),
+     mx AS (SELECT dataset, max(version) AS max_logged FROM logged GROUP BY dataset)
+SELECT lv.dataset, lv.folder, lv.version, mx.max_logged,
+       CASE WHEN mx.max_logged IS NOT NULL AND lv.version < mx.max_logged THEN 'passed_over' ELSE 'pending' END AS reason
+FROM lv LEFT JOIN mx USING (dataset)
+WHERE NOT EXISTS (SELECT 1 FROM logged g WHERE g.dataset = lv.dataset AND g.version = lv.version)
+"""
+
+LOG_STORE_RECONCILE_SQL = f"""
+WITH logged AS (SELECT DISTINCT dataset, version FROM ({VERSION_LOG_SCAN_SQL}) WHERE version IS NOT NULL),
+     served AS (SELECT DISTINCT dataset, CAST(regexp_extract(folder, '^version_([0-9]+)/$', 1) AS BIGINT) AS version
+                FROM (SELECT dataset, split_part(key, '/', 1) || '/' AS folder FROM serving_objects
+                      WHERE contains(key, '/'))
+                WHERE regexp_full_match(folder, 'version_[0-9]+/'))
+SELECT coalesce(l.dataset, s.dataset) AS dataset, coalesce(l.version, s.version) AS version,
+       CAST(NULL AS BIGINT) AS log_id,
+       CASE WHEN s.version IS NULL THEN 'logged_not_served' ELSE 'served_not_logged' END AS issue
+FROM logged l FULL OUTER JOIN served s ON l.dataset = s.dataset AND l.version = s.version
+WHERE l.version IS NULL OR s.version IS NULL
+UNION ALL
+SELECT dataset, NULL, id, 'unparseable_path' FROM ({VERSION_LOG_SCAN_SQL}) WHERE version IS NULL
+"""

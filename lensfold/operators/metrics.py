@@ -137,3 +137,61 @@ def broker_outages(samples: DataFrame, expected: float = EXPECTED_BROKERS,
         F.min("ts").alias("start"), F.min("value").alias("min_brokers"),
         F.count(F.lit(1)).alias("samples"))
     return runs.select("instance", "start", "end", "min_brokers", "samples")
+
+
+# Reference SQL (DuckDB, over the tables as views) for the jobs above; tests
+# compare each job with it.  DuckDB's isnan misses the NaN values stored in
+# these files, so NaN is recognised by its text form.
+
+METRIC_ALLOWLIST_SQL = """
+SELECT s.job, s.instance, s.name, s.labels, s.ts, s.value
+FROM metric_samples s JOIN scrape_jobs j ON s.job = j.job_name
+WHERE j.keep_regex IS NULL OR regexp_full_match(s.name, j.keep_regex)
+"""
+
+METRIC_ROLLUP_SQL = f"""
+SELECT job, instance, name, labels, to_timestamp(floor(epoch(ts) / 60) * 60) AS window_start,
+       count(*) AS samples, avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
+FROM (SELECT DISTINCT * FROM ({METRIC_ALLOWLIST_SQL})) WHERE lower(value::VARCHAR) NOT IN ('nan', '-nan')
+GROUP BY ALL
+"""
+
+COUNTER_RATE_SQL = """
+WITH c AS (SELECT job, instance, name, labels, ts, max(value) AS value FROM metric_samples
+           WHERE suffix(name, '_total') AND lower(value::VARCHAR) NOT IN ('nan', '-nan') GROUP BY ALL),
+p AS (SELECT *, lag(ts) OVER w AS pts, lag(value) OVER w AS pv FROM c
+      WINDOW w AS (PARTITION BY job, instance, name, labels ORDER BY ts))
+SELECT job, instance, name, labels, to_timestamp(floor(epoch(ts) / 60) * 60) AS window_start,
+       sum(CASE WHEN value >= pv THEN value - pv ELSE value END) AS increase,
+       sum(epoch_us(ts) - epoch_us(pts)) / 1e6 AS seconds,
+       sum(CASE WHEN value >= pv THEN value - pv ELSE value END) / (sum(epoch_us(ts) - epoch_us(pts)) / 1e6) AS rate
+FROM p WHERE pts IS NOT NULL GROUP BY ALL
+"""
+
+SCRAPE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT job, instance, name, labels, ts FROM metric_samples),
+p AS (SELECT *, lead(ts) OVER (PARTITION BY job, instance, name, labels ORDER BY ts) AS nts FROM t),
+g AS (SELECT p.*, coalesce(j.scrape_interval_s, 15)::DOUBLE AS iv, (epoch_us(nts) - epoch_us(ts)) / 1e6 AS gap
+      FROM p LEFT JOIN scrape_jobs j ON p.job = j.job_name WHERE nts IS NOT NULL)
+SELECT job, instance, name, labels, ts AS gap_start, nts AS gap_end,
+       CAST(round(gap / iv) - 1 AS BIGINT) AS missed
+FROM g WHERE gap > 2 * iv
+"""
+
+BROKER_OUTAGES_SQL = """
+WITH s AS (SELECT instance, ts, min(value) AS value FROM metric_samples
+           WHERE name = 'kafka_brokers' AND lower(value::VARCHAR) NOT IN ('nan', '-nan') GROUP BY ALL),
+m AS (SELECT *, value < 3 AS low,
+             sum(CASE WHEN value >= 3 THEN 1 ELSE 0 END) OVER (PARTITION BY instance ORDER BY ts) AS grp FROM s),
+r AS (SELECT instance, grp, min(ts) AS start, min(value) AS min_brokers, count(*) AS samples
+      FROM m WHERE low GROUP BY instance, grp)
+SELECT r.instance, r.start,
+       (SELECT min(ts) FROM s WHERE s.instance = r.instance AND s.ts > r.start AND s.value >= 3) AS "end",
+       r.min_brokers, r.samples
+FROM r
+"""
+
+METRIC_QUANTILES_COUNTS_SQL = f"""
+SELECT job, name, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, count(*) AS n
+FROM ({METRIC_ALLOWLIST_SQL}) WHERE lower(value::VARCHAR) NOT IN ('nan', '-nan') GROUP BY ALL
+"""

@@ -181,3 +181,82 @@ def image_quarantine(raw: DataFrame, classes: Sequence[str] = CLASSES) -> DataFr
     status, fmt = F.col("probe.status"), F.col("probe.format")
     reason = F.when((status == "ok") & (fmt == "png"), "png_as_jpg").when(status != "ok", status)
     return probed.select("path", "dataset", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB, over the tables as views) for the jobs above; tests
+# compare each job with it.  Ranks use plain windows over whole groups.
+
+RAW_NAME_VALIDATION_SQL = """
+WITH r AS (
+  SELECT path, dataset, class_name, file_name, suffix(file_name, '.jpg') AS is_jpg,
+         trim(trim(regexp_extract(CASE WHEN suffix(file_name, '.jpg') THEN left(file_name, length(file_name) - 4)
+                                       ELSE file_name END, '[^(]*$'), ')'), ' \t') AS t
+  FROM raw_images WHERE class_name IN ('good', 'defective')),
+n AS (SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{1,18}') THEN CAST(t AS BIGINT) END AS number FROM r),
+c AS (SELECT *, count(*) FILTER (WHERE is_jpg AND number IS NOT NULL)
+                  OVER (PARTITION BY dataset, class_name, number) AS same FROM n)
+SELECT path, dataset, class_name, file_name, number,
+       CASE WHEN number IS NOT NULL THEN class_name || '_' || printf('%08d', number) || '.jpg' END AS new_name,
+       CASE WHEN NOT is_jpg THEN 'not_jpg' WHEN number IS NULL THEN 'no_number'
+            WHEN same > 1 THEN 'collision' ELSE 'ok' END AS status
+FROM c
+"""
+
+CLASS_TOTALS_SQL = f"""
+SELECT dataset, class_name, files,
+       CAST(floor(files * 0.15::DOUBLE) AS BIGINT) AS size_1, CAST(floor(files * 0.35::DOUBLE) AS BIGINT) AS size_2,
+       CAST(floor(files * 0.20::DOUBLE) AS BIGINT) AS size_3, CAST(floor(files * 0.30::DOUBLE) AS BIGINT) AS size_4,
+       files - CAST(floor(files * 0.15::DOUBLE) AS BIGINT) - CAST(floor(files * 0.35::DOUBLE) AS BIGINT)
+             - CAST(floor(files * 0.20::DOUBLE) AS BIGINT) - CAST(floor(files * 0.30::DOUBLE) AS BIGINT) AS unassigned
+FROM (SELECT dataset, class_name, count(*) AS files FROM ({RAW_NAME_VALIDATION_SQL}) WHERE status = 'ok'
+      GROUP BY dataset, class_name)
+"""
+
+TRANCHE_ASSIGN_SQL = f"""
+WITH a AS (SELECT v.path, v.dataset, v.class_name, v.new_name, v.file_name,
+                  row_number() OVER (PARTITION BY v.dataset, v.class_name ORDER BY md5(v.file_name), v.file_name) AS rank,
+                  t.size_1 AS s1, t.size_1 + t.size_2 AS s2, t.size_1 + t.size_2 + t.size_3 AS s3,
+                  t.size_1 + t.size_2 + t.size_3 + t.size_4 AS s4
+           FROM ({RAW_NAME_VALIDATION_SQL}) v JOIN ({CLASS_TOTALS_SQL}) t USING (dataset, class_name)
+           WHERE v.status = 'ok')
+SELECT path, dataset, class_name, new_name, CAST(rank AS BIGINT) AS rank,
+       CAST(CASE WHEN rank <= s1 THEN 1 WHEN rank <= s2 THEN 2 WHEN rank <= s3 THEN 3 WHEN rank <= s4 THEN 4 END AS INTEGER) AS tranche
+FROM a
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH t AS (SELECT a.*, r.file_name, r.length FROM ({TRANCHE_ASSIGN_SQL}) a JOIN raw_images r USING (path)
+           WHERE a.tranche IS NOT NULL),
+s AS (SELECT *, row_number() OVER (PARTITION BY dataset, class_name, tranche ORDER BY md5('42:' || file_name), file_name) AS r,
+             count(*) OVER (PARTITION BY dataset, class_name, tranche) AS m FROM t)
+SELECT path, dataset, class_name, tranche, CASE WHEN r <= ceil(m / 5.0) THEN 'test' ELSE 'train' END AS split
+FROM s
+"""
+
+BUILD_ALL_VERSIONS_SQL = f"""
+SELECT h.dataset, CAST(v AS INTEGER) AS version,
+       'split_ver_' || v || '/' || h.split || '/' || h.class_name || '/' || a.new_name AS key,
+       h.split, h.class_name, h.tranche, h.path AS source_path, r.length
+FROM ({HOLDOUT_SPLIT_SQL}) h JOIN ({TRANCHE_ASSIGN_SQL}) a USING (path) JOIN raw_images r USING (path),
+     range(1, 5) AS vs(v)
+WHERE v >= h.tranche
+"""
+
+BUILD_VERSION_4_SQL = f"""
+SELECT dataset, key, split, class_name, tranche, source_path, length
+FROM ({BUILD_ALL_VERSIONS_SQL}) WHERE version = 4
+"""
+
+UNPUBLISHED_RAW_FILES_SQL = f"""
+WITH pub AS (SELECT DISTINCT dataset, string_split(key, '/')[-2] AS class_name, string_split(key, '/')[-1] AS new_name
+             FROM landing_objects WHERE starts_with(key, 'split_ver_'))
+SELECT v.path, v.dataset, v.class_name, v.new_name, r.modified_at
+FROM ({RAW_NAME_VALIDATION_SQL}) v JOIN raw_images r USING (path)
+WHERE v.status = 'ok' AND NOT EXISTS (SELECT 1 FROM pub p WHERE p.dataset = v.dataset
+      AND p.class_name = v.class_name AND p.new_name = v.new_name)
+"""
+
+RAW_CLASS_SCAN_SQL = """
+SELECT path, dataset, class_name, file_name, length, modified_at, suffix(file_name, '.jpg') AS is_jpg
+FROM raw_images WHERE class_name IN ('good', 'defective')
+"""
