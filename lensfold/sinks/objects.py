@@ -96,6 +96,7 @@ def copy_objects(plan: DataFrame, target_root: str) -> DataFrame:
 
     def run(batches):
         import pandas as pd
+        import pyarrow.fs as pafs
         fs, base = _filesystem(root)
         src_fs = None
         for pdf in batches:
@@ -106,13 +107,17 @@ def copy_objects(plan: DataFrame, target_root: str) -> DataFrame:
                     data = None
                     if r.source_path is not None and os.path.isabs(str(r.source_path)):
                         if src_fs is None:
-                            import pyarrow.fs as pafs
                             src_fs = pafs.LocalFileSystem()
                         data = _read_source(src_fs, r.source_path)
                     size = len(data) if data is not None else r.length
                     if data is None:
                         data = bytes(r.content) if r.content is not None else b""
-                    write_bytes(fs, f"{base}/{r.dataset}/{r.key}", data)
+                    target = f"{base}/{r.dataset}/{r.key}"
+                    if r.key.endswith("/") and isinstance(fs, pafs.LocalFileSystem):
+                        # A folder marker: on a file system the folder itself.
+                        fs.create_dir(target.rstrip("/"), recursive=True)
+                    else:
+                        write_bytes(fs, target, data)
                     out.append((r.dataset, r.key, r.source_path, "copied", int(size), None,
                                 time.perf_counter() - t0))
                 except Exception as e:  # reported per object, the run goes on
