@@ -1,6 +1,6 @@
 """Scalar column expressions used across the jobs."""
 
-from lensfold.functions.images import with_image_probe
+from lensfold.functions.images import image_probe, with_image_probe, with_image_probe_sql
 from lensfold.functions.names import (
     image_number,
     landing_version,
@@ -22,7 +22,7 @@ from lensfold.functions.times import (
 )
 
 __all__ = [
-    "human_size", "image_number", "with_image_probe", "landing_version", "local_time_text",
+    "human_size", "image_number", "image_probe", "with_image_probe", "with_image_probe_sql", "landing_version", "local_time_text",
     "normalized_name", "replace_first", "seconds_between", "serving_folder_for",
     "serving_version", "strip_trailing_slashes", "top_folder", "utc_date", "utc_floor",
     "utc_month", "wall_clock",

@@ -72,3 +72,16 @@ def test_real_jpeg_from_the_jvm(spark):
     assert jvm.javax.imageio.ImageIO.write(img, "jpg", out)
     data = bytes(out.toByteArray())
     assert probe(spark, [data, data[:1024]]) == [("jpeg", 123, 45, "ok"), ("jpeg", 123, 45, "ok")]
+
+
+def test_sql_walk_agrees_with_python_walk(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from lensfold.functions.images import with_image_probe_sql
+    from lensfold.sources.tables import read_table
+    raw = read_table(spark, sf001, "raw_images").select("path", "content")
+    serving = read_table(spark, sf001, "serving_objects").select(F.col("key").alias("path"), "content")
+    both = raw.unionByName(serving)
+    a = with_image_probe(both).select("path", "probe")
+    b = with_image_probe_sql(both).select("path", "probe")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
