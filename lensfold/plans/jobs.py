@@ -29,6 +29,10 @@ def changelog_decode_job(spark, base):
     return cl.changelog_decode(_t(spark, base, "changelog"))
 
 
+def changelog_quarantine_job(spark, base):
+    return cl.changelog_quarantine(_t(spark, base, "changelog"))
+
+
 def captured_table_filter_job(spark, base, tables=cl.DEFAULT_TABLES):
     return cl.captured_table_filter(_t(spark, base, "changelog"), tables)
 
