@@ -5,6 +5,10 @@ dataset may hold a third of all files.  When the sort key starts with a
 uniform hash, the group can be cut into buckets by the hash's leading hex
 digits: rows are counted per bucket, the running counts give each bucket's
 first rank, and rows are numbered inside their bucket only.
+
+The bucket counts are a partial (map-side) aggregation, so only one row per
+task and bucket crosses the network for them; the rows themselves are
+shuffled once, by group and bucket, for the numbering.
 """
 
 from __future__ import annotations
