@@ -38,8 +38,8 @@ def image_dimensions(serving: DataFrame) -> DataFrame:
     """Format, width, height and status of every stored object with bytes."""
     objs = serving.select("dataset", "key", "content").where(F.col("content").isNotNull())
     probed = with_image_probe(objs).select("dataset", "key", "probe")
-    return probed.dropDuplicates(["dataset", "key"]).select(
-        "dataset", "key", "probe.format", "probe.width", "probe.height", "probe.status")
+    return probed.select(
+        "dataset", "key", "probe.format", "probe.width", "probe.height", "probe.status").distinct()
 
 
 def _metadata_columns() -> list[Column]:
@@ -56,7 +56,7 @@ def image_metadata(serving: DataFrame) -> DataFrame:
         F.col("key").endswith(IMAGE_SUFFIX))
     probed = with_image_probe(objs)
     meta = probed.select("dataset", "key", *_metadata_columns())
-    return meta.dropDuplicates(["dataset", "key"])
+    return meta.distinct()
 
 
 def _label_of(rest: Column) -> Column:
@@ -88,7 +88,7 @@ def version_images(serving: DataFrame, versions: DataFrame) -> DataFrame:
     rows = probed.select(
         "dataset", F.col("path").alias("ver_Info"), F.col("key").alias("FilePath"),
         "label_value", F.col("dataset").alias("Bucket"), *_metadata_columns())
-    return rows.dropDuplicates(["dataset", "FilePath"])
+    return rows.distinct()
 
 
 def image_manifest(serving: DataFrame, versions: DataFrame) -> DataFrame:
@@ -172,6 +172,6 @@ def annotation_document(serving: DataFrame) -> DataFrame:
     probed = with_image_probe(labelled)
     images = probed.select("dataset", "ver_Info", F.col("key").alias("FilePath"), "label_value",
                            F.col("dataset").alias("Bucket"), *_metadata_columns())
-    rows = split_rows(images.dropDuplicates(["dataset", "FilePath"]))
+    rows = split_rows(images.distinct())
     folders = served_folders(serving).select("dataset", F.col("folder").alias("ver_Info"))
     return nest_documents(rows, folders)

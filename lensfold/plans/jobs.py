@@ -64,7 +64,7 @@ def object_listing_job(spark, base, dataset="weldseam-core", prefix="version_1/"
     objs = _t(spark, base, "serving_objects")
     rows = objs.where((F.col("dataset") == dataset) & F.col("key").startswith(prefix)
                       & F.col("key").endswith(".jpg"))
-    return rows.select("dataset", "key", "length", "modified_at").dropDuplicates(["dataset", "key"])
+    return rows.select("dataset", "key", "length", "modified_at").distinct()
 
 
 def folder_listing_job(spark, base):
@@ -105,8 +105,7 @@ def version_object_lookup_job(spark, base):
     ann = broadcast_if_small(feed.latest_change(_t(spark, base, "changelog")).select("dataset", "path"))
     objs = _t(spark, base, "serving_objects").select("dataset", "key", "length", "modified_at", "etag")
     j = objs.join(ann, "dataset").where(F.col("key").startswith(F.col("path")))
-    return j.select("dataset", "path", "key", "length", "modified_at", "etag").dropDuplicates(
-        ["dataset", "key"])
+    return j.select("dataset", "path", "key", "length", "modified_at", "etag").distinct()
 
 
 # Annotation ----------------------------------------------------------------

@@ -30,12 +30,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def distinct_objects(objects: DataFrame, *cols: str) -> DataFrame:
     """One row per (dataset, key) of an object inventory.
 
-    Repeated inventory rows are identical copies, so any one of them stands
-    for the object.  Only the named columns travel through the shuffle, and
-    the partial aggregation removes copies before it.
+    Repeated inventory rows are identical copies, so removing identical rows
+    leaves one per object.  A plain ``distinct`` keeps the hash aggregation
+    (``dropDuplicates`` on a subset falls back to a sort-based one for text
+    columns); only the named columns travel through the shuffle, and the
+    partial aggregation removes copies before it.
     """
     wanted = ["dataset", "key", *[c for c in cols if c not in ("dataset", "key")]]
-    return objects.select(*wanted).dropDuplicates(["dataset", "key"])
+    return objects.select(*wanted).distinct()
 
 
 def objects_under(objects: DataFrame, prefix) -> DataFrame:
