@@ -175,3 +175,46 @@ def annotation_document(serving: DataFrame) -> DataFrame:
     rows = split_rows(images.distinct())
     folders = served_folders(serving).select("dataset", F.col("folder").alias("ver_Info"))
     return nest_documents(rows, folders)
+
+
+# Reference SQL (DuckDB, over the tables as views) for the listing parts of
+# the jobs above; tests compare each job with it.  Sizes, times and pixel
+# sizes are checked separately.
+
+ANNOUNCED_SQL = """
+SELECT dataset, path FROM (
+  SELECT json_extract_string(t, '$.after.dataset') AS dataset, json_extract_string(t, '$.after.path') AS path,
+         row_number() OVER (PARTITION BY json_extract_string(t, '$.after.dataset')
+                            ORDER BY TRY_CAST(json_extract(t, '$.source.lsn') AS BIGINT) DESC NULLS LAST,
+                                     "partition" DESC, "offset" DESC) AS rn
+  FROM (SELECT *, TRY(decode(value)) AS t FROM changelog)
+  WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' AND json_type(t, '$.op') = 'VARCHAR'
+    AND json_type(t, '$.source') = 'OBJECT'
+    AND json_extract_string(t, '$.source.schema') || '.' || json_extract_string(t, '$.source.table') = 'public.folder_log'
+    AND json_extract_string(t, '$.op') IN ('c', 'r', 'u') AND json_type(t, '$.after') = 'OBJECT'
+    AND json_extract_string(t, '$.after.path') IS NOT NULL AND json_extract_string(t, '$.after.dataset') IS NOT NULL)
+WHERE rn = 1
+"""
+
+IMAGE_MANIFEST_SQL = f"""
+SELECT DISTINCT s.dataset, s.key AS FilePath,
+       CAST(CASE WHEN starts_with(substr(s.key, length(a.path) + 1), 'train/good/')
+                   OR starts_with(substr(s.key, length(a.path) + 1), 'test/good/') THEN 1 ELSE 0 END AS BIGINT) AS label_value,
+       s.dataset AS Bucket
+FROM serving_objects s JOIN ({ANNOUNCED_SQL}) a ON s.dataset = a.dataset
+WHERE starts_with(s.key, a.path) AND suffix(s.key, '.jpg')
+  AND (starts_with(s.key, a.path || 'train/good/') OR starts_with(s.key, a.path || 'train/defective/')
+       OR starts_with(s.key, a.path || 'test/good/') OR starts_with(s.key, a.path || 'test/defective/'))
+"""
+
+VERSION_OBJECT_LOOKUP_SQL = f"""
+SELECT DISTINCT s.dataset, a.path, s.key, s.length, s.modified_at, s.etag
+FROM serving_objects s JOIN ({ANNOUNCED_SQL}) a ON s.dataset = a.dataset
+WHERE starts_with(s.key, a.path)
+"""
+
+ANNOTATION_ROW_KEYS_SQL = f"""
+SELECT dataset, t.type, FilePath, label_value
+FROM ({IMAGE_MANIFEST_SQL}) m, (VALUES ('train'), ('test')) t(type)
+WHERE contains(FilePath, '/' || t.type || '/')
+"""

@@ -59,3 +59,32 @@ def test_storage_usage_counts(spark, sf001):
 def test_build_version_is_version_four_of_all(spark, sf001):
     df = jobs.build_version_job(spark, sf001, k=4)
     assert_same(df, sf001, splits.BUILD_VERSION_4_SQL)
+
+
+def test_manifest_and_lookup(spark, sf001, odd):
+    from lensfold.operators import annotate
+    for base in (sf001, odd):
+        assert_same(jobs.image_manifest_job(spark, base), base, annotate.IMAGE_MANIFEST_SQL)
+        assert_same(jobs.version_object_lookup_job(spark, base), base, annotate.VERSION_OBJECT_LOOKUP_SQL)
+        rows = jobs.annotation_rows_job(spark, base).select("dataset", "type", "FilePath", "label_value")
+        assert_same(rows, base, annotate.ANNOTATION_ROW_KEYS_SQL)
+
+
+def test_object_listing(spark, sf001):
+    sql = """SELECT DISTINCT dataset, key, length, modified_at FROM serving_objects
+             WHERE dataset = 'weldseam-core' AND starts_with(key, 'version_1/') AND suffix(key, '.jpg')"""
+    assert_same(jobs.object_listing_job(spark, sf001), sf001, sql)
+
+
+def test_documents_follow_rows(spark, sf001):
+    """Each document holds exactly its split's rows, in label-then-key order."""
+    rows = jobs.annotation_rows_job(spark, sf001).collect()
+    docs = jobs.annotate_latest_job(spark, sf001).collect()
+    want = {}
+    for r in rows:
+        want.setdefault((r.dataset, r.type), []).append(r)
+    assert len(docs) == 2 * len({r.dataset for r in jobs.latest_change_job(spark, sf001).collect()})
+    for d in docs:
+        exp = sorted(want.get((d.dataset, d.type), []), key=lambda r: (-r.label_value, r.FilePath.encode()))
+        assert [x.FilePath for x in d.annotation.data] == [r.FilePath for r in exp]
+        assert [x.Size for x in d.annotation.data] == [r.Size for r in exp]
