@@ -88,3 +88,23 @@ def test_documents_follow_rows(spark, sf001):
         exp = sorted(want.get((d.dataset, d.type), []), key=lambda r: (-r.label_value, r.FilePath.encode()))
         assert [x.FilePath for x in d.annotation.data] == [r.FilePath for r in exp]
         assert [x.Size for x in d.annotation.data] == [r.Size for r in exp]
+
+
+def test_backfill_documents_equal_explicit_versions(spark, sf001):
+    """Each served folder's documents are exactly those of annotating that folder."""
+    from pyspark.sql import functions as F
+
+    from lensfold.operators import annotate
+    from lensfold.sources.tables import read_table
+    serving = read_table(spark, sf001, "serving_objects")
+    folders = annotate.served_folders(serving).select("dataset", F.col("folder").alias("path"))
+    a = annotate.annotation_document(serving)
+    b = annotate.annotate_versions(serving, folders)
+    assert a.count() == 2 * folders.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_allowlist_without_inlining(spark, odd, monkeypatch):
+    """Past the inlining limit the keep rule is joined and matched per row, with the same result."""
+    monkeypatch.setattr(metrics, "INLINE_JOB_LIMIT", 0)
+    assert_same(jobs.metric_allowlist_job(spark, odd), odd, metrics.METRIC_ALLOWLIST_SQL)
