@@ -39,6 +39,24 @@ class ParquetTable:
         return self
 
 
+class JdbcTable:
+    """The version log in a database, through Spark's JDBC source and sink.
+
+    Reads push the projection down; appends never update existing rows.  A
+    read error raises.  Needs the database's JDBC driver on the classpath.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict | None = None):
+        self.spark, self.url, self.table = spark, url, table
+        self.properties = dict(properties or {})
+
+    def read(self) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.jdbc(self.url, self.table, mode="append", properties=self.properties)
+
+
 def new_log_rows(log: DataFrame, candidates: DataFrame, as_of) -> DataFrame:
     """Log rows for ``(dataset, path)`` candidates not yet logged.
 

@@ -34,6 +34,23 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str
     )
 
 
+def stream_topic(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str],
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded read of topics from the earliest offsets, for the streaming jobs.
+
+    Needs Spark's Kafka connector on the classpath.  Progress is kept in the
+    streaming query's checkpoint, not in consumer groups.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", "earliest")
+              .option("failOnDataLoss", "false"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load()
+
+
 def _utf8_text(b: Column) -> Column:
     # Invalid byte sequences become U+FFFD; null stays null.
     return F.make_valid_utf8(b.cast("string"))

@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from lensfold.operators.annotate import annotate_versions
 from lensfold.operators.splits import build_all_versions
