@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensfold.operators.annotate import annotate_versions
 from lensfold.operators.feed import FEED_ORDER, change_winners, mirror_rows
 from lensfold.sources.tables import ROW_SCHEMA
 from lensfold.streaming.versioned import VersionedTable
@@ -81,29 +80,33 @@ def incremental_annotate(records: DataFrame, serving: DataFrame, state_path: str
     write their documents (and named files when ``store_root`` is given),
     and replace their rows in the documents table.
     """
-    from lensfold.operators.annotate import annotation_rows
+    from lensfold.operators.annotate import annotation_rows, nest_documents
     from lensfold.sinks.documents import write_documents
+    from lensfold.sinks.objects import save_once
     spark = records.sparkSession
     announced = VersionedTable(spark, f"{state_path}/announced", ANNOUNCED_SCHEMA)
     docs = VersionedTable(spark, f"{state_path}/documents", DOC_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        scratch = f"{state_path}/scratch/{batch_id:012d}"
         prev = announced.before(batch_id)
-        new = _batch_announcements(batch)
-        both = prev.unionByName(new)
+        both = prev.unionByName(_batch_announcements(batch))
         best = both.groupBy("dataset").agg(
             F.max_by(F.struct("path", *FEED_ORDER), _position()).alias("b")).select(
             "dataset", "b.path", "b.lsn", "b.partition", "b.offset")
-        changed = best.join(prev.select("dataset", F.col("path").alias("old")), "dataset", "left").where(
-            ~F.col("path").eqNullSafe(F.col("old"))).select("dataset", "path")
-        fresh_docs = annotate_versions(serving, changed)
+        best = save_once(best, f"{scratch}/announced")
+        changed = save_once(
+            best.join(prev.select("dataset", F.col("path").alias("old")), "dataset", "left").where(
+                ~F.col("path").eqNullSafe(F.col("old"))).select("dataset", "path"),
+            f"{scratch}/changed")
+        # Image rows are computed once and feed both the table and the files.
+        rows = save_once(annotation_rows(serving, changed), f"{scratch}/rows")
+        folders = changed.select("dataset", F.col("path").alias("ver_Info"))
         if store_root is not None:
-            rows = annotation_rows(serving, changed)
-            shells = changed.select("dataset", F.col("path").alias("ver_Info")).withColumn(
-                "type", F.explode(F.array(F.lit("train"), F.lit("test"))))
-            write_documents(rows, shells, store_root, f"{state_path}/scratch/{batch_id}").collect()
+            shells = folders.withColumn("type", F.explode(F.array(F.lit("train"), F.lit("test"))))
+            save_once(write_documents(rows, shells, store_root, f"{scratch}/documents"), f"{scratch}/written")
         kept = docs.before(batch_id).join(changed.select("dataset"), "dataset", "left_anti")
-        docs.commit(kept.unionByName(fresh_docs), batch_id)
+        docs.commit(kept.unionByName(nest_documents(rows, folders)), batch_id)
         announced.commit(best, batch_id)
 
     return _run(records, merge, checkpoint, available_now)
