@@ -22,6 +22,7 @@ class Publication:
     objects: DataFrame      # the version's objects, as built
     status: DataFrame       # one row per object written, saved once
     quarantine: DataFrame   # rejected raw files with their reason
+    totals: DataFrame       # transfer totals per dataset, split and class
 
 
 def _with_content(objects: DataFrame, raw: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def publish_version(raw: DataFrame, k: int, landing_root: str, scratch: str) ->
     quarantine = save_once(raw_name_validation(raw).where(F.col("status") != "ok").select(
         "path", "dataset", "class_name", "file_name", "status"), f"{scratch}/quarantine")
     objects = save_once(build_version(raw, k), f"{scratch}/objects")
-    return Publication(objects, publish(objects, raw, landing_root, scratch), quarantine)
+    status = publish(objects, raw, landing_root, scratch)
+    return Publication(objects, status, quarantine, save_once(transfer_summary(status), f"{scratch}/totals"))
 
 
 def publish_all_versions(raw: DataFrame, landing_root: str, scratch: str) -> Publication:
@@ -50,7 +52,8 @@ def publish_all_versions(raw: DataFrame, landing_root: str, scratch: str) -> Pub
     quarantine = save_once(raw_name_validation(raw).where(F.col("status") != "ok").select(
         "path", "dataset", "class_name", "file_name", "status"), f"{scratch}/quarantine")
     objects = save_once(build_all_versions(raw), f"{scratch}/objects")
-    return Publication(objects, publish(objects, raw, landing_root, scratch), quarantine)
+    status = publish(objects, raw, landing_root, scratch)
+    return Publication(objects, status, quarantine, save_once(transfer_summary(status), f"{scratch}/totals"))
 
 
 def transfer_summary(status: DataFrame) -> DataFrame:

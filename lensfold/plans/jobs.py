@@ -41,8 +41,15 @@ def latest_change_job(spark, base):
     return feed.latest_change(_t(spark, base, "changelog"))
 
 
-def changelog_apply_job(spark, base):
-    return feed.changelog_apply(_t(spark, base, "changelog"))
+def changelog_apply_job(spark, base, mirror=None):
+    """Merge the whole feed into a mirror table of the log and return the mirror."""
+    from lensfold.streaming.feed import apply_changes, read_mirror
+    from lensfold.streaming.versioned import VersionedTable
+    from lensfold.streaming.feed import WINNER_SCHEMA
+    mirror = mirror or f"{_run_dir(spark, 'mirror')}/state"
+    table = VersionedTable(spark, mirror, WINNER_SCHEMA)
+    apply_changes(_t(spark, base, "changelog"), table, table.next_version())
+    return read_mirror(spark, mirror)
 
 
 def feed_offset_gaps_job(spark, base):
@@ -151,11 +158,20 @@ def annotate_version_job(spark, base, pairs=None):
             F.regexp_extract("folder", r"^version_([0-9]+)/$", 1).try_cast("long").alias("v"))
         versions = folders.join(top, ["dataset", "v"]).groupBy("dataset").agg(
             F.min("path").alias("path"))
-    return annotate.annotate_versions(serving, versions)
+    from lensfold.plans.annotate import annotate_and_publish
+    run = _run_dir(spark, "annotate-version")
+    return annotate_and_publish(serving, versions, f"{run}/serving", run)
 
 
-def annotate_latest_job(spark, base):
-    return annotate.annotate_versions(_t(spark, base, "serving_objects"), _announced(spark, base))
+def annotate_latest_job(spark, base, as_of=None):
+    """Documents of each dataset's announced version, written as files, then announced."""
+    from lensfold.plans.annotate import annotate_and_publish
+    from lensfold.sinks.tables import OUTBOX_SCHEMA, ParquetTable
+    run = _run_dir(spark, "annotate")
+    outbox = ParquetTable(spark, f"{run}/outbox", OUTBOX_SCHEMA)
+    announced = feed.latest_change(_t(spark, base, "changelog")).select("dataset", "path", "id")
+    return annotate_and_publish(_t(spark, base, "serving_objects"), announced, f"{run}/serving", run,
+                                outbox, as_of or AS_OF)
 
 
 # Audits and reports --------------------------------------------------------
@@ -217,7 +233,9 @@ def holdout_split_job(spark, base):
 
 
 def build_all_versions_job(spark, base):
-    return splits.build_all_versions(_t(spark, base, "raw_images"))
+    from lensfold.plans.build import publish_all_versions
+    run = _run_dir(spark, "build-all")
+    return publish_all_versions(_t(spark, base, "raw_images"), f"{run}/landing", run).objects
 
 
 def unpublished_raw_files_job(spark, base):
@@ -295,9 +313,9 @@ def dataset_publish_job(spark, base, k=4):
 
 
 def transfer_summary_job(spark, base, k=4):
-    from lensfold.plans.build import publish_version, transfer_summary
+    from lensfold.plans.build import publish_version
     run = _run_dir(spark, "publish")
-    return transfer_summary(publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run).status)
+    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run).totals
 
 
 def version_copy_job(spark, base):

@@ -46,6 +46,19 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return q
 
 
+def apply_changes(records: DataFrame, table: VersionedTable, version: int) -> None:
+    """Merge change records into the mirror: insert, update and delete by id.
+
+    The mirror keeps each id's winning change, deletes included, so merging
+    records that were already applied leaves it unchanged, and a change
+    older in feed order than the one kept never overwrites it.
+    """
+    fresh = change_winners(records)
+    both = table.before(version).unionByName(fresh)
+    best = both.groupBy("id").agg(F.max_by(F.struct("op", "after", *FEED_ORDER), _position()).alias("w"))
+    table.commit(best.select("id", "w.op", "w.after", "w.lsn", "w.partition", "w.offset"), version)
+
+
 def changelog_apply_stream(records: DataFrame, state_path: str, checkpoint: str,
                            available_now: bool = True):
     """Keep a mirror of the version log current from a change-record stream.
@@ -58,10 +71,7 @@ def changelog_apply_stream(records: DataFrame, state_path: str, checkpoint: str,
     table = VersionedTable(spark, state_path, WINNER_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = change_winners(batch)
-        both = table.before(batch_id).unionByName(fresh)
-        best = both.groupBy("id").agg(F.max_by(F.struct("op", "after", *FEED_ORDER), _position()).alias("w"))
-        table.commit(best.select("id", "w.op", "w.after", "w.lsn", "w.partition", "w.offset"), batch_id)
+        apply_changes(batch, table, batch_id)
 
     return _run(records, merge, checkpoint, available_now)
 

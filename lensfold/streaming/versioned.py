@@ -46,5 +46,9 @@ class VersionedTable:
         v = [x for x in self._versions() if x < batch_id]
         return self._read(v[-1] if v else None)
 
+    def next_version(self) -> int:
+        v = self._versions()
+        return v[-1] + 1 if v else 0
+
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")

@@ -94,3 +94,21 @@ def test_change_events_between_snapshots(spark):
     assert got == {3: ("u", False, False), 4: ("c", True, False)}
     got = {r.id: r.op for r in feed.change_events(new, old).collect()}
     assert got == {3: "u", 4: "d"}
+
+
+def test_mirror_merge_is_idempotent(spark, tmp_path):
+    from lensfold.streaming.feed import WINNER_SCHEMA, apply_changes, read_mirror
+    from lensfold.streaming.versioned import VersionedTable
+    t = topic(spark, [
+        (0, 0, env("c", 10, after=row(1, "a", "version_1/"))),
+        (0, 1, env("c", 11, after=row(2, "a", "version_2/"))),
+        (0, 2, env("d", 12, before=row(2, "a", "version_2/"))),
+    ])
+    table = VersionedTable(spark, str(tmp_path / "mirror"), WINNER_SCHEMA)
+    apply_changes(t, table, 0)
+    first = sorted(read_mirror(spark, str(tmp_path / "mirror")).collect())
+    apply_changes(t, table, 1)
+    late = topic(spark, [(1, 0, env("c", 9, after=row(2, "a", "resurrected/")))])
+    apply_changes(late, table, 2)
+    assert sorted(read_mirror(spark, str(tmp_path / "mirror")).collect()) == first
+    assert [r.id for r in first] == [1]

@@ -193,3 +193,23 @@ def test_backfill_matches_day_by_day_replay(spark):
     got = sorted(tuple(r) for r in promotion_backfill(land, log, start, end).collect())
     assert got == brute_force_backfill(objs, logs, start, end)
     assert got  # the case promotes something
+
+
+def test_annotate_and_announce(spark, sf001):
+    from lensfold.operators.feed import latest_change
+    from lensfold.plans.annotate import annotate_and_publish
+    from lensfold.sources.tables import read_table
+    root = scratch()
+    outbox = ParquetTable(spark, f"{root}/outbox", OUTBOX_SCHEMA)
+    announced = latest_change(read_table(spark, sf001, "changelog")).select("dataset", "path", "id")
+    docs = annotate_and_publish(read_table(spark, sf001, "serving_objects"), announced,
+                                f"{root}/serving", f"{root}/run", outbox, AS_OF).collect()
+    ann = {r.dataset: r for r in announced.collect()}
+    assert len(docs) == 2 * len(ann)
+    for d in docs:
+        with open(f"{root}/serving/{d.dataset}/{d.ver_Info}{d.type}/{d.type}.json", encoding="utf-8") as f:
+            body = json.load(f)
+        assert [x["FilePath"] for x in body["annotation"]["data"]] == [x.FilePath for x in d.annotation.data]
+    events = {r.dataset: r for r in outbox.read().collect()}
+    assert set(events) == set(ann)
+    assert all(events[k].log_id == ann[k].id for k in ann)
