@@ -34,6 +34,18 @@ def dimensions_label(probe: Column) -> Column:
                   F.concat(probe["width"].cast("string"), F.lit(" * "), probe["height"].cast("string")))
 
 
+def object_listing(serving: DataFrame, dataset: str | None, prefix: str = "") -> DataFrame:
+    """Distinct ``.jpg`` keys starting with ``prefix`` literally, at any depth.
+
+    ``dataset`` None lists every store.  A prefix matching nothing gives no
+    rows.  Empty objects and hidden names are included.
+    """
+    rows = serving.where(F.col("key").startswith(F.lit(prefix)) & F.col("key").endswith(IMAGE_SUFFIX))
+    if dataset is not None:
+        rows = rows.where(F.col("dataset") == F.lit(dataset))
+    return rows.select("dataset", "key", "length", "modified_at").distinct()
+
+
 def image_dimensions(serving: DataFrame) -> DataFrame:
     """Format, width, height and status of every stored object with bytes."""
     objs = serving.select("dataset", "key", "content").where(F.col("content").isNotNull())

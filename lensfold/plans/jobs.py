@@ -66,12 +66,10 @@ def log_feed_reconcile_job(spark, base):
 
 # Stores and log ------------------------------------------------------------
 
-def object_listing_job(spark, base, dataset="weldseam-core", prefix="version_1/"):
-    from pyspark.sql import functions as F
-    objs = _t(spark, base, "serving_objects")
-    rows = objs.where((F.col("dataset") == dataset) & F.col("key").startswith(prefix)
-                      & F.col("key").endswith(".jpg"))
-    return rows.select("dataset", "key", "length", "modified_at").distinct()
+def object_listing_job(spark, base, dataset=None, prefix=""):
+    """Every ``.jpg`` key under ``prefix`` of one dataset's serving store, or of all stores."""
+    from lensfold.operators.annotate import object_listing
+    return object_listing(_t(spark, base, "serving_objects"), dataset, prefix)
 
 
 def folder_listing_job(spark, base):
@@ -202,6 +200,10 @@ def annotation_coverage_job(spark, base):
     return audits.annotation_coverage(_t(spark, base, "serving_objects"))
 
 
+def late_uploads_job(spark, base):
+    return audits.late_uploads(_t(spark, base, "landing_objects"), _t(spark, base, "folder_log"))
+
+
 def release_lead_time_job(spark, base):
     return audits.release_lead_time(_t(spark, base, "landing_objects"), _t(spark, base, "folder_log"),
                                     _t(spark, base, "changelog"))

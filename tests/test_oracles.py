@@ -41,6 +41,7 @@ CASES = [
     (jobs.version_diff_job, audits.VERSION_DIFF_SQL),
     (jobs.annotation_coverage_job, audits.ANNOTATION_COVERAGE_SQL),
     (jobs.landing_serving_reconcile_job, audits.LANDING_SERVING_RECONCILE_SQL),
+    (jobs.late_uploads_job, audits.LATE_UPLOADS_SQL),
 ]
 
 
@@ -51,6 +52,16 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert_same(job(spark, base), base, sql)
 
 
+def test_late_uploads_found_at_larger_scale(spark):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    if not os.path.isdir(base):
+        pytest.skip("no sf0.1 tables")
+    df = jobs.late_uploads_job(spark, base)
+    assert df.count() > 0
+    assert_same(df, base, audits.LATE_UPLOADS_SQL)
+
+
 def test_storage_usage_counts(spark, sf001):
     df = jobs.storage_usage_report_job(spark, sf001).drop("size_text")
     assert_same(df, sf001, audits.STORAGE_USAGE_COUNTS_SQL)
@@ -73,7 +84,10 @@ def test_manifest_and_lookup(spark, sf001, odd):
 def test_object_listing(spark, sf001):
     sql = """SELECT DISTINCT dataset, key, length, modified_at FROM serving_objects
              WHERE dataset = 'weldseam-core' AND starts_with(key, 'version_1/') AND suffix(key, '.jpg')"""
-    assert_same(jobs.object_listing_job(spark, sf001), sf001, sql)
+    assert_same(jobs.object_listing_job(spark, sf001, "weldseam-core", "version_1/"), sf001, sql)
+    everything = """SELECT DISTINCT dataset, key, length, modified_at FROM serving_objects WHERE suffix(key, '.jpg')"""
+    assert_same(jobs.object_listing_job(spark, sf001), sf001, everything)
+    assert jobs.object_listing_job(spark, sf001, "weldseam-core", "version_1_%").count() == 0
 
 
 def test_documents_follow_rows(spark, sf001):
