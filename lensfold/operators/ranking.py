@@ -9,6 +9,13 @@ first rank, and rows are numbered inside their bucket only.
 The bucket counts are a partial (map-side) aggregation, so only one row per
 task and bucket crosses the network for them; the rows themselves are
 shuffled once, by group and bucket, for the numbering.
+
+With 4096 buckets, a group of ten billion rows gives buckets of about 2.4
+million rows, each sorted by one task (spilling if needed).  Small groups
+only fill as many buckets as they have rows, so the counts table stays at
+most ``groups * 4096`` rows.  (Choosing the digits per group from its size
+would need the group sizes before the rows are bucketed: one more pass over
+the input, which costs more than the fixed split saves.)
 """
 
 from __future__ import annotations

@@ -51,11 +51,15 @@ def raw_name_validation(raw: DataFrame, classes: Iterable[str] = CLASSES) -> Dat
     rows = raw_class_scan(raw, classes).select(
         "path", "dataset", "class_name", "file_name", "length", "modified_at", "is_jpg",
         image_number("file_name").alias("number"))
-    candidates = rows.where(F.col("is_jpg") & F.col("number").isNotNull())
+    could_collide = F.col("is_jpg") & F.col("number").isNotNull()
+    candidates = rows.where(could_collide)
     dupes = (candidates.groupBy("dataset", "class_name", "number").count()
              .where(F.col("count") > 1).select("dataset", "class_name", "number",
                                                  F.lit(True).alias("collides")))
-    j = rows.join(dupes, ["dataset", "class_name", "number"], "left")
+    # Only rows with a number take part in the join: rows without one would
+    # all share the null key and meet in one task.
+    j = candidates.join(dupes, ["dataset", "class_name", "number"], "left").unionByName(
+        rows.where(~could_collide).withColumn("collides", F.lit(None).cast("boolean")))
     status = (F.when(~F.col("is_jpg"), "not_jpg").when(F.col("number").isNull(), "no_number")
               .when(F.col("collides"), "collision").otherwise(ACCEPTED))
     return j.select("path", "dataset", "class_name", "file_name", "number",

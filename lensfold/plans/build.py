@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensfold.operators.splits import build_all_versions, build_version, check_version, raw_name_validation
-from lensfold.sinks.objects import copy_objects, save_once
+from lensfold.sinks.objects import OBJECTS_PER_TASK, copy_objects, save_once
 
 
 @dataclass
@@ -32,7 +32,7 @@ def _with_content(objects: DataFrame, raw: DataFrame) -> DataFrame:
 def publish(objects: DataFrame, raw: DataFrame, landing_root: str, scratch: str) -> DataFrame:
     """Write built objects to the landing store; returns the saved status table."""
     plan = _with_content(objects, raw).select("dataset", "key", "source_path", "content", "length")
-    status = copy_objects(plan, landing_root).select(
+    status = copy_objects(plan, landing_root, OBJECTS_PER_TASK).select(
         "dataset", "key", "source_path", "status", "bytes", "error", "seconds")
     return save_once(status, f"{scratch}/publish_status")
 

@@ -19,7 +19,7 @@ from lensfold.operators.annotate import annotate_versions, annotation_rows
 from lensfold.operators.folders import promotions
 from lensfold.operators.joins import broadcast_if_small
 from lensfold.sinks.documents import write_documents
-from lensfold.sinks.objects import copy_objects, save_once
+from lensfold.sinks.objects import OBJECTS_PER_TASK, copy_objects, save_once
 from lensfold.sinks.tables import READY_EVENT_TYPE, ParquetTable, event_message, event_payload, new_log_rows
 from lensfold.sources.tables import distinct_objects
 
@@ -55,7 +55,7 @@ def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scr
     status = save_once(
         copy_objects(plan.select("dataset", F.col("target_key").alias("key"),
                                  F.lit(None).cast("string").alias("source_path"), "content", "length"),
-                     serving_root),
+                     serving_root, OBJECTS_PER_TASK),
         f"{scratch}/copy_status")
     failed = status.where(F.col("status") != "copied").select("dataset").distinct()
     done = decided.join(failed, "dataset", "left_anti")

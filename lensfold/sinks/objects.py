@@ -18,6 +18,10 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Concurrent copies per task, and objects per task for planned copies.
+COPY_THREADS = 8
+OBJECTS_PER_TASK = 2_000
+
 STATUS_SCHEMA = ("dataset string, key string, source_path string, status string, bytes long, "
                  "error string, seconds double")
 
@@ -82,52 +86,63 @@ def _read_source(fs, path):
         return src.read()
 
 
-def copy_objects(plan: DataFrame, target_root: str) -> DataFrame:
+def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None = None,
+                 threads: int = COPY_THREADS) -> DataFrame:
     """Write every planned object and report its status.
 
     ``plan`` holds ``dataset, key, source_path, content, length``.  The bytes
     come from the file at ``source_path`` when it exists; otherwise from
     ``content``, the bytes captured in the inventory, and ``length`` is the
     source object's size.  A failure is reported in its row and does not
-    stop the other copies.  The result is lazy: save it once (see
-    ``save_once``) so that later actions do not copy again.
+    stop the other copies.  Copies are I/O-bound, so each task runs
+    ``threads`` of them at a time; with ``objects_per_task`` the plan is
+    first spread over at least one task per core and so that no task holds
+    more objects than that.  The result
+    is lazy: save it once (see ``save_once``) so that later actions do not
+    copy again.
     """
     root = target_root
 
+    def copy_one(fs, base, src_fs, r):
+        import pyarrow.fs as pafs
+        t0 = time.perf_counter()
+        try:
+            data = None
+            if r.source_path is not None and os.path.isabs(str(r.source_path)):
+                data = _read_source(src_fs, r.source_path)
+            size = len(data) if data is not None else r.length
+            if data is None:
+                data = bytes(r.content) if r.content is not None else b""
+            target = f"{base}/{r.dataset}/{r.key}"
+            if r.key.endswith("/") and isinstance(fs, pafs.LocalFileSystem):
+                # A folder marker: on a file system the folder itself.
+                fs.create_dir(target.rstrip("/"), recursive=True)
+            else:
+                write_bytes(fs, target, data)
+            return (r.dataset, r.key, r.source_path, "copied", int(size), None, time.perf_counter() - t0)
+        except Exception as e:  # reported per object, the run goes on
+            return (r.dataset, r.key, r.source_path, "failed", 0, f"{type(e).__name__}: {e}",
+                    time.perf_counter() - t0)
+
     def run(batches):
+        from concurrent.futures import ThreadPoolExecutor
+
         import pandas as pd
         import pyarrow.fs as pafs
         fs, base = _filesystem(root)
-        src_fs = None
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                t0 = time.perf_counter()
-                try:
-                    data = None
-                    if r.source_path is not None and os.path.isabs(str(r.source_path)):
-                        if src_fs is None:
-                            src_fs = pafs.LocalFileSystem()
-                        data = _read_source(src_fs, r.source_path)
-                    size = len(data) if data is not None else r.length
-                    if data is None:
-                        data = bytes(r.content) if r.content is not None else b""
-                    target = f"{base}/{r.dataset}/{r.key}"
-                    if r.key.endswith("/") and isinstance(fs, pafs.LocalFileSystem):
-                        # A folder marker: on a file system the folder itself.
-                        fs.create_dir(target.rstrip("/"), recursive=True)
-                    else:
-                        write_bytes(fs, target, data)
-                    out.append((r.dataset, r.key, r.source_path, "copied", int(size), None,
-                                time.perf_counter() - t0))
-                except Exception as e:  # reported per object, the run goes on
-                    out.append((r.dataset, r.key, r.source_path, "failed", 0,
-                                f"{type(e).__name__}: {e}", time.perf_counter() - t0))
-            yield pd.DataFrame(out, columns=["dataset", "key", "source_path", "status", "bytes",
-                                             "error", "seconds"])
+        src_fs = pafs.LocalFileSystem()
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for pdf in batches:
+                out = list(pool.map(lambda r: copy_one(fs, base, src_fs, r), pdf.itertuples(index=False)))
+                yield pd.DataFrame(out, columns=["dataset", "key", "source_path", "status", "bytes",
+                                                 "error", "seconds"])
 
     cols = plan.select("dataset", "key", F.col("source_path").cast("string"), "content",
                        F.col("length").cast("long"))
+    if objects_per_task:
+        spark = plan.sparkSession
+        n = max(spark.sparkContext.defaultParallelism, -(-cols.count() // objects_per_task))
+        cols = cols.repartition(n, "dataset", "key")
     return cols.mapInPandas(run, STATUS_SCHEMA)
 
 

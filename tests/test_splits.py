@@ -88,3 +88,17 @@ def test_bad_names_are_kept_as_quarantine(spark):
 def test_version_out_of_range_is_rejected(spark, k):
     with pytest.raises(ValueError):
         splits.build_version(raw_rows(spark, many("a", "good", 3)), k)
+
+
+def test_ranks_with_many_buckets_equal_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from lensfold.operators.ranking import rank_by_hash
+    raw = raw_rows(spark, many("a", "good", 3000) + many("b", "good", 40) + many("c", "defective", 1))
+    md5 = F.md5(F.col("file_name"))
+    small = rank_by_hash(raw, ["dataset", "class_name"], md5, "file_name", digits=2)
+    w = Window.partitionBy("dataset", "class_name").orderBy(md5, F.col("file_name"))
+    plain = raw.withColumn("rank", F.row_number().over(w).cast("long"))
+    a = small.select("path", "rank", "group_size")
+    b = plain.select("path", "rank", F.count(F.lit(1)).over(Window.partitionBy("dataset", "class_name")).alias("group_size"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
