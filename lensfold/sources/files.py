@@ -83,37 +83,69 @@ def scan_raw_tree(spark: SparkSession, root: str, classes: Iterable[str] | None
     return spread.mapInPandas(_read_headers(root, header_bytes), RAW_SCHEMA)
 
 
-def scan_store(spark: SparkSession, root: str, header_bytes: int = HEADER_BYTES,
-               partitions: int | None = None) -> DataFrame:
-    """Object inventory of a store folder ``<root>/<dataset>/<key>``.
-
-    Top-level folders of each dataset are listed recursively by separate
-    tasks.  ``etag`` is null: file systems have none.  A folder is not an
-    object, so folder markers do not appear.
+def list_tree(spark: SparkSession, root: str, top: list[str], scratch: str,
+              partitions: int | None = None) -> DataFrame:
+    """Every file below the folders ``top`` (relative to ``root``), breadth first.
+
+    Each level's folders are listed by executors, one folder per task slot,
+    and the level is saved before the next is listed, so a deep or wide tree
+    is never walked by one task.  The driver only loops over levels.
+    Returns ``rel, length, modified_at`` with paths relative to ``root``.
     """
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    datasets = _subdirs(root)
-    dirs = spark.createDataFrame([(d,) for d in datasets] or [], "dataset string")
+    listed_schema = "kind string, rel string, length long, modified_at timestamp"
 
-    def list_store(batches):
+    def list_level(batches):
         import pandas as pd
         import pyarrow.fs as pafs
         fs, base = _filesystem(root)
         for pdf in batches:
             rows = []
-            for d in pdf["dataset"]:
-                sel = pafs.FileSelector(f"{base}/{d}", recursive=True)
-                for info in fs.get_file_info(sel):
-                    if info.type != pafs.FileType.File:
-                        continue
-                    key = info.path[len(f"{base}/{d}/"):]
-                    if key.rsplit("/", 1)[-1].startswith(".tmp-"):
-                        continue  # an unfinished write of this library
-                    rows.append((d, key, info.size, info.mtime, f"{d}/{key}"))
-            yield pd.DataFrame(rows, columns=["dataset", "key", "length", "modified_at", "_rel"])
-
-    listed = dirs.repartition(max(1, min(n, len(datasets)))).mapInPandas(
-        list_store, "dataset string, key string, length long, modified_at timestamp, _rel string")
+            for rel in pdf["rel"]:
+                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{rel}", allow_not_found=True)):
+                    sub = f"{rel}/{info.base_name}"
+                    if info.type == pafs.FileType.Directory:
+                        rows.append(("dir", sub, None, None))
+                    elif info.type == pafs.FileType.File and not info.base_name.startswith(".tmp-"):
+                        rows.append(("file", sub, info.size, info.mtime))
+            yield pd.DataFrame(rows, columns=["kind", "rel", "length", "modified_at"])
+
+    from lensfold.sinks.objects import save_once
+    frontier = spark.createDataFrame([(t,) for t in top] or [], "rel string")
+    levels = []
+    depth = 0
+    while True:
+        listed = save_once(frontier.repartition(n).mapInPandas(list_level, listed_schema),
+                           f"{scratch}/level={depth:03d}")
+        levels.append(listed.where(F.col("kind") == "file").select("rel", "length", "modified_at"))
+        frontier = listed.where(F.col("kind") == "dir").select("rel")
+        if frontier.limit(1).count() == 0:
+            break
+        depth += 1
+    out = levels[0]
+    for more in levels[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def scan_store(spark: SparkSession, root: str, scratch: str | None = None,
+               header_bytes: int = HEADER_BYTES, partitions: int | None = None) -> DataFrame:
+    """Object inventory of a store folder ``<root>/<dataset>/<key>``.
+
+    The tree is listed breadth first by executors (``list_tree``), and the
+    leading bytes of every object are read with ranged reads spread over
+    tasks by key.  ``etag`` is null: file systems have none.  A folder is
+    not an object, so folder markers do not appear; unfinished writes of
+    this library (``.tmp-*``) are skipped.
+    """
+    from lensfold.runtime import fresh_dir
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    scratch = scratch or fresh_dir(spark, "listing")
+    files = list_tree(spark, root, _subdirs(root), scratch, n)
+    rel = F.col("rel")
+    listed = files.select(F.substring_index(rel, "/", 1).alias("dataset"),
+                          F.expr("substr(rel, length(substring_index(rel, '/', 1)) + 2)").alias("key"),
+                          "length", "modified_at", rel.alias("_rel"))
     spread = listed.repartition(n, "dataset", "key")
     heads = spread.mapInPandas(_read_headers(root, header_bytes),
                                "dataset string, key string, length long, modified_at timestamp, content binary")
