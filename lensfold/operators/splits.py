@@ -22,6 +22,7 @@ from lensfold.functions.names import (
     normalized_name,
 )
 from lensfold.operators.ranking import rank_by_hash
+from lensfold.runtime import cut_lineage
 from lensfold.sources.tables import distinct_objects
 
 CLASSES = ("good", "defective")
@@ -107,7 +108,9 @@ def tranche_assign(raw: DataFrame) -> DataFrame:
 
 def holdout_split(raw: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Seeded train/test split of every tranche: the first ceil(m/5) are test."""
-    tranches = tranche_assign(raw).where(F.col("tranche").isNotNull())
+    # The tranches feed both the bucket counts and the numbering of the
+    # second ranking; saving them once avoids computing the first ranking twice.
+    tranches = cut_lineage(tranche_assign(raw).where(F.col("tranche").isNotNull()))
     seeded = F.md5(F.concat(F.lit(f"{seed}:"), F.col("file_name")))
     ranked = rank_by_hash(tranches, ["dataset", "class_name", "tranche"], seeded, "file_name",
                           rank="split_rank", size="tranche_files")

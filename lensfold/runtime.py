@@ -66,3 +66,13 @@ def local_path(path: str) -> str:
 
 def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the checkpoint folder once and continue from the copy.
+
+    Used where a result feeds two branches of one plan, so that it is
+    computed once instead of once per branch.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
