@@ -127,11 +127,15 @@ def broker_outages(samples: DataFrame, expected: float = EXPECTED_BROKERS,
 
     A run ends at the first later sample back at the expected count.  Each
     low sample finds that sample as its run's end; the samples sharing an
-    end form one run, so runs come out of one grouping, not a global walk.
+    end form one run, so runs come out of one grouping.  The ordered window
+    is per reporting instance, whose series has one sample per scrape.
     """
     s = _one_per_ts(samples.where(F.col("name") == metric), ["instance"], F.min)
     low = F.col("value") < F.lit(float(expected))
-    w = Window.partitionBy("instance").orderBy("ts").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Newest first, the running minimum of healthy timestamps is the first
+    # healthy sample at or after each row: a growing frame, linear per instance.
+    w = Window.partitionBy("instance").orderBy(F.col("ts").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     marked = s.withColumn("end", F.min(F.when(~low, F.col("ts"))).over(w))
     runs = marked.where(low).groupBy("instance", "end").agg(
         F.min("ts").alias("start"), F.min("value").alias("min_brokers"),

@@ -72,6 +72,12 @@ def object_listing_job(spark, base, dataset=None, prefix=""):
     return object_listing(_t(spark, base, "serving_objects"), dataset, prefix)
 
 
+def object_fetch_job(spark, base):
+    """Size, modification time and leading bytes of every serving object, once per key."""
+    return _t(spark, base, "serving_objects").select(
+        "dataset", "key", "length", "modified_at", "content").distinct()
+
+
 def folder_listing_job(spark, base):
     return folders.folder_listing(_t(spark, base, "landing_objects"))
 
@@ -423,3 +429,12 @@ def metric_rollup_stream_job(spark, base, run=None):
     metric_rollup_stream(_stream(spark, base, "metric_samples"), _t(spark, base, "scrape_jobs"),
                          f"{run}/state", f"{run}/checkpoint")
     return read_rollup(spark, f"{run}/state")
+
+
+def incremental_promote_job(spark, base, run=None, as_of=AS_OF):
+    from lensfold.streaming.promote import incremental_promote, read_promoted
+    run = run or _run_dir(spark, "promote-stream")
+    incremental_promote(_stream(spark, base, "landing_objects"), lambda: _t(spark, base, "landing_objects"),
+                        _log_copy(spark, base, run), f"{run}/serving", f"{run}/state", f"{run}/checkpoint",
+                        as_of)
+    return read_promoted(spark, f"{run}/state")

@@ -82,3 +82,31 @@ def test_incremental_annotate_equals_batch(spark, sf001):
         lambda s, w: incremental_annotate(s, serving, f"{w}/state", f"{w}/ckpt", store_root=f"{w}/store"))
     batch = annotate_versions(serving, latest_change(read_table(spark, sf001, "changelog")).select("dataset", "path"))
     assert same(read_documents_table(spark, f"{work}/state"), batch)
+
+
+def test_incremental_promote_equals_batch_promotion(spark, sf001):
+    from lensfold.plans.promote import promote_latest
+    from lensfold.sinks.tables import LOG_SCHEMA, ParquetTable
+    from lensfold.streaming.promote import incremental_promote, read_promoted
+    as_of = "2026-05-01 00:00:00"
+    landing = read_table(spark, sf001, "landing_objects")
+    log_rows = read_table(spark, sf001, "folder_log")
+
+    def fresh_log(root):
+        return ParquetTable(spark, f"{root}/log", LOG_SCHEMA).create(log_rows.select("id", "dataset", "path", "created_at"))
+
+    batch_root = tempfile.mkdtemp(prefix="run-")
+    want = promote_latest(landing, fresh_log(batch_root), f"{batch_root}/serving", batch_root, as_of).promoted
+    log_holder = {}
+
+    def start(stream, work):
+        if "log" not in log_holder:
+            log_holder["log"] = fresh_log(work + "-log")
+        log = log_holder["log"]
+        incremental_promote(stream, lambda: landing, log, f"{work}/serving", f"{work}/state",
+                            f"{work}/ckpt", as_of)
+        log_holder["work"] = work
+
+    drained_in_two_runs(spark, "landing_objects", sf001, 4, "key", start)
+    got = read_promoted(spark, f"{log_holder['work']}/state")
+    assert same(got, want)
