@@ -30,16 +30,23 @@ def metric_allowlist_stream(samples: DataFrame, jobs: DataFrame, sink_path: str,
 
 
 def metric_rollup_stream(samples: DataFrame, jobs: DataFrame, state_path: str, checkpoint: str,
-                         available_now: bool = True):
+                         available_now: bool = True, lateness: str | None = None):
     """Maintain the per-series, per-minute rollup with no lateness limit.
 
     The streaming state per window is the set of distinct ``(ts, value)``
     samples seen in it (a handful per minute and series), so identical rows
     count once however late they arrive.  Each micro-batch turns the updated
     windows into statistics and replaces their rows in the result table.
+
+    Without ``lateness`` no sample is too late and the state keeps every
+    window.  With ``lateness`` (for example ``"2 hours"``) a watermark lets
+    the state drop windows older than that behind the newest sample; later
+    samples for them are then ignored.
     """
     spark = samples.sparkSession
     table = VersionedTable(spark, state_path, ROLLUP_SCHEMA)
+    if lateness:
+        samples = samples.withWatermark("ts", lateness)
     kept = metric_allowlist(samples, jobs).where(~F.isnan("value"))
     windows = kept.groupBy(*SERIES, utc_floor("ts", 60).alias("window_start")).agg(
         F.collect_set(F.struct("ts", "value")).alias("points"))
