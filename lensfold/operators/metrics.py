@@ -52,16 +52,30 @@ def metric_allowlist(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     return j.where(rule).select(*SAMPLE_COLUMNS)
 
 
+def minute_points(kept: DataFrame) -> DataFrame:
+    """Per series and UTC minute, the set of distinct ``(ts, value)`` samples."""
+    return kept.where(~F.isnan("value")).groupBy(*SERIES, utc_floor("ts", 60).alias("window_start")).agg(
+        F.collect_set(F.struct("ts", "value")).alias("points"))
+
+
+def points_summary(points: DataFrame) -> DataFrame:
+    """Count, average, minimum and maximum of each window's sample set."""
+    vals = F.transform("points", lambda p: p["value"])
+    return points.select(
+        *SERIES, "window_start", F.size("points").cast("long").alias("samples"),
+        (F.aggregate(vals, F.lit(0.0), lambda a, v: a + v) / F.size("points")).alias("avg_value"),
+        F.array_min(vals).alias("min_value"), F.array_max(vals).alias("max_value"))
+
+
 def metric_rollup(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per series and UTC minute: count, average, minimum and maximum.
 
     Identical rows count once and NaN values are dropped; late rows count
-    in the minute of their own timestamp.
+    in the minute of their own timestamp.  Removing copies and grouping by
+    minute happen in one aggregation (a set of samples per window, a handful
+    per minute), so the rows are shuffled once.
     """
-    kept = metric_allowlist(samples, jobs).distinct().where(~F.isnan("value"))
-    return (kept.groupBy(*SERIES, utc_floor("ts", 60).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("samples"), F.avg("value").alias("avg_value"),
-                 F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+    return points_summary(minute_points(metric_allowlist(samples, jobs)))
 
 
 def _one_per_ts(samples: DataFrame, keys, pick) -> DataFrame:

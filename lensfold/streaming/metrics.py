@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lensfold.functions.times import utc_floor
-from lensfold.operators.metrics import SERIES, metric_allowlist
+from lensfold.operators.metrics import SERIES, metric_allowlist, minute_points, points_summary
 from lensfold.streaming.versioned import VersionedTable
 
 ROLLUP_SCHEMA = ("job string, instance string, name string, labels string, window_start timestamp, "
@@ -47,16 +45,10 @@ def metric_rollup_stream(samples: DataFrame, jobs: DataFrame, state_path: str, c
     table = VersionedTable(spark, state_path, ROLLUP_SCHEMA)
     if lateness:
         samples = samples.withWatermark("ts", lateness)
-    kept = metric_allowlist(samples, jobs).where(~F.isnan("value"))
-    windows = kept.groupBy(*SERIES, utc_floor("ts", 60).alias("window_start")).agg(
-        F.collect_set(F.struct("ts", "value")).alias("points"))
+    windows = minute_points(metric_allowlist(samples, jobs))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        vals = F.transform("points", lambda p: p["value"])
-        stats = batch.select(
-            *SERIES, "window_start", F.size("points").cast("long").alias("samples"),
-            (F.aggregate(vals, F.lit(0.0), lambda a, v: a + v) / F.size("points")).alias("avg_value"),
-            F.array_min(vals).alias("min_value"), F.array_max(vals).alias("max_value"))
+        stats = points_summary(batch)
         keys = [*SERIES, "window_start"]
         kept_rows = table.before(batch_id).join(stats.select(*keys), keys, "left_anti")
         table.commit(kept_rows.unionByName(stats), batch_id)
