@@ -82,7 +82,7 @@ def _label_of(rest: Column) -> Column:
     return label
 
 
-def version_images(serving: DataFrame, versions: DataFrame) -> DataFrame:
+def version_images(serving: DataFrame, versions: DataFrame, distinct: bool = True) -> DataFrame:
     """Labelled images of given versions, with their metadata.
 
     ``versions`` holds ``(dataset, path)``; an image is a ``.jpg`` key under
@@ -100,7 +100,7 @@ def version_images(serving: DataFrame, versions: DataFrame) -> DataFrame:
     rows = probed.select(
         "dataset", F.col("path").alias("ver_Info"), F.col("key").alias("FilePath"),
         "label_value", F.col("dataset").alias("Bucket"), *_metadata_columns())
-    return rows.distinct()
+    return rows.distinct() if distinct else rows
 
 
 def image_manifest(serving: DataFrame, versions: DataFrame) -> DataFrame:
@@ -114,9 +114,13 @@ def split_rows(images: DataFrame) -> DataFrame:
     return images.withColumn("type", F.explode(F.array_compact(types)))
 
 
-def annotation_rows(serving: DataFrame, versions: DataFrame) -> DataFrame:
-    """Flat annotation rows per dataset and split."""
-    rows = split_rows(version_images(serving, versions))
+def annotation_rows(serving: DataFrame, versions: DataFrame, distinct: bool = True) -> DataFrame:
+    """Flat annotation rows per dataset and split.
+
+    With ``distinct`` false, repeated inventory rows stay repeated; callers
+    that group the rows anyway remove them there.
+    """
+    rows = split_rows(version_images(serving, versions, distinct))
     return rows.select("dataset", "ver_Info", "type", "FilePath", "label_value", "Bucket",
                        "Size", "LastModified", "Dimensions")
 
@@ -126,13 +130,15 @@ def nest_documents(rows: DataFrame, folders: DataFrame) -> DataFrame:
 
     ``folders`` holds ``(dataset, ver_Info)``; every folder gets a train and
     a test document, with an empty array when the split has no image.
+    Identical rows appear once: the rows are gathered as a set, so copies
+    in the inventory are removed in the same aggregation.
     """
     item = F.struct(
         (-F.col("label_value")).alias("k1"), F.col("FilePath").alias("k2"),
         F.struct("FilePath", "label_value", "Bucket", "Size", "LastModified",
                  "Dimensions").alias("row"))
     docs = rows.groupBy("dataset", "ver_Info", "type").agg(
-        F.sort_array(F.collect_list(item)).alias("items"))
+        F.sort_array(F.collect_set(item)).alias("items"))
     docs = docs.select("dataset", "ver_Info", "type",
                        F.transform("items", lambda x: x["row"]).alias("data"))
     shells = folders.select("dataset", "ver_Info").distinct().withColumn(
@@ -145,7 +151,7 @@ def nest_documents(rows: DataFrame, folders: DataFrame) -> DataFrame:
 
 def annotate_versions(serving: DataFrame, versions: DataFrame) -> DataFrame:
     """Train and test documents of the given ``(dataset, path)`` versions."""
-    rows = annotation_rows(serving, versions)
+    rows = annotation_rows(serving, versions, distinct=False)
     return nest_documents(rows, versions.select("dataset", F.col("path").alias("ver_Info")))
 
 
@@ -184,7 +190,7 @@ def annotation_document(serving: DataFrame) -> DataFrame:
     probed = with_image_probe(labelled)
     images = probed.select("dataset", "ver_Info", F.col("key").alias("FilePath"), "label_value",
                            F.col("dataset").alias("Bucket"), *_metadata_columns())
-    rows = split_rows(images.distinct())
+    rows = split_rows(images)
     folders = served_folders(serving).select("dataset", F.col("folder").alias("ver_Info"))
     return nest_documents(rows, folders)
 
