@@ -82,15 +82,22 @@ def _one_per_ts(samples: DataFrame, keys, pick) -> DataFrame:
     return samples.where(~F.isnan("value")).groupBy(*keys, "ts").agg(pick("value").alias("value"))
 
 
+def _series_days(rows: DataFrame) -> DataFrame:
+    """Rows spread by series and UTC day: one shuffle serves the de-duplication
+    and the ordered walk that follow, both keyed by series and day."""
+    day = F.floor(F.unix_seconds("ts") / SERIES_BUCKET_S)
+    return rows.withColumn("__day", day).repartition(*SERIES, "__day")
+
+
 def counter_rate(samples: DataFrame) -> DataFrame:
     """Per-second increase of ``*_total`` counters per series and minute.
 
     A drop between consecutive samples is a counter reset: the increase is
     the new value.
     """
-    counters = _one_per_ts(samples.where(F.col("name").endswith("_total")), SERIES, F.max)
-    paired = with_neighbour(counters, SERIES, "ts", F.floor(F.unix_seconds("ts") / SERIES_BUCKET_S),
-                            ["value"], prefix="prev_", following=False)
+    counters = samples.where(F.col("name").endswith("_total") & ~F.isnan("value"))
+    one = _series_days(counters).groupBy(*SERIES, "__day", "ts").agg(F.max("value").alias("value"))
+    paired = with_neighbour(one, SERIES, "ts", "__day", ["value"], prefix="prev_", following=False)
     pairs = paired.where(F.col("prev_ts").isNotNull())
     inc = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")).otherwise(
         F.col("value"))
@@ -102,8 +109,8 @@ def counter_rate(samples: DataFrame) -> DataFrame:
 
 def scrape_gaps(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """Consecutive scrapes of a series further apart than twice the interval."""
-    ts = samples.select(*SERIES, "ts").distinct()
-    paired = with_neighbour(ts, SERIES, "ts", F.floor(F.unix_seconds("ts") / SERIES_BUCKET_S), [])
+    ts = _series_days(samples.select(*SERIES, "ts")).distinct()
+    paired = with_neighbour(ts, SERIES, "ts", "__day", [])
     conf = jobs.select(F.col("job_name").alias("job"), F.col("scrape_interval_s"))
     j = paired.where(F.col("next_ts").isNotNull()).join(broadcast_if_small(conf), "job", "left")
     interval = F.coalesce(F.col("scrape_interval_s"), F.lit(DEFAULT_INTERVAL_S)).cast("double")

@@ -14,19 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_neighbour(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
+def with_neighbour(df: DataFrame, keys: Sequence[str], order: str, bucket: Column | str,
                    carry: Sequence[str], prefix: str = "next_", following: bool = True) -> DataFrame:
     """Add the next (or previous) row's ``order`` and ``carry`` columns.
 
     ``order`` must be unique within ``keys``.  ``bucket`` must be a
     non-decreasing function of ``order`` (for example ``offset div 2^20`` or
-    the UTC day of a timestamp).  New columns are ``prefix + name``; they are
-    null at the end (or start) of each sequence.
+    the UTC day of a timestamp), or the name of a column holding one; if the
+    input is already partitioned by ``keys`` and that column, no row is
+    shuffled again.  New columns are ``prefix + name``; they are null at the
+    end (or start) of each sequence.
     """
     keys = list(keys)
     names = [order, *[c for c in carry if c != order]]
-    b = "__bucket"
-    framed = df.withColumn(b, bucket)
+    if isinstance(bucket, str):
+        b, framed = bucket, df
+    else:
+        b = "__bucket"
+        framed = df.withColumn(b, bucket)
     w = Window.partitionBy(*keys, b).orderBy(F.col(order).asc() if following else F.col(order).desc())
     local = framed
     for c in names:
@@ -35,8 +40,15 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: str, bucket: Colum
     pick = F.min_by if following else F.max_by
     summary = framed.groupBy(*keys, b).agg(pick(edge, F.col(order)).alias("__edge"))
     sw = Window.partitionBy(*keys).orderBy(F.col(b).asc() if following else F.col(b).desc())
-    summary = summary.select(*keys, b, F.lead("__edge").over(sw).alias("__across"))
-    joined = local.join(summary, on=[*keys, b], how="left")
+    summary = summary.select(*[F.col(k).alias(f"__s_{k}") for k in [*keys, b]],
+                             F.lead("__edge").over(sw).alias("__across"))
+    # Null-safe keys: no not-null filter is inferred into the summary side,
+    # so both sides read the same shuffled rows and Spark reuses the shuffle.
+    on = None
+    for k in [*keys, b]:
+        cond = F.col(k).eqNullSafe(F.col(f"__s_{k}"))
+        on = cond if on is None else on & cond
+    joined = local.join(summary, on=on, how="left").drop(*[f"__s_{k}" for k in [*keys, b]])
     at_edge = F.col(prefix + order).isNull()
     for c in names:
         joined = joined.withColumn(
