@@ -89,7 +89,7 @@ def list_tree(spark: SparkSession, root: str, top: list[str], scratch: str,
 
     Each level's folders are listed by executors, one folder per task slot,
     and the level is saved before the next is listed, so a deep or wide tree
-    is never walked by one task.  The driver only loops over levels.
+    is never walked by one task.  Spark's driver only loops over levels.
     Returns ``rel, length, modified_at`` with paths relative to ``root``.
     """
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
