@@ -232,7 +232,7 @@ WHERE starts_with(s.key, a.path)
 """
 
 ANNOTATION_ROW_KEYS_SQL = f"""
-SELECT dataset, t.type, FilePath, label_value
-FROM ({IMAGE_MANIFEST_SQL}) m, (VALUES ('train'), ('test')) t(type)
-WHERE contains(FilePath, '/' || t.type || '/')
+SELECT dataset, type, FilePath, label_value
+FROM (SELECT m.*, unnest(['train', 'test']) AS type FROM ({IMAGE_MANIFEST_SQL}) m)
+WHERE contains(FilePath, '/' || type || '/')
 """

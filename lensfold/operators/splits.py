@@ -241,12 +241,12 @@ FROM s
 """
 
 BUILD_ALL_VERSIONS_SQL = f"""
-SELECT h.dataset, CAST(v AS INTEGER) AS version,
-       'split_ver_' || v || '/' || h.split || '/' || h.class_name || '/' || a.new_name AS key,
-       h.split, h.class_name, h.tranche, h.path AS source_path, r.length
-FROM ({HOLDOUT_SPLIT_SQL}) h JOIN ({TRANCHE_ASSIGN_SQL}) a USING (path) JOIN raw_images r USING (path),
-     range(1, 5) AS vs(v)
-WHERE v >= h.tranche
+SELECT dataset, CAST(v AS INTEGER) AS version,
+       'split_ver_' || v || '/' || split || '/' || class_name || '/' || new_name AS key,
+       split, class_name, tranche, source_path, length
+FROM (SELECT h.dataset, h.split, h.class_name, h.tranche, h.path AS source_path, r.length, a.new_name,
+             unnest(range(h.tranche, 5)) AS v
+      FROM ({HOLDOUT_SPLIT_SQL}) h JOIN ({TRANCHE_ASSIGN_SQL}) a USING (path) JOIN raw_images r USING (path))
 """
 
 BUILD_VERSION_4_SQL = f"""
