@@ -213,3 +213,33 @@ def test_annotate_and_announce(spark, sf001):
     events = {r.dataset: r for r in outbox.read().collect()}
     assert set(events) == set(ann)
     assert all(events[k].log_id == ann[k].id for k in ann)
+
+
+def test_large_document_spans_many_fragments(spark):
+    """One split spread over several tasks is written whole and in order."""
+    root = scratch()
+    n = 300
+    rows = spark.createDataFrame(
+        [("a", "version_1/", "train", f"version_1/train/{'good' if i % 3 else 'defective'}/f_{i:05d}.jpg",
+          1 if i % 3 else 0, "a", "1.0 KB", "2026-01-01-09:00", None) for i in range(n)],
+        "dataset string, ver_Info string, type string, FilePath string, label_value long, Bucket string, "
+        "Size string, LastModified string, Dimensions string")
+    shells = spark.createDataFrame([("a", "version_1/", "train"), ("a", "version_1/", "test")],
+                                   "dataset string, ver_Info string, type string")
+    written = {r.type: r for r in write_documents(rows, shells, f"{root}/store", f"{root}/scratch",
+                                                  partitions=7).collect()}
+    assert written["train"].rows == n and written["test"].rows == 0
+    frags = os.listdir(f"{root}/scratch/fragments")
+    assert len(frags) == 1 and len(os.listdir(f"{root}/scratch/fragments/{frags[0]}")) > 1
+    with open(f"{root}/store/a/version_1/train/train.json", encoding="utf-8") as f:
+        data = json.load(f)["annotation"]["data"]
+    keys = [(-d["label_value"], d["FilePath"]) for d in data]
+    assert keys == sorted(keys) and len(keys) == n and all("Dimensions" in d for d in data)
+
+
+def test_explicit_versions_are_validated(spark):
+    from lensfold.operators.annotate import version_pairs
+    got = version_pairs(spark, [("a", "version_1/"), ("a", "version_1/"), ("b", "version_2/")]).collect()
+    assert sorted(tuple(r) for r in got) == [("a", "version_1/"), ("b", "version_2/")]
+    with pytest.raises(ValueError):
+        version_pairs(spark, [("a", "version_1/"), ("a", "version_2/")])
