@@ -68,11 +68,12 @@ def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
 
 
-def cut_lineage(df):
-    """Write ``df`` to the checkpoint folder once and continue from the copy.
+def cut_lineage(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
-    Used where a result feeds two branches of one plan, so that it is
-    computed once instead of once per branch.
+    Used where a result feeds several passes of one job, so that it is
+    computed once instead of once per pass; later reads prune columns.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

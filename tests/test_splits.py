@@ -96,7 +96,7 @@ def test_ranks_with_many_buckets_equal_a_plain_window(spark):
     from lensfold.operators.ranking import rank_by_hash
     raw = raw_rows(spark, many("a", "good", 3000) + many("b", "good", 40) + many("c", "defective", 1))
     md5 = F.md5(F.col("file_name"))
-    small = rank_by_hash(raw, ["dataset", "class_name"], md5, "file_name", digits=2)
+    small = rank_by_hash(raw, ["dataset", "class_name"], md5, "file_name", bucket_rows=3)
     w = Window.partitionBy("dataset", "class_name").orderBy(md5, F.col("file_name"))
     plain = raw.withColumn("rank", F.row_number().over(w).cast("long"))
     a = small.select("path", "rank", "group_size")
