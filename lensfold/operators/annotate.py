@@ -199,6 +199,10 @@ def annotation_document(serving: DataFrame) -> DataFrame:
 # the jobs above; tests compare each job with it.  Sizes, times and pixel
 # sizes are checked separately.
 
+OBJECT_LISTING_SQL = """
+SELECT DISTINCT dataset, key, length, modified_at FROM serving_objects WHERE suffix(key, '.jpg')
+"""
+
 ANNOUNCED_SQL = """
 SELECT dataset, path FROM (
   SELECT json_extract_string(t, '$.after.dataset') AS dataset, json_extract_string(t, '$.after.path') AS path,

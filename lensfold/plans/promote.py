@@ -104,3 +104,32 @@ def release_cycle(landing: DataFrame, serving: DataFrame, log: ParquetTable, out
 
 
 __all__ = ["promote_latest", "release_cycle", "version_copy", "annotate_versions", "CopyFailed"]
+
+
+# Reference SQL (DuckDB, over the tables as views) for the promotion's
+# decisions; tests compare the jobs with it.
+
+def _promotions_sql() -> str:
+    from lensfold.operators.folders import NEW_VERSION_GATE_SQL
+    return f"""
+SELECT dataset, landing_folder AS source_folder,
+       'version_' || regexp_extract(landing_folder, 'split_ver_([0-9]+)', 1) || '/' AS target_folder,
+       landing_version AS version
+FROM ({NEW_VERSION_GATE_SQL}) WHERE promote
+"""
+
+
+VERSION_COPY_SQL = f"""
+WITH p AS ({_promotions_sql()}),
+o AS (SELECT DISTINCT dataset, key, length, etag FROM landing_objects)
+SELECT o.dataset, o.key AS source_key, p.target_folder || substr(o.key, length(p.source_folder) + 1) AS target_key,
+       o.length, o.etag
+FROM o JOIN p ON o.dataset = p.dataset AND starts_with(o.key, p.source_folder)
+"""
+
+PROMOTE_LATEST_SQL = f"""
+SELECT p.dataset, p.source_folder, p.target_folder, p.version, count(c.source_key) AS objects,
+       coalesce(sum(c.length), 0) AS bytes
+FROM ({_promotions_sql()}) p LEFT JOIN ({VERSION_COPY_SQL}) c ON c.dataset = p.dataset
+GROUP BY ALL
+"""

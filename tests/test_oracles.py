@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from lensfold.operators import audits, feed, folders, metrics, splits
@@ -122,3 +124,37 @@ def test_allowlist_without_inlining(spark, odd, monkeypatch):
     """Past the inlining limit the keep rule is joined and matched per row, with the same result."""
     monkeypatch.setattr(metrics, "INLINE_JOB_LIMIT", 0)
     assert_same(jobs.metric_allowlist_job(spark, odd), odd, metrics.METRIC_ALLOWLIST_SQL)
+
+
+def test_promotion_jobs(spark, sf001, odd):
+    from lensfold.plans import promote
+    for base in (sf001, odd):
+        assert_same(jobs.version_copy_job(spark, base), base, promote.VERSION_COPY_SQL)
+        assert_same(jobs.promote_latest_job(spark, base), base, promote.PROMOTE_LATEST_SQL)
+        appended = jobs.version_log_append_job(spark, base, as_of="2026-05-01 00:00:00")
+        sql = f"""SELECT p.dataset, p.target_folder AS path, TIMESTAMP '2026-05-01 00:00:00' AS created_at
+                  FROM ({promote._promotions_sql()}) p
+                  WHERE NOT EXISTS (SELECT 1 FROM folder_log l WHERE l.dataset = p.dataset AND l.path = p.target_folder)"""
+        assert_same(appended.select("dataset", "path", "created_at"), base, sql)
+        top = spark.read.parquet(f"{base}/folder_log.parquet").agg({"id": "max"}).first()[0]
+        ids = [r.id for r in appended.collect()]
+        assert len(set(ids)) == len(ids) and all(i > top for i in ids)
+
+
+def test_ready_events(spark, sf001):
+    from zoneinfo import ZoneInfo
+    import json
+    import pyarrow.parquet as pq
+    since = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
+    as_of = dt.datetime(2026, 5, 1, 0, 0, tzinfo=dt.timezone.utc)
+    stamp = as_of.astimezone(ZoneInfo("Asia/Seoul")).strftime("%Y-%m-%d %H:%M:%S")
+    want = {}
+    for r in pq.read_table(f"{sf001}/folder_log.parquet").to_pylist():
+        if r["path"] is not None and r["created_at"] is not None and r["created_at"] >= since:
+            folder = r["path"].rstrip("/")
+            msg = "S3에 새로운 데이터 셋이 업데이트 되었습니다. " + stamp
+            want[r["id"]] = (r["dataset"], folder, msg,
+                             {"event_type": "trigger_action", "client_payload": {"message": msg, "folder_path": folder}})
+    got = jobs.ready_event_outbox_job(spark, sf001, since="2026-03-20 00:00:00", as_of="2026-05-01 00:00:00").collect()
+    assert {r.log_id: (r.dataset, r.folder_path, r.message, json.loads(r.payload)) for r in got} == want
+    assert all(r.event_type == "trigger_action" and "에" in r.payload for r in got)
