@@ -157,6 +157,10 @@ def with_image_probe_sql(df: DataFrame, content: str = "content", out: str = "pr
 
 
 PROBE_FIELDS = ("format", "width", "height", "status")
+_PNG_SIGNATURE = bytes.fromhex(PNG_SIGNATURE_HEX)
+_PNG_IHDR = bytes.fromhex(PNG_IHDR_HEX)
+_FRAMES = frozenset(FRAME_MARKERS)
+_STANDALONE = frozenset(STANDALONE_MARKERS)
 
 
 def probe_header(b: bytes | None):
@@ -166,10 +170,10 @@ def probe_header(b: bytes | None):
     n = len(b)
     if n == 0:
         return (None, None, None, "empty")
-    if b[:8] == bytes.fromhex(PNG_SIGNATURE_HEX):
+    if b[:8] == _PNG_SIGNATURE:
         if n < 24:
             return ("png", None, None, "truncated")
-        if b[12:16] != bytes.fromhex(PNG_IHDR_HEX):
+        if b[12:16] != _PNG_IHDR:
             return ("png", None, None, "invalid")
         return ("png", int.from_bytes(b[16:20], "big"), int.from_bytes(b[20:24], "big"), "ok")
     if n < 2 or b[0] != 0xFF or b[1] != 0xD8:
@@ -186,9 +190,9 @@ def probe_header(b: bytes | None):
         code = b[m]
         if code == 0xFF:
             p = m
-        elif code in STANDALONE_MARKERS:
+        elif code in _STANDALONE:
             p = m + 1
-        elif code in FRAME_MARKERS:
+        elif code in _FRAMES:
             if m + 7 >= n:
                 return ("jpeg", None, None, "truncated")
             return ("jpeg", (b[m + 6] << 8) | b[m + 7], (b[m + 4] << 8) | b[m + 5], "ok")
