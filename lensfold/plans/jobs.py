@@ -206,6 +206,10 @@ def annotation_coverage_job(spark, base):
     return audits.annotation_coverage(_t(spark, base, "serving_objects"))
 
 
+def duplicate_images_job(spark, base):
+    return audits.duplicate_images(_t(spark, base, "serving_objects"))
+
+
 def late_uploads_job(spark, base):
     return audits.late_uploads(_t(spark, base, "landing_objects"), _t(spark, base, "folder_log"))
 

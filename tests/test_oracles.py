@@ -44,6 +44,7 @@ CASES = [
     (jobs.annotation_coverage_job, audits.ANNOTATION_COVERAGE_SQL),
     (jobs.landing_serving_reconcile_job, audits.LANDING_SERVING_RECONCILE_SQL),
     (jobs.late_uploads_job, audits.LATE_UPLOADS_SQL),
+    (jobs.duplicate_images_job, audits.DUPLICATE_IMAGES_SQL),
 ]
 
 
@@ -158,3 +159,17 @@ def test_ready_events(spark, sf001):
     got = jobs.ready_event_outbox_job(spark, sf001, since="2026-03-20 00:00:00", as_of="2026-05-01 00:00:00").collect()
     assert {r.log_id: (r.dataset, r.folder_path, r.message, json.loads(r.payload)) for r in got} == want
     assert all(r.event_type == "trigger_action" and "에" in r.payload for r in got)
+
+
+def test_duplicate_images_flags_leaks_and_conflicts(spark):
+    import datetime as dt
+    t = dt.datetime(2026, 1, 1)
+    rows = [("a", "version_1/train/good/x.jpg", 10, t, "e1", None), ("a", "version_1/test/good/y.jpg", 10, t, "e1", None),
+            ("a", "version_1/train/defective/z.jpg", 7, t, "e2", None), ("a", "version_1/train/good/w.jpg", 7, t, "e2", None),
+            ("a", "version_1/train/good/u.jpg", 5, t, "e3", None), ("a", "version_1/train/good/v.jpg", 5, t, "e3", None),
+            ("a", "version_2/train/good/x.jpg", 10, t, "e1", None), ("a", "version_1/train/good/empty.jpg", 0, t, "e0", None),
+            ("a", "version_1/train/good/empty2.jpg", 0, t, "e0", None)]
+    serving = spark.createDataFrame(rows, "dataset string, key string, length long, modified_at timestamp, etag string, content binary")
+    from lensfold.operators.audits import duplicate_images
+    got = {r.etag: (r.copies, r.issue) for r in duplicate_images(serving).collect()}
+    assert got == {"e1": (2, "split_leak"), "e2": (2, "label_conflict"), "e3": (2, "duplicate")}
