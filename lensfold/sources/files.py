@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from lensfold.sinks.objects import _filesystem
 
 HEADER_BYTES = 1024
+# Header reads wait on storage, so each task keeps several in flight.
+READ_THREADS = 8
 
 RAW_SCHEMA = ("path string, dataset string, class_name string, file_name string, length long, "
               "modified_at timestamp, content binary")
@@ -36,18 +38,22 @@ def _subdirs(root: str, names: Iterable[str] | None = None) -> list[str]:
     return found
 
 
-def _read_headers(root: str, n: int):
+def _read_headers(root: str, n: int, threads: int = READ_THREADS):
+    """Per partition: read the first ``n`` bytes of each file, several at a time."""
     def run(batches):
-        import pandas as pd
+        from concurrent.futures import ThreadPoolExecutor
         fs, base = _filesystem(root)
-        for pdf in batches:
-            heads = []
-            for rel in pdf["_rel"]:
-                with fs.open_input_file(f"{base}/{rel}") as f:
-                    heads.append(f.read_at(n, 0) if f.size() else b"")
-            out = pdf.drop(columns=["_rel"])
-            out["content"] = heads
-            yield out
+
+        def head(rel):
+            with fs.open_input_file(f"{base}/{rel}") as f:
+                return f.read_at(min(n, f.size()), 0) if f.size() else b""
+
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for pdf in batches:
+                heads = list(pool.map(head, pdf["_rel"]))
+                out = pdf.drop(columns=["_rel"])
+                out["content"] = heads
+                yield out
     return run
 
 
