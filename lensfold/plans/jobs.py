@@ -400,7 +400,15 @@ def promotion_backfill_job(spark, base):
 # checkpoint resumes where it stopped.
 
 def _stream(spark, base, name, files_per_batch=None):
+    """A file stream over one table: its folder of part files, or the single file."""
+    import pyarrow.fs as pafs
+
+    from lensfold.sinks.objects import _filesystem
+    from lensfold.sources.tables import table_path
     from lensfold.streaming.feed import parquet_stream
+    fs, path = _filesystem(table_path(base, name))
+    if fs.get_file_info(path).type == pafs.FileType.Directory:
+        return parquet_stream(spark, table_path(base, name), files_per_batch=files_per_batch)
     return parquet_stream(spark, base, f"{name}.parquet", files_per_batch)
 
 
