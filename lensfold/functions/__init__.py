@@ -13,6 +13,7 @@ from lensfold.functions.names import (
 )
 from lensfold.functions.sizes import human_size
 from lensfold.functions.times import (
+    instant,
     local_time_text,
     seconds_between,
     utc_date,
@@ -22,7 +23,7 @@ from lensfold.functions.times import (
 )
 
 __all__ = [
-    "human_size", "image_number", "image_probe", "with_image_probe", "with_image_probe_sql", "landing_version", "local_time_text",
+    "human_size", "image_number", "instant", "image_probe", "with_image_probe", "with_image_probe_sql", "landing_version", "local_time_text",
     "normalized_name", "replace_first", "seconds_between", "serving_folder_for",
     "serving_version", "strip_trailing_slashes", "top_folder", "utc_date", "utc_floor",
     "utc_month", "wall_clock",

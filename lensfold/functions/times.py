@@ -53,3 +53,24 @@ def utc_month(ts: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact difference of two instants in seconds, as a double."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))).cast("double") / 1e6
+
+
+def instant(value) -> Column:
+    """A timestamp literal for an instant, independent of the session time zone.
+
+    Accepts a Column (returned as is), an aware ``datetime``, a naive
+    ``datetime`` or an ISO text, both read as UTC.
+    """
+    import datetime as dt
+
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if not isinstance(value, dt.datetime):
+        raise TypeError(f"not an instant: {value!r}")
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensfold.functions.names import strip_trailing_slashes
+from lensfold.functions.times import instant
 from lensfold.operators.annotate import SPLITS, annotation_rows, nest_documents
 from lensfold.sinks.documents import write_documents
 from lensfold.sinks.objects import save_once
@@ -39,6 +40,6 @@ def annotate_and_publish(serving: DataFrame, versions: DataFrame, store_root: st
         events = versions.join(complete, "dataset", "left_semi").select(
             "dataset", log_id.cast("long").alias("log_id"), F.lit(READY_EVENT_TYPE).alias("event_type"),
             folder.alias("folder_path"), msg.alias("message"), event_payload(folder, msg).alias("payload"),
-            F.lit(as_of).cast("timestamp").alias("created_at"))
+            instant(as_of).alias("created_at"))
         outbox.append(save_once(events, f"{scratch}/events"))
     return nest_documents(rows, folders)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensfold.functions.names import replace_first, strip_trailing_slashes
+from lensfold.functions.times import instant
 from lensfold.operators.annotate import annotate_versions, annotation_rows
 from lensfold.operators.folders import promotions
 from lensfold.operators.joins import broadcast_if_small
@@ -66,7 +67,7 @@ def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scr
         "dataset", "source_folder", "target_folder", F.col("version").cast("long"),
         F.coalesce("objects", F.lit(0)).cast("long").alias("objects"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
-    at = F.lit(as_of).cast("timestamp")
+    at = instant(as_of)
     copies = plan.join(done.select("dataset"), "dataset", "left_semi").select(
         "dataset", F.col("target_key").alias("key"), "length", at.alias("modified_at"), "etag", "content")
     if raise_on_failure:
@@ -89,7 +90,7 @@ def release_cycle(landing: DataFrame, serving: DataFrame, log: ParquetTable, out
     written = save_once(write_documents(rows, shells, serving_root, f"{scratch}/documents"),
                         f"{scratch}/documents_written")
     complete = written.groupBy("dataset").count().where(F.col("count") == 2).select("dataset")
-    at = F.lit(as_of).cast("timestamp")
+    at = instant(as_of)
     folder = strip_trailing_slashes(F.col("target_folder"))
     msg = event_message(as_of)
     events = promo.promoted.join(complete, "dataset", "left_semi").join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lensfold.functions.names import strip_trailing_slashes
-from lensfold.functions.times import EVENT_TIME_PATTERN, local_time_text
+from lensfold.functions.times import EVENT_TIME_PATTERN, instant, local_time_text
 
 LOG_SCHEMA = "id long, dataset string, path string, created_at timestamp"
 OUTBOX_SCHEMA = ("dataset string, log_id long, event_type string, folder_path string, "
@@ -67,13 +67,13 @@ def new_log_rows(log: DataFrame, candidates: DataFrame, as_of) -> DataFrame:
         log.select("dataset", "path"), ["dataset", "path"], "left_anti")
     top = log.agg(F.max("id")).first()[0] or 0
     w = Window.orderBy("dataset", "path")
-    at = as_of if hasattr(as_of, "_jc") else F.lit(as_of).cast("timestamp")
+    at = instant(as_of)
     return fresh.select((F.lit(top) + F.row_number().over(w)).cast("long").alias("id"),
                         "dataset", "path", at.alias("created_at"))
 
 
 def event_message(as_of) -> F.Column:
-    at = as_of if hasattr(as_of, "_jc") else F.lit(as_of).cast("timestamp")
+    at = instant(as_of)
     return F.concat(F.lit(READY_MESSAGE), local_time_text(at, pattern=EVENT_TIME_PATTERN))
 
 
@@ -85,7 +85,7 @@ def event_payload(folder_path: F.Column, message: F.Column) -> F.Column:
 
 def ready_event_outbox(folder_log: DataFrame, since, as_of) -> DataFrame:
     """'Dataset ready' events for log rows created at or after ``since``."""
-    at = F.lit(since).cast("timestamp") if not hasattr(since, "_jc") else since
+    at = instant(since)
     rows = folder_log.where(F.col("path").isNotNull() & (F.col("created_at") >= at))
     folder = strip_trailing_slashes("path")
     msg = event_message(as_of)

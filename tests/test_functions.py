@@ -96,3 +96,14 @@ def test_image_numbers_and_names(spark):
     df = spark.createDataFrame([(n,) for n in [1, 123456789, None]], "n long")
     got = [r[0] for r in df.select(normalized_name(F.lit("good"), F.col("n"))).collect()]
     assert got == ["good_00000001.jpg", "good_123456789.jpg", None]
+
+
+def test_instants_ignore_the_session_zone(spark):
+    from lensfold.functions import instant
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark.range(1).select(F.unix_micros(instant("2026-05-01 00:00:00")).alias("u"),
+                                    F.unix_micros(instant(dt.datetime(2026, 5, 1, 9, tzinfo=dt.timezone(dt.timedelta(hours=9))))).alias("v")).first()
+        assert got.u == got.v == 1777593600 * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
