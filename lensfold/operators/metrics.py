@@ -54,8 +54,11 @@ def metric_allowlist(samples: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def minute_points(kept: DataFrame) -> DataFrame:
     """Per series and UTC minute, the set of distinct ``(ts, value)`` samples."""
-    return kept.where(~F.isnan("value")).groupBy(*SERIES, utc_floor("ts", 60).alias("window_start")).agg(
+    # Spark's window function keeps the event-time column visible to a
+    # watermark, so a streaming rollup with a lateness bound can drop state.
+    windows = kept.where(~F.isnan("value")).groupBy(*SERIES, F.window("ts", "1 minute").alias("w")).agg(
         F.collect_set(F.struct("ts", "value")).alias("points"))
+    return windows.select(*SERIES, F.col("w.start").alias("window_start"), "points")
 
 
 def points_summary(points: DataFrame) -> DataFrame:

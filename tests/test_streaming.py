@@ -110,3 +110,27 @@ def test_incremental_promote_equals_batch_promotion(spark, sf001):
     drained_in_two_runs(spark, "landing_objects", sf001, 4, "key", start)
     got = read_promoted(spark, f"{log_holder['work']}/state")
     assert same(got, want)
+
+
+def test_rollup_stream_with_lateness_drops_only_late_windows(spark, tmp_path):
+    """With a lateness bound, a sample far behind the newest one no longer changes its window."""
+    import datetime as dt
+
+    from lensfold.streaming.metrics import metric_rollup_stream, read_rollup
+    schema = "job string, instance string, name string, labels string, ts timestamp, value double"
+    jobs = spark.createDataFrame([("node", "/metrics", 15, None)],
+                                 "job_name string, metrics_path string, scrape_interval_s int, keep_regex string")
+    t0 = dt.datetime(2026, 6, 29, 18, 0)
+    src = tmp_path / "src"
+    first = [("node", "n1", "m", "{}", t0 + dt.timedelta(minutes=m), 1.0) for m in range(0, 10)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(src / "batch=1"))
+    work = str(tmp_path / "work")
+    run = lambda: metric_rollup_stream(parquet_stream(spark, str(src), files_per_batch=1), jobs,
+                                       f"{work}/state", f"{work}/ckpt", lateness="2 minutes")
+    run()
+    late = [("node", "n1", "m", "{}", t0 + dt.timedelta(seconds=20), 5.0),        # far behind: dropped
+            ("node", "n1", "m", "{}", t0 + dt.timedelta(minutes=9, seconds=30), 3.0)]  # within the bound
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(str(src / "batch=2"))
+    run()
+    got = {r.window_start: (r.samples, r.max_value) for r in read_rollup(spark, f"{work}/state").collect()}
+    assert got[t0] == (1, 1.0) and got[t0 + dt.timedelta(minutes=9)] == (2, 3.0)
