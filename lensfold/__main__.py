@@ -4,7 +4,8 @@
 
 ``<job>`` is a function name in ``lensfold.plans.jobs`` without the ``_job``
 suffix (``python -m lensfold --list`` prints them).  With ``--out`` the
-result is written as Parquet; otherwise the first rows are printed.
+result is written as Parquet to a new folder; otherwise the first rows are
+printed.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     df = getattr(jobs, f"{args.job}_job")(spark, args.tables)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

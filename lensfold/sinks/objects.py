@@ -147,9 +147,10 @@ def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None
 
 
 def save_once(df: DataFrame, path: str) -> DataFrame:
-    """Run ``df`` once into Parquet at ``path`` and read it back.
+    """Run ``df`` once into Parquet at a new ``path`` and read it back.
 
     Cuts the lineage, so side effects in ``df`` happen in this one action.
+    The path must not exist yet: nothing already there is replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -6,6 +6,8 @@ with the Kafka source's columns works, such as a folder of Parquet captures.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +100,9 @@ def incremental_annotate(records: DataFrame, serving: DataFrame, state_path: str
     docs = VersionedTable(spark, f"{state_path}/documents", DOC_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        scratch = f"{state_path}/scratch/{batch_id:012d}"
+        # A fresh folder per attempt: a replayed batch never meets the files
+        # of an earlier attempt.
+        scratch = f"{state_path}/scratch/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         prev = announced.before(batch_id)
         both = prev.unionByName(_batch_announcements(batch))
         best = both.groupBy("dataset").agg(

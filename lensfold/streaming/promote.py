@@ -8,6 +8,8 @@ the log row exists, the gate no longer promotes that folder.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -33,7 +35,7 @@ def incremental_promote(landing_stream: DataFrame, landing: Callable[[], DataFra
         if changed.limit(1).count() == 0:
             return
         scope = landing().join(changed, "dataset", "left_semi")
-        run = f"{state_path}/runs/{batch_id:012d}"
+        run = f"{state_path}/runs/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         promo = promote_latest(scope, log, serving_root, run, as_of)
         promo.promoted.write.mode("overwrite").parquet(f"{state_path}/promoted/batch={batch_id:012d}")
 
