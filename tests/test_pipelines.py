@@ -243,3 +243,18 @@ def test_explicit_versions_are_validated(spark):
     assert sorted(tuple(r) for r in got) == [("a", "version_1/"), ("b", "version_2/")]
     with pytest.raises(ValueError):
         version_pairs(spark, [("a", "version_1/"), ("a", "version_2/")])
+
+
+def test_failed_copy_means_no_log_row_and_no_event(spark):
+    root = scratch()
+    blocked = f"{root}/serving"
+    os.makedirs(blocked)
+    with open(f"{blocked}/a", "w") as f:  # a file where dataset a's folder must go
+        f.write("in the way")
+    log = log_table(spark, root)
+    outbox = ParquetTable(spark, f"{root}/outbox", OUTBOX_SCHEMA)
+    events = release_cycle(landing(spark), spark.createDataFrame([], OBJ), log, outbox, blocked,
+                           f"{root}/run", AS_OF).collect()
+    assert {r.dataset for r in events} == {"b"}
+    assert {r.dataset for r in log.read().collect()} == {"b"}
+    assert {r.dataset for r in outbox.read().collect()} == {"b"}
