@@ -130,3 +130,18 @@ def test_utc_month_is_not_the_session_month(spark):
         assert got == dt.date(2026, 3, 1)  # 2026-03-31 23:30 UTC is already April in Seoul
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf001):
+    from collections import Counter
+    results = {}
+    for tz in ("UTC", "Asia/Seoul", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            for name in ("image_metadata", "promotion_backfill", "counter_rate", "ready_event_outbox"):
+                df = getattr(jobs, f"{name}_job")(spark, sf001)
+                results.setdefault(name, []).append(Counter(tuple(r) for r in df.collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, runs in results.items():
+        assert runs[0] == runs[1] == runs[2], name
