@@ -67,8 +67,10 @@ def raw_name_validation(raw: DataFrame, classes: Iterable[str] = CLASSES) -> Dat
                     status.alias("status"), "length", "modified_at")
 
 
-def accepted_files(raw: DataFrame) -> DataFrame:
-    return raw_name_validation(raw).where(F.col("status") == ACCEPTED)
+def accepted_files(raw: DataFrame, validated: DataFrame | None = None) -> DataFrame:
+    """Files whose names passed the checks; ``validated`` reuses a saved check."""
+    checked = validated if validated is not None else raw_name_validation(raw)
+    return checked.where(F.col("status") == ACCEPTED)
 
 
 def _tranche_sizes(n):
@@ -87,9 +89,9 @@ def class_totals(raw: DataFrame) -> DataFrame:
         (n - sum(sizes[1:], sizes[0])).alias("unassigned"))
 
 
-def tranche_assign(raw: DataFrame) -> DataFrame:
+def tranche_assign(raw: DataFrame, validated: DataFrame | None = None) -> DataFrame:
     """Rank accepted files by the MD5 of their name and cut four tranches."""
-    acc = accepted_files(raw)
+    acc = accepted_files(raw, validated)
     ranked = rank_by_hash(acc, ["dataset", "class_name"], F.md5(F.col("file_name")), "file_name",
                           size="files")
     sizes = _tranche_sizes(F.col("files"))
@@ -105,9 +107,9 @@ def tranche_assign(raw: DataFrame) -> DataFrame:
                          "modified_at")
 
 
-def holdout_split(raw: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+def holdout_split(raw: DataFrame, seed: int = SPLIT_SEED, validated: DataFrame | None = None) -> DataFrame:
     """Seeded train/test split of every tranche: the first ceil(m/5) are test."""
-    tranches = tranche_assign(raw).where(F.col("tranche").isNotNull())
+    tranches = tranche_assign(raw, validated).where(F.col("tranche").isNotNull())
     seeded = F.md5(F.concat(F.lit(f"{seed}:"), F.col("file_name")))
     ranked = rank_by_hash(tranches, ["dataset", "class_name", "tranche"], seeded, "file_name",
                           rank="split_rank", size="tranche_files")
@@ -128,9 +130,9 @@ def _landing_key(version: F.Column) -> F.Column:
                     F.lit("/"), F.col("class_name"), F.lit("/"), F.col("new_name"))
 
 
-def build_all_versions(raw: DataFrame) -> DataFrame:
+def build_all_versions(raw: DataFrame, validated: DataFrame | None = None) -> DataFrame:
     """Objects of all four cumulative versions: a file is in versions tranche..4."""
-    split = holdout_split(raw)
+    split = holdout_split(raw, validated=validated)
     exploded = split.withColumn("version", F.explode(F.sequence(F.col("tranche"), F.lit(len(VERSIONS)))))
     return exploded.select(
         "dataset", F.col("version").cast("int").alias("version"),
@@ -138,10 +140,10 @@ def build_all_versions(raw: DataFrame) -> DataFrame:
         F.col("path").alias("source_path"), "length")
 
 
-def build_version(raw: DataFrame, k: int) -> DataFrame:
+def build_version(raw: DataFrame, k: int, validated: DataFrame | None = None) -> DataFrame:
     """Objects of landing version k: tranches 1..k with their fixed split."""
     k = check_version(k)
-    split = holdout_split(raw).where(F.col("tranche") <= k)
+    split = holdout_split(raw, validated=validated).where(F.col("tranche") <= k)
     return split.select("dataset", _landing_key(F.lit(k)).alias("key"), "split", "class_name",
                         "tranche", F.col("path").alias("source_path"), "length")
 

@@ -37,21 +37,27 @@ def publish(objects: DataFrame, raw: DataFrame, landing_root: str, scratch: str)
     return save_once(status, f"{scratch}/publish_status")
 
 
+def _checked_names(raw: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """Name checks run once: all rows saved, and the rejected ones as the quarantine."""
+    validated = save_once(raw_name_validation(raw), f"{scratch}/names")
+    quarantine = validated.where(F.col("status") != "ok").select(
+        "path", "dataset", "class_name", "file_name", "status")
+    return validated, quarantine
+
+
 def publish_version(raw: DataFrame, k: int, landing_root: str, scratch: str) -> Publication:
     """Build landing version k and write it; k outside 1..4 is rejected first."""
     k = check_version(k)
-    quarantine = save_once(raw_name_validation(raw).where(F.col("status") != "ok").select(
-        "path", "dataset", "class_name", "file_name", "status"), f"{scratch}/quarantine")
-    objects = save_once(build_version(raw, k), f"{scratch}/objects")
+    validated, quarantine = _checked_names(raw, scratch)
+    objects = save_once(build_version(raw, k, validated), f"{scratch}/objects")
     status = publish(objects, raw, landing_root, scratch)
     return Publication(objects, status, quarantine, save_once(transfer_summary(status), f"{scratch}/totals"))
 
 
 def publish_all_versions(raw: DataFrame, landing_root: str, scratch: str) -> Publication:
     """Build and write all four versions in one pass over the raw images."""
-    quarantine = save_once(raw_name_validation(raw).where(F.col("status") != "ok").select(
-        "path", "dataset", "class_name", "file_name", "status"), f"{scratch}/quarantine")
-    objects = save_once(build_all_versions(raw), f"{scratch}/objects")
+    validated, quarantine = _checked_names(raw, scratch)
+    objects = save_once(build_all_versions(raw, validated), f"{scratch}/objects")
     status = publish(objects, raw, landing_root, scratch)
     return Publication(objects, status, quarantine, save_once(transfer_summary(status), f"{scratch}/totals"))
 
