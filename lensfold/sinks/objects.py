@@ -32,6 +32,10 @@ def object_path(root: str, dataset: str, key: str) -> str:
 
 def _filesystem(root: str):
     import pyarrow.fs as pafs
+
+    from lensfold.runtime import local_path
+    if root.startswith("file:"):
+        root = local_path(root)
     fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
     return fs, base.rstrip("/")
 

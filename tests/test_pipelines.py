@@ -258,3 +258,11 @@ def test_failed_copy_means_no_log_row_and_no_event(spark):
     assert {r.dataset for r in events} == {"b"}
     assert {r.dataset for r in log.read().collect()} == {"b"}
     assert {r.dataset for r in outbox.read().collect()} == {"b"}
+
+
+def test_store_roots_may_be_file_uris(spark):
+    from lensfold.sinks.objects import _filesystem
+    root = scratch()
+    for given in (f"file:{root}", f"file://{root}", root):
+        fs, base = _filesystem(given)
+        assert base == root
