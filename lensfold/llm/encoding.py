@@ -58,7 +58,7 @@ def _starts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
-def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """All indices of the ranges, one range behind the other."""
     ends = np.cumsum(length)
     return np.repeat(start - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
@@ -140,7 +140,7 @@ class Encoder:
             at = np.searchsorted(self.hashes, different)
         at = at[which]
         count = self.count[at]
-        ids = self.store[_ranges(self.first[at], count)]
+        ids = self.store[ranges(self.first[at], count)]
         # Ids up to the last part of each text.
         upto = np.cumsum(count)[np.searchsorted(starts, ends) - 1]
         return np.split(ids, upto[:-1])

@@ -7,9 +7,11 @@ bucket is a candidate, and every link is confirmed on the full shingle sets.
 
 Documents with equal sets are one class from the start.  Within a bucket
 candidates are first compared with a single member only; where that leaves a
-bucket in several components, with another member, and only then are the
-components' members compared pair by pair.  Thousands of near copies so cost
-a few comparisons each, and no link between different texts is skipped.
+bucket in several components, with a member picked anew for each bucket.  What
+is still apart is compared in full, in tiles of bounded size that return links
+only.
+Thousands of near copies so cost a few comparisons each, and no link between
+different texts is skipped.
 """
 
 from __future__ import annotations
@@ -20,11 +22,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensfold.llm.components import connected_components
-from lensfold.llm.encoding import SLICE, span_hashes
+from lensfold.llm.encoding import SLICE, ranges, span_hashes
 from lensfold.runtime import cut_lineage
 from lensfold.sources.tables import read_table
 
@@ -33,6 +35,8 @@ BANDS, BAND_VALUES = 45, 7
 SKETCH_BITS = 128
 # Documents of similarity 0.8 agree in 115 +- 3.4 bits of the sketch.
 LEAST_AGREEMENT = 94
+# Documents in half a tile, where members of one family are compared in full.
+PART_DOCUMENTS = 1_000
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 FEATURES = "id long, n_shingles long, set_a long, set_b long, sketch_a long, sketch_b long, bands array<long>"
@@ -120,6 +124,38 @@ def _features(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
             yield pd.DataFrame(rows, columns=[x.split()[0] for x in FEATURES.split(", ")])
 
 
+def _likely(x: str, y: str, percent: int) -> Column:
+    """Whether two documents' set sizes and sketches allow them to be similar."""
+    differ = sum(F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in ("sketch_a", "sketch_b"))
+    n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    return (SKETCH_BITS - differ >= LEAST_AGREEMENT) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+
+
+def _tile_links(rows: pd.DataFrame, first: int, second: int, size: int, percent: int) -> pd.DataFrame:
+    """Links between documents of different components in two parts of a family.
+
+    Each document outside the largest component is compared with all others at
+    once, by where its shingles occur among theirs.
+    """
+    sets = [shingles(t, size) for t in rows.text]
+    lengths = np.array([len(x) for x in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(rows)), lengths)
+    order = np.argsort(values)
+    values, owner = values[order], owner[order]
+    ids, part = rows.id.to_numpy(), rows.part.to_numpy()
+    component = np.unique(rows.component, return_inverse=True)[1]
+    found = []
+    for i in np.flatnonzero(component != np.bincount(component).argmax()):
+        low = np.searchsorted(values, sets[i])
+        shared = np.bincount(owner[ranges(low, np.searchsorted(values, sets[i], "right") - low)], minlength=len(rows))
+        other = part == (first + second - part[i])
+        similar_to = np.flatnonzero(other & (component != component[i])
+                                    & (100 * shared >= percent * (lengths + lengths[i] - shared)))
+        one_each = np.unique(component[similar_to], return_index=True)[1]  # a link per component joins all
+        found += [(ids[i], ids[j]) for j in similar_to[one_each]]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     text: str = "text", key: str = "doc_id") -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` of every document.
@@ -138,7 +174,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         "id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("id").alias("n")).where("n > 1").drop("n")
     members = cut_lineage(buckets.join(shared, "bucket"), "buckets")
-    about = full.select("id", "n_shingles", "sketch_a", "sketch_b")
+    about = full.select("id", F.struct("n_shingles", "sketch_a", "sketch_b").alias("about"))
 
     @F.pandas_udf("boolean")
     def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -152,31 +188,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` whose full sets are similar."""
-        x = about.toDF("a", "n_a", "p_a", "q_a")
-        y = about.toDF("b", "n_b", "p_b", "q_b")
-        agreed = SKETCH_BITS - F.bit_count(F.col("p_a").bitwiseXOR(F.col("p_b"))) - F.bit_count(F.col("q_a").bitwiseXOR(F.col("q_b")))
-        likely = pairs.join(x, "a").join(y, "b").where(
-            (agreed >= LEAST_AGREEMENT) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
-        likely = cut_lineage(likely, "pairs")
-        return cut_lineage(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        pairs = cut_lineage(pairs.select("a", "b").distinct(), "pairs")
+        return cut_lineage(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                            .where(confirmed("text_a", "text_b")).select("a", "b"), "links")
 
-    found = links(members.where("id <> hub").groupBy("id").agg(F.min("hub").alias("hub")).toDF("a", "b"))
-    groups = connected_components(found)
-    for every in (False, True):
+    def with_one(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs that may be similar by their sizes and sketches."""
+        return pairs.join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(_likely("x", "y", percent))
+
+    def split_buckets() -> DataFrame:
+        """Members of buckets that hold several components, with one member of the bucket."""
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
             "bucket", "id", F.coalesce("component", "id").alias("component"))
         split = placed.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.max_by("id", F.xxhash64("id")).alias("b"), F.max_by("component", F.xxhash64("id")).alias("other")).where("low < high")
-        placed = placed.join(split, "bucket")
-        if every:
-            pairs = placed.select("bucket", F.col("id").alias("a"), "component").join(
-                placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("other")), "bucket").where("component < other")
-        else:
-            pairs = placed.withColumnRenamed("id", "a").where("component <> other")
-        found = found.union(links(pairs.select("a", "b").distinct()))
-        groups = connected_components(found)
+            F.max_by(F.struct("id", "component"), F.xxhash64("id", "bucket")).alias("one")).where("low < high")
+        return placed.join(split.select("bucket", "one"), "bucket")
+
+    found = links(with_one(members.where("id <> hub").groupBy("id").agg(F.min("hub").alias("hub")).toDF("a", "b")))
+    groups = connected_components(found)
+    found = found.union(links(with_one(split_buckets().where("component <> one.component").select(
+        F.col("id").alias("a"), F.col("one.id").alias("b")).distinct())))
+    groups = connected_components(found)
+    rest = cut_lineage(split_buckets().select("id", "component", F.col("one.id").alias("one")).distinct(), "rest")
+    families = connected_components(rest.select("id", "one"), "id", "one")
+    placed = cut_lineage(rest.select("id", "component").distinct().join(families.toDF("id", "family"), "id"), "families")
+    parts = placed.groupBy("family").agg(F.ceil(F.count("id") / PART_DOCUMENTS).cast("int").alias("parts"))
+    tiles = placed.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "id", "component", "family", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    found = found.union(cut_lineage(tiles.join(texts, "id").groupBy("family", "i", "j").applyInPandas(
+        lambda key, rows: _tile_links(rows, key[1], key[2], shingle_words, percent), "a long, b long"), "links"))
+    groups = connected_components(found)
     result = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))
     return features.join(result, same, "left").select(
