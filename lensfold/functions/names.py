@@ -73,7 +73,7 @@ def image_number(file_name: Column | str) -> Column:
     tail = F.substring_index(base, "(", -1)
     tail = F.trim(tail, F.lit(")"))
     tail = F.trim(tail, F.lit(" \t"))
-    return F.when(tail.rlike("^[0-9]{1,18}$"), tail.cast("long"))
+    return F.when(tail.rlike(r"^[0-9]{1,18}\z"), tail.cast("long"))
 
 
 def normalized_name(class_name: Column | str, number: Column | str) -> Column:

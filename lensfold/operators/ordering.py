@@ -49,8 +49,8 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: str, bucket: Colum
         cond = F.col(k).eqNullSafe(F.col(f"__s_{k}"))
         on = cond if on is None else on & cond
     joined = local.join(summary, on=on, how="left").drop(*[f"__s_{k}" for k in [*keys, b]])
+    # All at once: the edge is told by the order column, which is filled here too.
     at_edge = F.col(prefix + order).isNull()
-    for c in names:
-        joined = joined.withColumn(
-            prefix + c, F.when(at_edge, F.col("__across")[c]).otherwise(F.col(prefix + c)))
-    return joined.drop(b, "__across")
+    return joined.withColumns({
+        prefix + c: F.when(at_edge, F.col("__across")[c]).otherwise(F.col(prefix + c)) for c in names
+    }).drop(b, "__across")

@@ -152,7 +152,7 @@ def unpublished_raw_files(raw: DataFrame, landing: DataFrame) -> DataFrame:
     """Accepted raw files that no landing version of their dataset holds yet."""
     parts = F.split(F.col("key"), "/")
     published = distinct_objects(landing).where(F.col("key").startswith(LANDING_PREFIX)).select(
-        "dataset", F.element_at(parts, -2).alias("class_name"),
+        "dataset", F.try_element_at(parts, F.lit(-2)).alias("class_name"),
         F.element_at(parts, -1).alias("new_name")).distinct()
     acc = accepted_files(raw)
     return acc.join(published, ["dataset", "class_name", "new_name"], "left_anti").select(

@@ -29,10 +29,15 @@ def _with_content(objects: DataFrame, raw: DataFrame) -> DataFrame:
     return objects.join(raw.select(F.col("path").alias("source_path"), "content"), "source_path")
 
 
-def publish(objects: DataFrame, raw: DataFrame, landing_root: str, scratch: str) -> DataFrame:
-    """Write built objects to the landing store; returns the saved status table."""
-    plan = _with_content(objects, raw).select("dataset", "key", "source_path", "content", "length")
-    status = copy_objects(plan, landing_root, OBJECTS_PER_TASK).select(
+def publish(objects: DataFrame, raw: DataFrame, landing_root: str, scratch: str,
+            inventory_bytes: bool = False) -> DataFrame:
+    """Write built objects to the landing store; returns the saved status table.
+
+    Executors read the raw files; with ``inventory_bytes`` the leading bytes in
+    ``raw`` stand in for them.
+    """
+    plan = _with_content(objects, raw) if inventory_bytes else objects
+    status = copy_objects(plan, landing_root, OBJECTS_PER_TASK, inventory_bytes=inventory_bytes).select(
         "dataset", "key", "source_path", "status", "bytes", "error", "seconds")
     return save_once(status, f"{scratch}/publish_status")
 
@@ -45,20 +50,22 @@ def _checked_names(raw: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
     return validated, quarantine
 
 
-def publish_version(raw: DataFrame, k: int, landing_root: str, scratch: str) -> Publication:
+def publish_version(raw: DataFrame, k: int, landing_root: str, scratch: str,
+                    inventory_bytes: bool = False) -> Publication:
     """Build landing version k and write it; k outside 1..4 is rejected first."""
     k = check_version(k)
     validated, quarantine = _checked_names(raw, scratch)
     objects = save_once(build_version(raw, k, validated), f"{scratch}/objects")
-    status = publish(objects, raw, landing_root, scratch)
+    status = publish(objects, raw, landing_root, scratch, inventory_bytes)
     return Publication(objects, status, quarantine, save_once(transfer_summary(status), f"{scratch}/totals"))
 
 
-def publish_all_versions(raw: DataFrame, landing_root: str, scratch: str) -> Publication:
+def publish_all_versions(raw: DataFrame, landing_root: str, scratch: str,
+                         inventory_bytes: bool = False) -> Publication:
     """Build and write all four versions in one pass over the raw images."""
     validated, quarantine = _checked_names(raw, scratch)
     objects = save_once(build_all_versions(raw, validated), f"{scratch}/objects")
-    status = publish(objects, raw, landing_root, scratch)
+    status = publish(objects, raw, landing_root, scratch, inventory_bytes)
     return Publication(objects, status, quarantine, save_once(transfer_summary(status), f"{scratch}/totals"))
 
 

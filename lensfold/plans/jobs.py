@@ -247,7 +247,7 @@ def holdout_split_job(spark, base):
 def build_all_versions_job(spark, base):
     from lensfold.plans.build import publish_all_versions
     run = _run_dir(spark, "build-all")
-    return publish_all_versions(_t(spark, base, "raw_images"), f"{run}/landing", run).objects
+    return publish_all_versions(_t(spark, base, "raw_images"), f"{run}/landing", run, inventory_bytes=True).objects
 
 
 def unpublished_raw_files_job(spark, base):
@@ -314,27 +314,27 @@ def _log_copy(spark, base, run):
 def build_version_job(spark, base, k=4):
     from lensfold.plans.build import publish_version
     run = _run_dir(spark, "build")
-    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run).objects
+    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run, inventory_bytes=True).objects
 
 
 def dataset_publish_job(spark, base, k=4):
     from lensfold.plans.build import publish_version
     run = _run_dir(spark, "publish")
-    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run).status.select(
+    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run, inventory_bytes=True).status.select(
         "dataset", "key", "source_path", "status", "bytes", "error")
 
 
 def transfer_summary_job(spark, base, k=4):
     from lensfold.plans.build import publish_version
     run = _run_dir(spark, "publish")
-    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run).totals
+    return publish_version(_t(spark, base, "raw_images"), k, f"{run}/landing", run, inventory_bytes=True).totals
 
 
 def version_copy_job(spark, base):
     from lensfold.plans.promote import promote_latest
     run = _run_dir(spark, "copy")
     promo = promote_latest(_t(spark, base, "landing_objects"), _log_copy(spark, base, run),
-                           f"{run}/serving", run, AS_OF)
+                           f"{run}/serving", run, AS_OF, inventory_bytes=True)
     plan = spark.read.parquet(f"{run}/copy_plan")
     return plan.join(promo.promoted.select("dataset"), "dataset", "left_semi").select(
         "dataset", "source_key", "target_key", "length", "etag")
@@ -344,7 +344,7 @@ def promote_latest_job(spark, base, as_of=AS_OF):
     from lensfold.plans.promote import promote_latest
     run = _run_dir(spark, "promote")
     return promote_latest(_t(spark, base, "landing_objects"), _log_copy(spark, base, run),
-                          f"{run}/serving", run, as_of).promoted
+                          f"{run}/serving", run, as_of, inventory_bytes=True).promoted
 
 
 def version_log_append_job(spark, base, as_of=AS_OF):
@@ -371,7 +371,7 @@ def release_cycle_job(spark, base, as_of=AS_OF):
     run = _run_dir(spark, "release")
     outbox = ParquetTable(spark, f"{run}/outbox", OUTBOX_SCHEMA)
     return release_cycle(_t(spark, base, "landing_objects"), _t(spark, base, "serving_objects"),
-                         _log_copy(spark, base, run), outbox, f"{run}/serving", run, as_of)
+                         _log_copy(spark, base, run), outbox, f"{run}/serving", run, as_of, inventory_bytes=True)
 
 
 def annotation_write_job(spark, base):
@@ -448,5 +448,5 @@ def incremental_promote_job(spark, base, run=None, as_of=AS_OF):
     run = run or _run_dir(spark, "promote-stream")
     incremental_promote(_stream(spark, base, "landing_objects"), lambda: _t(spark, base, "landing_objects"),
                         _log_copy(spark, base, run), f"{run}/serving", f"{run}/state", f"{run}/checkpoint",
-                        as_of)
+                        as_of, inventory_bytes=True)
     return read_promoted(spark, f"{run}/state")

@@ -28,8 +28,10 @@ from lensfold.sources.tables import distinct_objects
 def version_copy(landing: DataFrame, promoted: DataFrame) -> DataFrame:
     """Every object of each promoted folder, with its key in the serving store."""
     p = broadcast_if_small(promoted.select("dataset", "source_folder", "target_folder"))
-    objs = distinct_objects(landing, "length", "etag", "modified_at", "content")
-    j = objs.join(p, "dataset").where(F.col("key").startswith(F.col("source_folder")))
+    cols = ["length", "etag", "modified_at", "content"]
+    # Only the promoted folders' objects are shuffled to remove copies.
+    j = landing.select("dataset", "key", *cols).join(p, "dataset").where(
+        F.col("key").startswith(F.col("source_folder"))).distinct()
     return j.select("dataset", F.col("key").alias("source_key"),
                     replace_first("key", "source_folder", "target_folder").alias("target_key"),
                     "length", "etag", "content", "modified_at", "source_folder", "target_folder")
@@ -49,18 +51,27 @@ class Promotion:
 
 
 def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scratch: str,
-                   as_of, raise_on_failure: bool = True) -> Promotion:
+                   as_of, raise_on_failure: bool = True, landing_root: str | None = None,
+                   inventory_bytes: bool = False) -> Promotion:
+    """Copy, then log, each dataset's newest landing folder if it is newer than the log.
+
+    Whole objects are copied from the store at ``landing_root``.  Where only its
+    inventory is at hand, ``inventory_bytes`` copies the leading bytes it holds.
+    """
+    if landing_root is None and not inventory_bytes:
+        raise ValueError("landing_root must name the store to copy from")
     spark = landing.sparkSession
     decided = save_once(promotions(landing, log.read()), f"{scratch}/promotions")
     plan = save_once(version_copy(landing, decided), f"{scratch}/copy_plan")
     status = save_once(
         copy_objects(plan.select("dataset", F.col("target_key").alias("key"),
-                                 F.lit(None).cast("string").alias("source_path"), "content", "length"),
-                     serving_root, OBJECTS_PER_TASK),
+                                 F.concat_ws("/", F.lit(landing_root), "dataset", "source_key").alias("source_path"),
+                                 "content", "length"),
+                     serving_root, OBJECTS_PER_TASK, inventory_bytes=inventory_bytes),
         f"{scratch}/copy_status")
     failed = status.where(F.col("status") != "copied").select("dataset").distinct()
     done = decided.join(failed, "dataset", "left_anti")
-    log.append(new_log_rows(log.read(), done.select("dataset", F.col("target_folder").alias("path")), as_of))
+    log.append(new_log_rows(log.read(), done.select("dataset", F.col("target_folder").alias("path")), as_of, repeat=True))
     totals = plan.groupBy("dataset").agg(F.count(F.lit(1)).alias("objects"),
                                          F.sum("length").cast("long").alias("bytes"))
     promoted = done.join(totals, "dataset", "left").select(
@@ -78,12 +89,14 @@ def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scr
 
 
 def release_cycle(landing: DataFrame, serving: DataFrame, log: ParquetTable, outbox: ParquetTable,
-                  serving_root: str, scratch: str, as_of) -> DataFrame:
+                  serving_root: str, scratch: str, as_of, landing_root: str | None = None,
+                   inventory_bytes: bool = False) -> DataFrame:
     """The daily run: promote, log, annotate each promoted version, then announce."""
-    promo = promote_latest(landing, log, serving_root, scratch, as_of, raise_on_failure=False)
+    promo = promote_latest(landing, log, serving_root, scratch, as_of, raise_on_failure=False,
+                           landing_root=landing_root, inventory_bytes=inventory_bytes)
     targets = promo.promoted.select("dataset", F.col("target_folder").alias("path"))
-    served = serving.select("dataset", "key", "length", "modified_at", "etag", "content").unionByName(
-        promo.copies)
+    kept = serving.join(promo.copies.select("dataset", "key"), ["dataset", "key"], "left_anti")  # not replaced
+    served = kept.select("dataset", "key", "length", "modified_at", "etag", "content").unionByName(promo.copies)
     rows = annotation_rows(served, targets)
     shells = targets.select("dataset", F.col("path").alias("ver_Info")).withColumn(
         "type", F.explode(F.array(F.lit("train"), F.lit("test"))))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,13 @@ from pyspark.sql import functions as F
 # Concurrent copies per task, and objects per task for planned copies.
 COPY_THREADS = 8
 OBJECTS_PER_TASK = 2_000
+# Bytes of an object held in memory while it is copied.
+COPY_CHUNK = 8 << 20
 
 STATUS_SCHEMA = ("dataset string, key string, source_path string, status string, bytes long, "
                  "error string, seconds double")
 
 
-def object_path(root: str, dataset: str, key: str) -> str:
-    return f"{root.rstrip('/')}/{dataset}/{key}"
-
-
 def _filesystem(root: str):
     import pyarrow.fs as pafs
 
@@ -41,8 +40,8 @@ def _filesystem(root: str):
 
 
 class ObjectWriter:
-    """Context manager writing one whole object; on local disks under a
-    temporary name that is renamed into place only after a clean close."""
+    """Context manager writing one whole object, under a temporary name that
+    is renamed into place only after a clean close."""
 
     def __init__(self, fs, path: str):
         self.fs, self.path = fs, path
@@ -51,22 +50,17 @@ class ObjectWriter:
         self.out = None
 
     def __enter__(self):
-        import pyarrow.fs as pafs
         self.fs.create_dir(self.parent, recursive=True)
-        if isinstance(self.fs, pafs.LocalFileSystem):
-            self.tmp = f"{self.parent}/.tmp-{uuid.uuid4().hex}"
-            self.out = self.fs.open_output_stream(self.tmp)
-        else:
-            self.out = self.fs.open_output_stream(self.path)
+        self.tmp = f"{self.parent}/.tmp-{uuid.uuid4().hex}"
+        self.out = self.fs.open_output_stream(self.tmp)
         return self.out
 
     def __exit__(self, exc_type, exc, tb):
         self.out.close()
-        if self.tmp is not None:
-            if exc_type is None:
-                self.fs.move(self.tmp, self.path)
-            else:
-                self.fs.delete_file(self.tmp)
+        if exc_type is None:
+            self.fs.move(self.tmp, self.path)
+        else:
+            self.fs.delete_file(self.tmp)
         return False
 
 
@@ -76,29 +70,47 @@ def write_bytes(fs, path: str, data: bytes) -> None:
         out.write(data)
 
 
-def _read_source(fs, path):
-    if path is None:
-        return None
-    try:
-        info = fs.get_file_info(path)
-    except (OSError, ValueError):
-        return None
+@lru_cache(maxsize=16)
+def _store(scheme: str, authority: str):
     import pyarrow.fs as pafs
-    if info.type != pafs.FileType.File:
-        return None
-    with fs.open_input_stream(path) as src:
-        return src.read()
+    return pafs.FileSystem.from_uri(f"{scheme}://{authority}/")
+
+
+def _source(path: str):
+    """File system and path of a file; its name may hold any character."""
+    import pyarrow.fs as pafs
+
+    from lensfold.runtime import local_path
+    path = local_path(path)
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    scheme, rest = path.split("://", 1)
+    authority, _, key = rest.partition("/")
+    fs, base = _store(scheme, authority)
+    return fs, f"{base.rstrip('/')}/{key}"
+
+
+def _copy_whole(source: str, fs, path: str) -> int:
+    """Stream the file at ``source`` (a path or URI) into an object; its size in bytes."""
+    src_fs, src = _source(source)
+    size = 0
+    with src_fs.open_input_stream(src) as data, ObjectWriter(fs, path) as out:
+        while piece := data.read(COPY_CHUNK):
+            out.write(piece)
+            size += len(piece)
+    return size
 
 
 def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None = None,
-                 threads: int = COPY_THREADS) -> DataFrame:
+                 threads: int = COPY_THREADS, inventory_bytes: bool = False) -> DataFrame:
     """Write every planned object and report its status.
 
-    ``plan`` holds ``dataset, key, source_path, content, length``.  The bytes
-    come from the file at ``source_path`` when it exists; otherwise from
-    ``content``, the bytes captured in the inventory, and ``length`` is the
-    source object's size.  A failure is reported in its row and does not
-    stop the other copies.  Copies are I/O-bound, so each task runs
+    ``plan`` holds ``dataset, key, source_path``.  The whole file at
+    ``source_path``, a path or a URI, is streamed into the object; a source that
+    cannot be read is a failure.  Where only inventories are at hand,
+    ``inventory_bytes`` writes the leading bytes they captured instead: the plan
+    then also holds ``content`` and ``length``, the source object's size.  A
+    failure is reported in its row and does not stop the other copies.  Copies are I/O-bound, so each task runs
     ``threads`` of them at a time; with ``objects_per_task`` the plan is
     first spread over at least one task per core and so that no task holds
     more objects than that.  The result
@@ -107,22 +119,20 @@ def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None
     """
     root = target_root
 
-    def copy_one(fs, base, src_fs, r):
+    def copy_one(fs, base, r):
         import pyarrow.fs as pafs
         t0 = time.perf_counter()
         try:
-            data = None
-            if r.source_path is not None and os.path.isabs(str(r.source_path)):
-                data = _read_source(src_fs, r.source_path)
-            size = len(data) if data is not None else r.length
-            if data is None:
-                data = bytes(r.content) if r.content is not None else b""
             target = f"{base}/{r.dataset}/{r.key}"
             if r.key.endswith("/") and isinstance(fs, pafs.LocalFileSystem):
                 # A folder marker: on a file system the folder itself.
                 fs.create_dir(target.rstrip("/"), recursive=True)
+                size = 0
+            elif inventory_bytes:
+                write_bytes(fs, target, bytes(r.content) if r.content is not None else b"")
+                size = r.length
             else:
-                write_bytes(fs, target, data)
+                size = _copy_whole(r.source_path, fs, target)
             return (r.dataset, r.key, r.source_path, "copied", int(size), None, time.perf_counter() - t0)
         except Exception as e:  # reported per object, the run goes on
             return (r.dataset, r.key, r.source_path, "failed", 0, f"{type(e).__name__}: {e}",
@@ -132,17 +142,15 @@ def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None
         from concurrent.futures import ThreadPoolExecutor
 
         import pandas as pd
-        import pyarrow.fs as pafs
         fs, base = _filesystem(root)
-        src_fs = pafs.LocalFileSystem()
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             for pdf in batches:
-                out = list(pool.map(lambda r: copy_one(fs, base, src_fs, r), pdf.itertuples(index=False)))
+                out = list(pool.map(lambda r: copy_one(fs, base, r), pdf.itertuples(index=False)))
                 yield pd.DataFrame(out, columns=["dataset", "key", "source_path", "status", "bytes",
                                                  "error", "seconds"])
 
-    cols = plan.select("dataset", "key", F.col("source_path").cast("string"), "content",
-                       F.col("length").cast("long"))
+    cols = plan.select("dataset", "key", F.col("source_path").cast("string"), *(
+        ["content", F.col("length").cast("long")] if inventory_bytes else []))
     if objects_per_task:
         spark = plan.sparkSession
         n = max(spark.sparkContext.defaultParallelism, -(-cols.count() // objects_per_task))

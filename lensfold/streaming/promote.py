@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensfold.plans.promote import promote_latest
+from lensfold.plans.promote import CopyFailed, promote_latest
+from lensfold.sinks.objects import _filesystem
 from lensfold.sinks.tables import ParquetTable
 
 PROMOTED_SCHEMA = ("dataset string, source_folder string, target_folder string, version long, "
@@ -24,11 +25,14 @@ PROMOTED_SCHEMA = ("dataset string, source_folder string, target_folder string,
 
 def incremental_promote(landing_stream: DataFrame, landing: Callable[[], DataFrame], log: ParquetTable,
                         serving_root: str, state_path: str, checkpoint: str, as_of,
-                        available_now: bool = True):
+                        available_now: bool = True, landing_root: str | None = None,
+                        inventory_bytes: bool = False):
     """Promote datasets whose landing inventory changed, batch by batch.
 
     ``landing`` returns the whole landing inventory when called.  Promoted
-    rows of batch ``i`` are saved under ``<state_path>/promoted/batch=<i>``.
+    rows of batch ``i`` are saved under ``<state_path>/promoted/batch=<i>``, in
+    a folder of their own for each attempt: a replayed batch finds its datasets
+    logged and adds nothing.  A failed copy is raised after the others' rows are saved.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("dataset").distinct()
@@ -36,8 +40,12 @@ def incremental_promote(landing_stream: DataFrame, landing: Callable[[], DataFra
             return
         scope = landing().join(changed, "dataset", "left_semi")
         run = f"{state_path}/runs/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        promo = promote_latest(scope, log, serving_root, run, as_of)
-        promo.promoted.write.mode("overwrite").parquet(f"{state_path}/promoted/batch={batch_id:012d}")
+        promo = promote_latest(scope, log, serving_root, run, as_of, raise_on_failure=False,
+                               landing_root=landing_root, inventory_bytes=inventory_bytes)
+        promo.promoted.write.parquet(f"{state_path}/promoted/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:8]}")
+        failed = promo.status.where("status <> 'copied'").select("dataset").distinct().limit(20).collect()
+        if failed:
+            raise CopyFailed("copy failed for datasets: " + ", ".join(r["dataset"] for r in failed))
 
     w = landing_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 hour")).start()
@@ -48,9 +56,9 @@ def incremental_promote(landing_stream: DataFrame, landing: Callable[[], DataFra
 
 def read_promoted(spark, state_path: str) -> DataFrame:
     """Every promotion made by the stream so far."""
-    import os
-    from lensfold.runtime import local_path
-    if not os.path.isdir(local_path(f"{state_path}/promoted")):
+    from pyarrow.fs import FileType
+    fs, path = _filesystem(f"{state_path}/promoted")
+    if fs.get_file_info(path).type == FileType.NotFound:
         return spark.createDataFrame([], PROMOTED_SCHEMA)
     return spark.read.schema(PROMOTED_SCHEMA).parquet(f"{state_path}/promoted").select(
         *[F.col(c) for c in ("dataset", "source_folder", "target_folder", "version", "objects", "bytes")])

@@ -20,7 +20,7 @@ def jpeg(spark, w, h):
     jvm = spark.sparkContext._jvm
     out = jvm.java.io.ByteArrayOutputStream()
     jvm.javax.imageio.ImageIO.write(jvm.java.awt.image.BufferedImage(w, h, 1), "jpg", out)
-    return bytes(out.toByteArray())
+    return bytes(out.toByteArray()) + bytes(5_000)  # longer than what an inventory keeps
 
 
 def write(path, data):
@@ -77,10 +77,16 @@ def test_files_to_documents(spark):
     assert built.exceptAll(landing.select("dataset", "key")).count() == 0
 
     log = ParquetTable(spark, f"{top}/folder_log", LOG_SCHEMA).create(spark.createDataFrame([], LOG_SCHEMA))
-    promo = promote_latest(landing, log, f"{top}/serving", f"{top}/promote", "2026-02-01 00:00:00")
+    promo = promote_latest(landing, log, f"{top}/serving", f"{top}/promote", "2026-02-01 00:00:00", landing_root=f"{top}/landing")
+    for d, _, files in os.walk(f"{top}/serving/line-a"):
+        for f in files:
+            with open(f"{d}/{f}", "rb") as served, open(f"{d}/{f}".replace("/serving/", "/landing/").replace(
+                    "/version_", "/split_ver_"), "rb") as source:
+                assert served.read() == source.read()
     rows = {r.dataset: r for r in promo.promoted.collect()}
     assert rows["line-a"].target_folder == "version_4/"
-    assert promote_latest(landing, log, f"{top}/serving", f"{top}/again", "2026-02-02 00:00:00").promoted.count() == 0
+    assert promote_latest(landing, log, f"{top}/serving", f"{top}/again", "2026-02-02 00:00:00",
+                          landing_root=f"{top}/landing").promoted.count() == 0
 
     serving = scan_store(spark, f"{top}/serving")
     versions = spark.createDataFrame([("line-a", "version_4/")], "dataset string, path string")

@@ -52,7 +52,7 @@ def test_promote_copies_logs_and_reruns_clean(spark):
     root = scratch()
     log = log_table(spark, root, [(5, "a", "version_1/", T0)])
     land = landing(spark)
-    first = promote_latest(land, log, f"{root}/serving", f"{root}/s1", AS_OF)
+    first = promote_latest(land, log, f"{root}/serving", f"{root}/s1", AS_OF, inventory_bytes=True)
     got = {r.dataset: r for r in first.promoted.collect()}
     assert set(got) == {"a", "b"}
     assert (got["a"].source_folder, got["a"].target_folder, got["a"].version) == ("split_ver_2/", "version_2/", 2)
@@ -62,7 +62,7 @@ def test_promote_copies_logs_and_reruns_clean(spark):
         assert f.read() == JPEG
     logged = {(r.dataset, r.path): r.id for r in log.read().collect()}
     assert logged[("a", "version_2/")] > 5 and logged[("b", "version_1/")] > 5
-    second = promote_latest(land, log, f"{root}/serving", f"{root}/s2", AS_OF)
+    second = promote_latest(land, log, f"{root}/serving", f"{root}/s2", AS_OF, inventory_bytes=True)
     assert second.promoted.count() == 0
 
 
@@ -74,7 +74,7 @@ def test_failed_copy_blocks_the_log_and_raises(spark):
         f.write("in the way")
     log = log_table(spark, root)
     with pytest.raises(CopyFailed):
-        promote_latest(landing(spark), log, blocked, f"{root}/s", AS_OF)
+        promote_latest(landing(spark), log, blocked, f"{root}/s", AS_OF, inventory_bytes=True)
     assert {r.dataset for r in log.read().collect()} == {"b"}
 
 
@@ -118,7 +118,7 @@ def test_release_cycle_announces_once(spark):
     log = log_table(spark, root, [(5, "a", "version_1/", T0)])
     outbox = ParquetTable(spark, f"{root}/outbox", OUTBOX_SCHEMA)
     serving = spark.createDataFrame([], OBJ)
-    events = release_cycle(landing(spark), serving, log, outbox, f"{root}/serving", f"{root}/r1", AS_OF).collect()
+    events = release_cycle(landing(spark), serving, log, outbox, f"{root}/serving", f"{root}/r1", AS_OF, inventory_bytes=True).collect()
     got = {r.dataset: r for r in events}
     assert set(got) == {"a", "b"} and got["a"].folder_path == "version_2"
     assert got["a"].message.endswith(" 2026-05-01 12:04:05")
@@ -126,7 +126,7 @@ def test_release_cycle_announces_once(spark):
     payload = json.loads(outbox.read().where("dataset = 'a'").first().payload)
     assert payload == {"event_type": "trigger_action",
                        "client_payload": {"message": got["a"].message, "folder_path": "version_2"}}
-    again = release_cycle(landing(spark), serving, log, outbox, f"{root}/serving", f"{root}/r2", AS_OF)
+    again = release_cycle(landing(spark), serving, log, outbox, f"{root}/serving", f"{root}/r2", AS_OF, inventory_bytes=True)
     assert again.count() == 0
 
 
@@ -136,7 +136,7 @@ def test_publish_writes_every_object(spark):
             for i in range(1, 41)]
     raw = spark.createDataFrame(rows, "path string, dataset string, class_name string, file_name string, "
                                       "length long, modified_at timestamp, content binary")
-    pub = publish_version(raw, 2, f"{root}/landing", root)
+    pub = publish_version(raw, 2, f"{root}/landing", root, inventory_bytes=True)
     status = pub.status.collect()
     assert len(status) == pub.objects.count() == 20 and all(r.status == "copied" for r in status)
     one = status[0]
@@ -254,7 +254,7 @@ def test_failed_copy_means_no_log_row_and_no_event(spark):
     log = log_table(spark, root)
     outbox = ParquetTable(spark, f"{root}/outbox", OUTBOX_SCHEMA)
     events = release_cycle(landing(spark), spark.createDataFrame([], OBJ), log, outbox, blocked,
-                           f"{root}/run", AS_OF).collect()
+                           f"{root}/run", AS_OF, inventory_bytes=True).collect()
     assert {r.dataset for r in events} == {"b"}
     assert {r.dataset for r in log.read().collect()} == {"b"}
     assert {r.dataset for r in outbox.read().collect()} == {"b"}

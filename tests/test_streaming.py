@@ -96,7 +96,7 @@ def test_incremental_promote_equals_batch_promotion(spark, sf001):
         return ParquetTable(spark, f"{root}/log", LOG_SCHEMA).create(log_rows.select("id", "dataset", "path", "created_at"))
 
     batch_root = tempfile.mkdtemp(prefix="run-")
-    want = promote_latest(landing, fresh_log(batch_root), f"{batch_root}/serving", batch_root, as_of).promoted
+    want = promote_latest(landing, fresh_log(batch_root), f"{batch_root}/serving", batch_root, as_of, inventory_bytes=True).promoted
     log_holder = {}
 
     def start(stream, work):
@@ -104,7 +104,7 @@ def test_incremental_promote_equals_batch_promotion(spark, sf001):
             log_holder["log"] = fresh_log(work + "-log")
         log = log_holder["log"]
         incremental_promote(stream, lambda: landing, log, f"{work}/serving", f"{work}/state",
-                            f"{work}/ckpt", as_of)
+                            f"{work}/ckpt", as_of, inventory_bytes=True)
         log_holder["work"] = work
 
     drained_in_two_runs(spark, "landing_objects", sf001, 4, "key", start)
