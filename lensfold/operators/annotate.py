@@ -82,8 +82,8 @@ def _label_of(rest: Column) -> Column:
     return label
 
 
-def version_images(serving: DataFrame, versions: DataFrame, distinct: bool = True) -> DataFrame:
-    """Labelled images of given versions, with their metadata.
+def _labelled_images(serving: DataFrame, versions: DataFrame) -> DataFrame:
+    """Labelled images of given versions, with their headers.
 
     ``versions`` holds ``(dataset, path)``; an image is a ``.jpg`` key under
     ``path || <split>/<class>/`` at any depth.  The version table has one row
@@ -96,8 +96,12 @@ def version_images(serving: DataFrame, versions: DataFrame, distinct: bool = Tru
     j = objs.join(v, "dataset").where(F.col("key").startswith(F.col("path")))
     rest = F.substr(F.col("key"), F.length("path") + 1)
     labelled = j.withColumn("label_value", _label_of(rest)).where(F.col("label_value").isNotNull())
-    probed = with_image_probe(labelled)
-    rows = probed.select(
+    return with_image_probe(labelled)
+
+
+def version_images(serving: DataFrame, versions: DataFrame, distinct: bool = True) -> DataFrame:
+    """Labelled images of given versions, with their metadata."""
+    rows = _labelled_images(serving, versions).select(
         "dataset", F.col("path").alias("ver_Info"), F.col("key").alias("FilePath"),
         "label_value", F.col("dataset").alias("Bucket"), *_metadata_columns())
     return rows.distinct() if distinct else rows
@@ -105,7 +109,9 @@ def version_images(serving: DataFrame, versions: DataFrame, distinct: bool = Tru
 
 def image_manifest(serving: DataFrame, versions: DataFrame) -> DataFrame:
     """``FilePath, label_value, Bucket`` for each image of the given versions."""
-    return version_images(serving, versions).select("dataset", "FilePath", "label_value", "Bucket")
+    # Narrowed first, so that no header is read to tell copies apart.
+    return version_images(serving, versions, distinct=False).select(
+        "dataset", "FilePath", "label_value", "Bucket").distinct()
 
 
 def split_rows(images: DataFrame) -> DataFrame:
@@ -125,6 +131,19 @@ def annotation_rows(serving: DataFrame, versions: DataFrame, distinct: bool = Tr
                        "Size", "LastModified", "Dimensions")
 
 
+def annotation_rows_quarantine(serving: DataFrame, versions: DataFrame) -> DataFrame:
+    """The annotation rows whose image has no readable width and height, and why.
+
+    ``reason`` is the header's status, or ``no_content`` where the inventory
+    holds no bytes.  An image that names both splits gives two rows.
+    """
+    images = _labelled_images(serving, versions)
+    reason = F.when(F.col("content").isNull(), "no_content").otherwise(F.col("probe.status"))
+    bad = images.where(dimensions_label(F.col("probe")).isNull()).select(
+        "dataset", F.col("path").alias("ver_Info"), F.col("key").alias("FilePath"), reason.alias("reason")).distinct()
+    return split_rows(bad).select("dataset", "ver_Info", "type", "FilePath", "reason")
+
+
 def nest_documents(rows: DataFrame, folders: DataFrame) -> DataFrame:
     """One document per folder and split, rows ordered by label desc, key asc.
 

@@ -125,6 +125,17 @@ def _announced(spark, base):
     return feed.latest_change(_t(spark, base, "changelog")).select("dataset", "path")
 
 
+def annotation_rows_quarantine_job(spark, base):
+    """Unreadable images of the announced versions, saved as a quarantine table."""
+    from lensfold.sinks.objects import save_once
+    return save_once(annotate.annotation_rows_quarantine(_t(spark, base, "serving_objects"), _announced(spark, base)),
+                     f"{_run_dir(spark, 'quarantine')}/annotation_rows")
+
+
+def served_version_retention_job(spark, base, days=30, as_of=None):
+    return audits.served_version_retention(_t(spark, base, "serving_objects"), _t(spark, base, "folder_log"), days, as_of or AS_OF)
+
+
 def image_manifest_job(spark, base):
     return annotate.image_manifest(_t(spark, base, "serving_objects"), _announced(spark, base))
 

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lensfold.functions.names import image_number
-from lensfold.operators.audits import duplicate_images, landing_serving_reconcile
+from lensfold.operators.audits import duplicate_images, landing_serving_reconcile, served_version_retention
 from lensfold.operators.ordering import with_neighbour
 from lensfold.operators.splits import unpublished_raw_files
 from lensfold.sinks.objects import copy_objects
@@ -81,3 +81,13 @@ def test_keys_without_a_folder_do_not_stop_the_search_for_unpublished_files(spar
 def test_a_line_break_is_no_part_of_a_number(spark):
     df = spark.createDataFrame([("good (12\n).jpg",), ("good (12).jpg",)], "n string")
     assert [r[0] for r in df.select(image_number("n")).collect()] == [None, 12]
+
+
+def test_versions_without_a_current_reference_can_go(spark):
+    serving = spark.createDataFrame([obj(f"version_{v}/train/good/good_00000001.jpg") for v in (1, 2, 3, 4, 4)]
+                                    + [obj("version_2/test/test.json"), obj("version_1/x", dataset="unlogged")], OBJECT)
+    log = spark.createDataFrame([(1, "d", "version_3/", NOON), (2, "d", "version_4/", dt.datetime(2020, 1, 1))],
+                                "id long, dataset string, path string, created_at timestamp")
+    gone = lambda as_of: [(r.folder, r.objects, r.bytes) for r in served_version_retention(serving, log, 30, as_of).orderBy("folder").collect()]
+    assert gone("2026-01-31 12:00:00") == [("version_1/", 1, 5)]
+    assert gone("2026-03-01 00:00:00") == [("version_1/", 1, 5), ("version_2/", 2, 10), ("version_3/", 1, 5)]
