@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensfold.llm.urls import host_of
+from lensfold.operators.joins import broadcast_if_small
+from lensfold.runtime import cut_lineage
 from lensfold.sources.tables import read_table
 
 # Nodes on fewer pages of a host are not judged; less important ones are cut.
@@ -182,7 +184,9 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: st
         return pd.Series([main_text(p, frozenset(c) if c is not None else frozenset())
                           for p, c in zip(page, cut, strict=True)], dtype=object)
 
-    return rows.join(unimportant_nodes(rows), "host", "left").select(
+    # One row per host: pages stay where they are unless there are very many hosts.
+    cuts = broadcast_if_small(cut_lineage(unimportant_nodes(rows), "style-trees"))
+    return rows.join(cuts, "host", "left").select(
         F.col("key").alias(key), F.col("url").alias(url), text_of("html", "cut").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
 
