@@ -159,6 +159,7 @@ def with_image_probe_sql(df: DataFrame, content: str = "content", out: str = "pr
 PROBE_FIELDS = ("format", "width", "height", "status")
 _PNG_SIGNATURE = bytes.fromhex(PNG_SIGNATURE_HEX)
 _PNG_IHDR = bytes.fromhex(PNG_IHDR_HEX)
+JPEG_START = bytes.fromhex(JPEG_SOI_HEX)
 _FRAMES = frozenset(FRAME_MARKERS)
 _STANDALONE = frozenset(STANDALONE_MARKERS)
 
@@ -176,30 +177,41 @@ def probe_header(b: bytes | None):
         if b[12:16] != _PNG_IHDR:
             return ("png", None, None, "invalid")
         return ("png", int.from_bytes(b[16:20], "big"), int.from_bytes(b[20:24], "big"), "ok")
-    if n < 2 or b[0] != 0xFF or b[1] != 0xD8:
+    if b[:2] != JPEG_START:
         return (None, None, None, "unknown")
-    p = 2
+    status, p = jpeg_walk(b)
+    if status != "ok":
+        return ("jpeg", None, None, status)
+    return ("jpeg", int.from_bytes(b[p + 7:p + 9], "big"), int.from_bytes(b[p + 5:p + 7], "big"), "ok")
+
+
+def jpeg_walk(b: bytes, p: int = 2) -> tuple[str, int]:
+    """Walk from marker to marker, beginning at ``p``, up to the frame header.
+
+    Returns ``ok``, ``truncated`` or ``invalid`` and where the last marker
+    begins.  After ``truncated`` that place may lie behind the given bytes, and
+    a walk over later bytes of the file can go on from there.
+    """
+    n = len(b)
     while True:
         if p >= n:
-            return ("jpeg", None, None, "truncated")
+            return "truncated", p
         if b[p] != 0xFF:
-            return ("jpeg", None, None, "invalid")
+            return "invalid", p
         m = p + 1
         if m >= n:
-            return ("jpeg", None, None, "truncated")
+            return "truncated", p
         code = b[m]
         if code == 0xFF:
             p = m
         elif code in _STANDALONE:
             p = m + 1
         elif code in _FRAMES:
-            if m + 7 >= n:
-                return ("jpeg", None, None, "truncated")
-            return ("jpeg", (b[m + 6] << 8) | b[m + 7], (b[m + 4] << 8) | b[m + 5], "ok")
+            return ("truncated" if m + 7 >= n else "ok"), p
         elif code in EARLY_END_MARKERS:
-            return ("jpeg", None, None, "invalid")
+            return "invalid", p
         elif m + 2 >= n:
-            return ("jpeg", None, None, "truncated")
+            return "truncated", p
         else:
             p = m + 1 + ((b[m + 1] << 8) | b[m + 2])
 

@@ -73,9 +73,17 @@ def object_listing_job(spark, base, dataset=None, prefix=""):
 
 
 def object_fetch_job(spark, base):
-    """Size, modification time and leading bytes of every serving object, once per key."""
-    return _t(spark, base, "serving_objects").select(
-        "dataset", "key", "length", "modified_at", "content").distinct()
+    """Size, modification time and leading bytes of every serving object, once per key.
+
+    Keys listed more than once are found without the bytes; only their rows are shuffled.
+    """
+    from lensfold.operators.joins import broadcast_if_small
+    objects = _t(spark, base, "serving_objects").select("dataset", "key", "length", "modified_at", "content")
+    repeated = broadcast_if_small(objects.groupBy(F.col("dataset").alias("d"), F.col("key").alias("k")).count()
+                                  .where("count > 1").drop("count"))
+    again = F.col("dataset").eqNullSafe(F.col("d")) & F.col("key").eqNullSafe(F.col("k"))
+    return objects.join(repeated, again, "left_anti").unionByName(
+        objects.join(repeated, again, "left_semi").distinct())
 
 
 def folder_listing_job(spark, base):
@@ -372,8 +380,14 @@ def version_log_append_job(spark, base, as_of=AS_OF):
 
 
 def ready_event_outbox_job(spark, base, since="1970-01-01 00:00:00", as_of=AS_OF):
-    from lensfold.sinks.tables import ready_event_outbox
-    return ready_event_outbox(_t(spark, base, "folder_log"), since, as_of)
+    """Ready events of the versions logged since a time, appended to a new outbox."""
+    from lensfold.functions.times import instant
+    from lensfold.sinks.objects import save_once
+    from lensfold.sinks.tables import OUTBOX_SCHEMA, ParquetTable, ready_event_outbox
+    run = _run_dir(spark, "outbox")
+    events = save_once(ready_event_outbox(_t(spark, base, "folder_log"), since, as_of), f"{run}/events")
+    ParquetTable(spark, f"{run}/outbox", OUTBOX_SCHEMA).append(events.withColumn("created_at", instant(as_of)))
+    return events
 
 
 def release_cycle_job(spark, base, as_of=AS_OF):

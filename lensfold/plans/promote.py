@@ -3,8 +3,9 @@
 Order of effects per dataset: copy every object, then append the log row,
 then write the annotation documents, then the ready event.  Decisions are
 computed once and saved before any effect, so re-reading the log after the
-append cannot change them.  A failed copy keeps its dataset out of the log
-and raises once the other datasets are done.
+append cannot change them.  A failed copy keeps its dataset out of the log.
+``promote_latest`` raises it once the other datasets are done; the daily
+release saves the failures of all steps and goes on.
 """
 
 from __future__ import annotations
@@ -52,16 +53,18 @@ class Promotion:
 
 def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scratch: str,
                    as_of, raise_on_failure: bool = True, landing_root: str | None = None,
-                   inventory_bytes: bool = False) -> Promotion:
+                   inventory_bytes: bool = False, decided: DataFrame | None = None) -> Promotion:
     """Copy, then log, each dataset's newest landing folder if it is newer than the log.
 
     Whole objects are copied from the store at ``landing_root``.  Where only its
     inventory is at hand, ``inventory_bytes`` copies the leading bytes it holds.
+    ``decided`` takes up the decisions (see ``promotions``) of an interrupted run:
+    what it copied is copied again, and what it logged is not logged twice.
     """
     if landing_root is None and not inventory_bytes:
         raise ValueError("landing_root must name the store to copy from")
     spark = landing.sparkSession
-    decided = save_once(promotions(landing, log.read()), f"{scratch}/promotions")
+    decided = save_once(promotions(landing, log.read()) if decided is None else decided, f"{scratch}/promotions")
     plan = save_once(version_copy(landing, decided), f"{scratch}/copy_plan")
     status = save_once(
         copy_objects(plan.select("dataset", F.col("target_key").alias("key"),
@@ -90,26 +93,40 @@ def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scr
 
 def release_cycle(landing: DataFrame, serving: DataFrame, log: ParquetTable, outbox: ParquetTable,
                   serving_root: str, scratch: str, as_of, landing_root: str | None = None,
-                   inventory_bytes: bool = False) -> DataFrame:
-    """The daily run: promote, log, annotate each promoted version, then announce."""
+                  inventory_bytes: bool = False, unfinished: DataFrame | None = None) -> DataFrame:
+    """The daily run: promote, log, annotate each promoted version, then announce.
+
+    A failed copy or document stops its dataset, not the others, and is saved in
+    the table ``<scratch>/failures`` (``dataset, path, step, error``).  The next
+    run promotes again what was not copied.  Versions without documents are
+    logged already: give it that table as ``unfinished``, and it annotates and
+    announces them too, unless the dataset has a newer version by then.
+    """
     promo = promote_latest(landing, log, serving_root, scratch, as_of, raise_on_failure=False,
                            landing_root=landing_root, inventory_bytes=inventory_bytes)
     targets = promo.promoted.select("dataset", F.col("target_folder").alias("path"))
+    if unfinished is not None:
+        targets = targets.unionByName(unfinished.where("step = 'annotate'").select("dataset", "path").join(
+            targets.select("dataset"), "dataset", "left_anti"))
     kept = serving.join(promo.copies.select("dataset", "key"), ["dataset", "key"], "left_anti")  # not replaced
     served = kept.select("dataset", "key", "length", "modified_at", "etag", "content").unionByName(promo.copies)
     rows = annotation_rows(served, targets)
     shells = targets.select("dataset", F.col("path").alias("ver_Info")).withColumn(
         "type", F.explode(F.array(F.lit("train"), F.lit("test"))))
-    written = save_once(write_documents(rows, shells, serving_root, f"{scratch}/documents"),
+    written = save_once(write_documents(rows, shells, serving_root, f"{scratch}/documents", report_failures=True),
                         f"{scratch}/documents_written")
-    complete = written.groupBy("dataset").count().where(F.col("count") == 2).select("dataset")
+    not_copied = promo.status.where("status <> 'copied'").groupBy("dataset").agg(F.min("error").alias("error")).join(
+        landing.sparkSession.read.parquet(f"{scratch}/promotions"), "dataset").select(
+        "dataset", F.col("target_folder").alias("path"), F.lit("copy").alias("step"), "error")
+    not_written = written.where("error IS NOT NULL").groupBy("dataset", F.col("ver_Info").alias("path")).agg(
+        F.min("error").alias("error")).select("dataset", "path", F.lit("annotate").alias("step"), "error")
+    save_once(not_copied.unionByName(not_written), f"{scratch}/failures")
+    complete = written.where("error IS NULL").groupBy("dataset").count().where(F.col("count") == 2).select("dataset")
     at = instant(as_of)
-    folder = strip_trailing_slashes(F.col("target_folder"))
+    folder = strip_trailing_slashes(F.col("path"))
     msg = event_message(as_of)
-    events = promo.promoted.join(complete, "dataset", "left_semi").join(
-        log.read().groupBy("dataset", F.col("path").alias("target_folder")).agg(
-            F.max("id").alias("log_id")),
-        ["dataset", "target_folder"], "left").select(
+    events = targets.join(complete, "dataset", "left_semi").join(
+        log.read().groupBy("dataset", "path").agg(F.max("id").alias("log_id")), ["dataset", "path"], "left").select(
         "dataset", "log_id", F.lit(READY_EVENT_TYPE).alias("event_type"), folder.alias("folder_path"),
         msg.alias("message"), event_payload(folder, msg).alias("payload"), at.alias("created_at"))
     saved = save_once(events, f"{scratch}/events")

@@ -35,14 +35,16 @@ def _doc_id(dataset: str, ver_info: str, split: str) -> str:
 
 
 def write_documents(rows: DataFrame, shells: DataFrame, store_root: str, scratch: str,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, report_failures: bool = False) -> DataFrame:
     """Write one JSON file per ``(dataset, ver_Info, type)`` of ``shells``.
 
     ``rows`` are annotation rows (``dataset, ver_Info, type`` plus the row
     fields); ``shells`` lists every document to write, so an empty split
     gets ``"data": []``.  Files go to ``<store_root>/<dataset>/<ver_Info>
     <type>/<type>.json``, overwriting.  Returns ``dataset, ver_Info, type,
-    object_key, rows`` per document written.
+    object_key, rows`` per document written.  A document that cannot be
+    written raises; with ``report_failures`` it stays a row, with the reason in
+    the further column ``error``, and the others are written.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -85,7 +87,9 @@ def write_documents(rows: DataFrame, shells: DataFrame, store_root: str, scratch
     parts = staged.select(*DOC_KEYS, "line").mapInPandas(fragments, frag_schema)
     parts = parts.groupBy(*DOC_KEYS).agg(
         F.sort_array(F.collect_list(F.struct("part", "rows"))).alias("parts"))
-    docs = shells.select(*DOC_KEYS).distinct().join(parts, list(DOC_KEYS), "left")
+    # Rows of documents are tiny, so adaptive execution would merge them into one task.  It leaves a given number
+    # of partitions alone, unless the rows are partitioned by the same columns already; hence the hash.
+    docs = shells.select(*DOC_KEYS).distinct().join(parts, list(DOC_KEYS), "left").repartition(n, F.xxhash64(*DOC_KEYS))
     root = store_root
 
     def assemble(batches):
@@ -101,28 +105,32 @@ def write_documents(rows: DataFrame, shells: DataFrame, store_root: str, scratch
                         + INDENT + '"annotation": {\n' + INDENT * 2 + '"data": [\n')
                 total, first = 0, True
                 parts_list = [] if r.parts is None else list(r.parts)
-                with ObjectWriter(sfs, f"{sbase}/{r.dataset}/{key}") as dst:
-                    dst.write(head.encode("utf-8"))
-                    for p in parts_list:
-                        if p["rows"] == 0:
-                            continue
-                        path = f"{fbase}/{_doc_id(r.dataset, r.ver_Info, r.type)}/{int(p['part']):06d}"
-                        if not first:
-                            dst.write(b",\n")
-                        with ffs.open_input_stream(path) as src:
-                            while True:
-                                block = src.read(COPY_BLOCK)
-                                if not block:
-                                    break
-                                dst.write(block)
-                        first = False
-                        total += int(p["rows"])
-                    dst.write(("\n" + INDENT * 2 + "]\n" + INDENT + "}\n}\n").encode("utf-8"))
-                out.append((r.dataset, r.ver_Info, r.type, key, total))
-            yield pd.DataFrame(out, columns=[*DOC_KEYS, "object_key", "rows"])
-
-    schema = "dataset string, ver_Info string, type string, object_key string, rows long"
-    return docs.mapInPandas(assemble, schema)
+                error = None
+                try:
+                    with ObjectWriter(sfs, f"{sbase}/{r.dataset}/{key}") as dst:
+                        dst.write(head.encode("utf-8"))
+                        for p in parts_list:
+                            if p["rows"] == 0:
+                                continue
+                            path = f"{fbase}/{_doc_id(r.dataset, r.ver_Info, r.type)}/{int(p['part']):06d}"
+                            if not first:
+                                dst.write(b",\n")
+                            with ffs.open_input_stream(path) as src:
+                                while block := src.read(COPY_BLOCK):
+                                    dst.write(block)
+                            first = False
+                            total += int(p["rows"])
+                        dst.write(("\n" + INDENT * 2 + "]\n" + INDENT + "}\n}\n").encode("utf-8"))
+                except Exception as e:
+                    if not report_failures:
+                        raise
+                    error, total = f"{type(e).__name__}: {e}", 0
+                out.append((r.dataset, r.ver_Info, r.type, key, total, error))
+            yield pd.DataFrame(out, columns=[*DOC_KEYS, "object_key", "rows", "error"])
+
+    schema = "dataset string, ver_Info string, type string, object_key string, rows long, error string"
+    written = docs.mapInPandas(assemble, schema)
+    return written if report_failures else written.drop("error")
 
 
 def read_documents(written: DataFrame, store_root: str) -> DataFrame:
@@ -133,12 +141,9 @@ def read_documents(written: DataFrame, store_root: str) -> DataFrame:
         import pandas as pd
         fs, base = _filesystem(root)
         for pdf in batches:
-            texts = []
             for d, k in zip(pdf["dataset"], pdf["object_key"]):
                 with fs.open_input_stream(f"{base}/{d}/{k}") as src:
-                    texts.append(src.read().decode("utf-8"))
-            yield pd.DataFrame({"dataset": pdf["dataset"], "object_key": pdf["object_key"],
-                                "text": texts})
+                    yield pd.DataFrame({"dataset": [d], "object_key": [k], "text": [src.read().decode("utf-8")]})
 
     return written.select("dataset", "object_key").mapInPandas(
         read, "dataset string, object_key string, text string")

@@ -166,3 +166,16 @@ def save_once(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def save_first(df: DataFrame, folder: str) -> DataFrame:
+    """What an earlier attempt saved whole under ``folder``; without one, ``df`` is saved there.
+
+    For decisions of a step that may run again after its effects have begun.
+    """
+    import pyarrow.fs as pafs
+    fs, base = _filesystem(folder)
+    for found in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        if fs.get_file_info(f"{base}/{found.base_name}/_SUCCESS").type == pafs.FileType.File:
+            return df.sparkSession.read.parquet(f"{folder}/{found.base_name}")
+    return save_once(df, f"{folder}/attempt={uuid.uuid4().hex[:8]}")

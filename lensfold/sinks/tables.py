@@ -60,15 +60,14 @@ class JdbcTable:
 def new_log_rows(log: DataFrame, candidates: DataFrame, as_of, repeat: bool = False) -> DataFrame:
     """Log rows for ``(dataset, path)`` candidates not yet logged.
 
-    With ``repeat`` a path that an older row holds is logged again: a promotion
-    must leave its folder as the dataset's newest log row.
+    With ``repeat`` only the newest row of each dataset counts as logged: a
+    promotion must leave its folder as the dataset's newest log row.
 
     Ids continue after the log's greatest id, in (dataset, path) order; the
     table has a single writer, as a database sequence would guarantee.
     """
-    fresh = candidates.select("dataset", "path").distinct()
-    if not repeat:
-        fresh = fresh.join(log.select("dataset", "path"), ["dataset", "path"], "left_anti")
+    logged = log.groupBy("dataset").agg(F.max_by("path", "id").alias("path")) if repeat else log.select("dataset", "path")
+    fresh = candidates.select("dataset", "path").distinct().join(logged, ["dataset", "path"], "left_anti")
     top = log.agg(F.max("id")).first()[0] or 0
     w = Window.orderBy("dataset", "path")
     at = instant(as_of)

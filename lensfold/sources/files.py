@@ -15,9 +15,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lensfold.functions.images import JPEG_START, jpeg_walk
 from lensfold.sinks.objects import _filesystem
 
 HEADER_BYTES = 1024
+# Bytes read at a marker that lies behind a file's first bytes.
+MARKER_BYTES = 64
 # Header reads wait on storage, so each task keeps several in flight.
 READ_THREADS = 8
 
@@ -38,15 +41,36 @@ def _subdirs(root: str, names: Iterable[str] | None = None) -> list[str]:
     return found
 
 
+def image_header(file, n: int) -> bytes:
+    """The first ``n`` bytes of an open file, or a shorter header that tells a JPEG's size.
+
+    Cameras put previews and colour profiles of any length before the frame
+    header.  If it lies behind the first ``n`` bytes, the walk skips from
+    segment to segment with small reads, and the start marker and the frame
+    header take the place of the leading bytes.
+    """
+    size = file.size()
+    head = file.read_at(min(n, size), 0) if size else b""
+    if head[:2] != JPEG_START:
+        return head
+    part, at = head, 0
+    status, step = jpeg_walk(head)
+    while status == "truncated" and step and at + step < size:
+        at += step
+        part = file.read_at(min(MARKER_BYTES, size - at), at)
+        status, step = jpeg_walk(part, 0)
+    return head if part is head else JPEG_START + part[step:]
+
+
 def _read_headers(root: str, n: int, threads: int = READ_THREADS):
-    """Per partition: read the first ``n`` bytes of each file, several at a time."""
+    """Per partition: read the header of each file, several at a time."""
     def run(batches):
         from concurrent.futures import ThreadPoolExecutor
         fs, base = _filesystem(root)
 
         def head(rel):
             with fs.open_input_file(f"{base}/{rel}") as f:
-                return f.read_at(min(n, f.size()), 0) if f.size() else b""
+                return image_header(f, n)
 
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             for pdf in batches:
@@ -73,14 +97,13 @@ def scan_raw_tree(spark: SparkSession, root: str, classes: Iterable[str] | None
         import pyarrow.fs as pafs
         fs, base = _filesystem(root)
         for pdf in batches:
-            rows = []
             for d, c in zip(pdf["dataset"], pdf["class_name"]):
-                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{d}/{c}")):
-                    if info.type == pafs.FileType.File:
-                        rows.append((f"{base}/{d}/{c}/{info.base_name}", d, c, info.base_name,
-                                     info.size, info.mtime, f"{d}/{c}/{info.base_name}"))
-            yield pd.DataFrame(rows, columns=["path", "dataset", "class_name", "file_name", "length",
-                                              "modified_at", "_rel"])
+                rows = [(f"{base}/{d}/{c}/{info.base_name}", d, c, info.base_name, info.size, info.mtime,
+                         f"{d}/{c}/{info.base_name}")
+                        for info in fs.get_file_info(pafs.FileSelector(f"{base}/{d}/{c}"))
+                        if info.type == pafs.FileType.File]
+                yield pd.DataFrame(rows, columns=["path", "dataset", "class_name", "file_name", "length",
+                                                  "modified_at", "_rel"])
 
     listed = dirs.repartition(n).mapInPandas(list_class, RAW_SCHEMA.replace(", content binary", "")
                                              + ", _rel string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 
 from lensfold.functions.images import with_image_probe
+from lensfold.sources.files import scan_store
 
 
 def probe(spark, blobs):
@@ -65,6 +66,20 @@ def test_many_segments_fall_back_to_the_long_walk(spark):
     assert probe(spark, [many]) == [("jpeg", 99, 77, "ok")]
 
 
+def test_frames_behind_long_segments_are_found_in_live_stores(spark, tmp_path):
+    long = segment(0xE1, b"x" * 60_000)
+    files = {"far": SOI + JFIF + long + segment(0xE2, b"y" * 50_000) + frame(0xC2, 4000, 3000) + b"z" * 9_000,
+             "cut": SOI + long[:30_000], "bad": SOI + long + b"\x12\x34" * 50, "near": SOI + frame(0xC0, 8, 9), "none": b""}
+    folder = tmp_path / "d" / "version_1"
+    folder.mkdir(parents=True)
+    for name, data in files.items():
+        (folder / name).write_bytes(data)
+    found = with_image_probe(scan_store(spark, str(tmp_path), scratch=str(tmp_path / "scratch")))
+    got = {r.key.split("/")[-1]: (r.length, r.probe.width, r.probe.height, r.probe.status) for r in found.collect()}
+    assert got == {"far": (len(files["far"]), 4000, 3000, "ok"), "cut": (30_002, None, None, "truncated"),
+                   "bad": (len(files["bad"]), None, None, "invalid"), "near": (21, 8, 9, "ok"), "none": (0, None, None, "empty")}
+
+
 def test_real_jpeg_from_the_jvm(spark):
     jvm = spark.sparkContext._jvm
     img = jvm.java.awt.image.BufferedImage(123, 45, 1)

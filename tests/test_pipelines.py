@@ -260,6 +260,51 @@ def test_failed_copy_means_no_log_row_and_no_event(spark):
     assert {r.dataset for r in outbox.read().collect()} == {"b"}
 
 
+def test_a_failed_document_is_reported_and_completed_by_the_next_release(spark):
+    root = scratch()
+    os.makedirs(f"{root}/serving/a/version_2/train/train.json/taken")  # a folder where the document must go
+    log = log_table(spark, root)
+    outbox = ParquetTable(spark, f"{root}/outbox", OUTBOX_SCHEMA)
+    none, land = spark.createDataFrame([], OBJ), landing(spark)
+    first = release_cycle(land, none, log, outbox, f"{root}/serving", f"{root}/r1", AS_OF, inventory_bytes=True)
+    assert [r.dataset for r in first.collect()] == ["b"]
+    failures = spark.read.parquet(f"{root}/r1/failures")
+    assert [(r.dataset, r.path, r.step) for r in failures.collect()] == [("a", "version_2/", "annotate")]
+    second = release_cycle(land, none, log, outbox, f"{root}/other", f"{root}/r2", AS_OF, inventory_bytes=True, unfinished=failures)
+    assert [(r.dataset, r.folder_path) for r in second.collect()] == [("a", "version_2")]
+    assert sorted(r.dataset for r in outbox.read().collect()) == sorted(r.dataset for r in log.read().collect()) == ["a", "b"]
+    assert spark.read.parquet(f"{root}/r2/failures").count() == 0
+
+
+def test_a_replayed_batch_completes_its_promotions_once(spark):
+    from lensfold.streaming.feed import parquet_stream
+    from lensfold.streaming.promote import incremental_promote, read_promoted
+    root = scratch()
+    os.makedirs(f"{root}/serving")
+    with open(f"{root}/serving/a", "w") as f:  # a file where dataset a's folder must go
+        f.write("in the way")
+    landing(spark).write.parquet(f"{root}/landing")
+    log = log_table(spark, root)
+    run = lambda store: incremental_promote(parquet_stream(spark, f"{root}/landing"), lambda: spark.read.parquet(f"{root}/landing"), log,
+                                            store, f"{root}/state", f"{root}/checkpoint", AS_OF, inventory_bytes=True)
+    with pytest.raises(Exception, match="copy failed"):
+        run(f"{root}/serving")
+    assert [r.dataset for r in read_promoted(spark, f"{root}/state").collect()] == ["b"]
+    run(f"{root}/other")
+    for rows in (read_promoted(spark, f"{root}/state"), log.read()):
+        assert sorted(r.dataset for r in rows.collect()) == ["a", "b"]
+
+
+def test_documents_are_assembled_by_several_tasks(spark):
+    root = scratch()
+    rows = spark.createDataFrame([], "dataset string, ver_Info string, type string, FilePath string, label_value long, "
+                                     "Bucket string, Size string, LastModified string, Dimensions string")
+    shells = spark.createDataFrame([(f"d{i}", "version_1/", t) for i in range(30) for t in ("train", "test")],
+                                   "dataset string, ver_Info string, type string")
+    written = write_documents(rows, shells, f"{root}/store", f"{root}/scratch")
+    assert written.groupBy(F.spark_partition_id()).count().count() > 1
+
+
 def test_store_roots_may_be_file_uris(spark):
     from lensfold.sinks.objects import _filesystem
     root = scratch()

@@ -145,3 +145,11 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf001):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     for name, runs in results.items():
         assert runs[0] == runs[1] == runs[2], name
+
+
+def test_objects_listed_twice_are_fetched_once(spark, odd):
+    from lensfold.plans.jobs import object_fetch_job
+    from lensfold.sources.tables import read_table
+    want = read_table(spark, odd, "serving_objects").select("dataset", "key", "length", "modified_at", "content").distinct()
+    got = object_fetch_job(spark, odd)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
