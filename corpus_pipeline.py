@@ -24,9 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each near-duplicate group."""
-    groups = minhash.near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keeps the first document of each near-duplicate group, once if its row repeats."""
+    kept = minhash.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("__id"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +37,15 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each document as often as the mix says, up to three times."""
+    """Takes each document as often as the mix says, up to three times.
+
+    Rows that share their id, or have none, and are equally long are taken equally often.
+    """
     size = mixing.words_in("text")
-    mixed = cut_lineage(mixing.mix(docs, size).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("__times")), "mix")
-    return docs.join(mixed, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)
+    times = cut_lineage(mixing.mix(docs, size).where("taken > 0").groupBy(F.col("doc_id").alias("__id"), F.col("size").alias("__size")).agg(
+        F.max(F.col("taken") / F.col("size")).cast("int").alias("__times")), "mix")
+    return docs.join(times, F.col("doc_id").eqNullSafe(F.col("__id")) & (size == F.col("__size"))).withColumn(
+        "__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

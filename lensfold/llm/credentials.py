@@ -143,12 +143,13 @@ def scan(docs: DataFrame, model: PipelineModel, threshold: float = 0.5, text: st
 def redact(docs: DataFrame, findings: DataFrame, mark: str = "[SECRET]", text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with every found token replaced by ``mark``; all rows stay.
 
-    Only texts with a candidate meet the findings, so most never move.
+    Only texts with a candidate meet the findings, so most never move.  Rows that
+    share a key, or have none, are cleaned of each other's tokens too.
     """
     tokens = findings.groupBy(F.col(key).alias("__key")).agg(F.sort_array(F.collect_set("token"), asc=False).alias("__tokens"))
     doubtful = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
     clean = F.aggregate("__tokens", F.col(text), lambda done, token: F.replace(done, token, F.lit(mark)))
-    changed = docs.where(doubtful).join(tokens, F.col(key) == F.col("__key"), "left")
+    changed = docs.where(doubtful).join(tokens, F.col(key).eqNullSafe(F.col("__key")), "left")
     return docs.where(~doubtful).unionByName(changed.withColumn(text, F.coalesce(clean, text)).drop("__key", "__tokens"))
 
 

@@ -163,7 +163,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Documents are linked if their shingle sets share ``percent`` of their
     union.  ``component_id`` is the smallest key reachable over links, and that
     document is kept.  Null texts and texts without a word have no shingles
-    and no links.  Keys must be unique; an empty table gives an empty result.
+    and no links.  Rows that repeat a key share its group.  A row without a key
+    is kept, with a null component, unless its set is that of a document with
+    one.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     features = cut_lineage(texts.mapInPandas(lambda batches: _features(batches, shingle_words), FEATURES), "signatures")
@@ -222,9 +224,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     groups = connected_components(found)
     result = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))
+    component = F.coalesce("component_id", "id")
     return features.join(result, same, "left").select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
-        (F.coalesce("component_id", "id") == F.col("id")).alias("kept"))
+        F.col("id").alias(key), "n_shingles", component.alias("component_id"),
+        F.coalesce(component == F.col("id"), component.isNull()).alias("kept"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

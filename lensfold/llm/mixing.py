@@ -114,7 +114,7 @@ def mix(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_i
     """
     spark = docs.sparkSession
     rows = cut_lineage(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size")), "sizes")
-    counts = cut_lineage(rows.groupBy("source", "size").agg(F.count("key").alias("docs")), "lengths")
+    counts = cut_lineage(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")), "lengths")
     sizes = {r.source: int(r.n) for r in counts.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("n")).collect()}
     targets = share_out(sizes, weights)
     plan = spark.createDataFrame(
