@@ -43,11 +43,9 @@ def latest_change_job(spark, base):
 
 def changelog_apply_job(spark, base, mirror=None):
     """Merge the whole feed into a mirror table of the log and return the mirror."""
-    from lensfold.streaming.feed import apply_changes, read_mirror
-    from lensfold.streaming.versioned import VersionedTable
-    from lensfold.streaming.feed import WINNER_SCHEMA
+    from lensfold.streaming.feed import apply_changes, mirror_table, read_mirror
     mirror = mirror or f"{_run_dir(spark, 'mirror')}/state"
-    table = VersionedTable(spark, mirror, WINNER_SCHEMA)
+    table = mirror_table(spark, mirror)
     apply_changes(_t(spark, base, "changelog"), table, table.next_version())
     return read_mirror(spark, mirror)
 

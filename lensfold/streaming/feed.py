@@ -48,6 +48,19 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return q
 
 
+def mirror_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The state of a log mirror: each id's winning change."""
+    return VersionedTable(spark, path, WINNER_SCHEMA, ["id"])
+
+
+def _with_earlier(fresh: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """The row latest in feed order of every key in ``fresh``, which may be an earlier one."""
+    both = fresh.withColumn("fresh", F.lit(True)).unionByName(earlier.withColumn("fresh", F.lit(False)))
+    return both.groupBy(key).agg(
+        F.max_by(F.struct(*[c for c in fresh.columns if c != key]), _position()).alias("w"),
+        F.max("fresh").alias("fresh")).where("fresh").select(key, "w.*")
+
+
 def apply_changes(records: DataFrame, table: VersionedTable, version: int) -> None:
     """Merge change records into the mirror: insert, update and delete by id.
 
@@ -55,10 +68,7 @@ def apply_changes(records: DataFrame, table: VersionedTable, version: int) -> No
     records that were already applied leaves it unchanged, and a change
     older in feed order than the one kept never overwrites it.
     """
-    fresh = change_winners(records)
-    both = table.before(version).unionByName(fresh)
-    best = both.groupBy("id").agg(F.max_by(F.struct("op", "after", *FEED_ORDER), _position()).alias("w"))
-    table.commit(best.select("id", "w.op", "w.after", "w.lsn", "w.partition", "w.offset"), version)
+    table.commit(_with_earlier(change_winners(records), table.before(version), "id"), version)
 
 
 def changelog_apply_stream(records: DataFrame, state_path: str, checkpoint: str,
@@ -70,7 +80,7 @@ def changelog_apply_stream(records: DataFrame, state_path: str, checkpoint: str,
     Returns the started query (finished when ``available_now``).
     """
     spark = records.sparkSession
-    table = VersionedTable(spark, state_path, WINNER_SCHEMA)
+    table = mirror_table(spark, state_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         apply_changes(batch, table, batch_id)
@@ -80,7 +90,7 @@ def changelog_apply_stream(records: DataFrame, state_path: str, checkpoint: str,
 
 def read_mirror(spark: SparkSession, state_path: str) -> DataFrame:
     """The mirrored version log: one row per surviving id."""
-    return mirror_rows(VersionedTable(spark, state_path, WINNER_SCHEMA).latest())
+    return mirror_rows(mirror_table(spark, state_path).latest())
 
 
 def incremental_annotate(records: DataFrame, serving: DataFrame, state_path: str, checkpoint: str,
@@ -96,19 +106,15 @@ def incremental_annotate(records: DataFrame, serving: DataFrame, state_path: str
     from lensfold.sinks.documents import write_documents
     from lensfold.sinks.objects import save_once
     spark = records.sparkSession
-    announced = VersionedTable(spark, f"{state_path}/announced", ANNOUNCED_SCHEMA)
-    docs = VersionedTable(spark, f"{state_path}/documents", DOC_SCHEMA)
+    announced = VersionedTable(spark, f"{state_path}/announced", ANNOUNCED_SCHEMA, ["dataset"])
+    docs = _documents_table(spark, state_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # A fresh folder per attempt: a replayed batch never meets the files
         # of an earlier attempt.
         scratch = f"{state_path}/scratch/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         prev = announced.before(batch_id)
-        both = prev.unionByName(_batch_announcements(batch))
-        best = both.groupBy("dataset").agg(
-            F.max_by(F.struct("path", *FEED_ORDER), _position()).alias("b")).select(
-            "dataset", "b.path", "b.lsn", "b.partition", "b.offset")
-        best = save_once(best, f"{scratch}/announced")
+        best = save_once(_with_earlier(_batch_announcements(batch), prev, "dataset"), f"{scratch}/announced")
         changed = save_once(
             best.join(prev.select("dataset", F.col("path").alias("old")), "dataset", "left").where(
                 ~F.col("path").eqNullSafe(F.col("old"))).select("dataset", "path"),
@@ -119,8 +125,7 @@ def incremental_annotate(records: DataFrame, serving: DataFrame, state_path: str
         if store_root is not None:
             shells = folders.withColumn("type", F.explode(F.array(F.lit("train"), F.lit("test"))))
             save_once(write_documents(rows, shells, store_root, f"{scratch}/documents"), f"{scratch}/written")
-        kept = docs.before(batch_id).join(changed.select("dataset"), "dataset", "left_anti")
-        docs.commit(kept.unionByName(nest_documents(rows, folders)), batch_id)
+        docs.commit(nest_documents(rows, folders), batch_id)
         announced.commit(best, batch_id)
 
     return _run(records, merge, checkpoint, available_now)
@@ -133,5 +138,9 @@ def _batch_announcements(batch: DataFrame) -> DataFrame:
                     *FEED_ORDER)
 
 
+def _documents_table(spark: SparkSession, state_path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{state_path}/documents", DOC_SCHEMA, ["dataset", "type"])
+
+
 def read_documents_table(spark: SparkSession, state_path: str) -> DataFrame:
-    return VersionedTable(spark, f"{state_path}/documents", DOC_SCHEMA).latest()
+    return _documents_table(spark, state_path).latest()

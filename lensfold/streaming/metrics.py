@@ -42,16 +42,13 @@ def metric_rollup_stream(samples: DataFrame, jobs: DataFrame, state_path: str, c
     samples for them are then ignored.
     """
     spark = samples.sparkSession
-    table = VersionedTable(spark, state_path, ROLLUP_SCHEMA)
+    table = _rollup_table(spark, state_path)
     if lateness:
         samples = samples.withWatermark("ts", lateness)
     windows = minute_points(metric_allowlist(samples, jobs))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stats = points_summary(batch)
-        keys = [*SERIES, "window_start"]
-        kept_rows = table.before(batch_id).join(stats.select(*keys), keys, "left_anti")
-        table.commit(kept_rows.unionByName(stats), batch_id)
+        table.commit(points_summary(batch), batch_id)
 
     w = (windows.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint))
@@ -61,5 +58,9 @@ def metric_rollup_stream(samples: DataFrame, jobs: DataFrame, state_path: str, c
     return q
 
 
+def _rollup_table(spark: SparkSession, state_path: str) -> VersionedTable:
+    return VersionedTable(spark, state_path, ROLLUP_SCHEMA, [*SERIES, "window_start"])
+
+
 def read_rollup(spark: SparkSession, state_path: str) -> DataFrame:
-    return VersionedTable(spark, state_path, ROLLUP_SCHEMA).latest()
+    return _rollup_table(spark, state_path).latest()

@@ -1,54 +1,85 @@
-"""Small tables rewritten per micro-batch, replay-safe by batch id.
+"""Tables kept current by micro-batches, each of which writes only its own changes.
 
-``foreachBatch`` may run a batch again after a failure.  Each batch writes a
-complete new version of the table into its own folder named by the batch
-id, computed from the newest version older than that batch, so running a
-batch twice writes the same rows to the same place.  Readers take the newest
-version whose write finished (Spark's ``_SUCCESS`` marker).
+``foreachBatch`` may run a batch again after a failure.  A batch's rows go to a
+new folder that carries the batch id; once that is complete (Spark's
+``_SUCCESS`` marker), running the batch again writes nothing.  Readers take the
+newest row of each key.  After every hundred batches the changes are merged
+into one folder, so reads stay short and a batch writes, on average, a
+hundredth of the table besides its changes.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lensfold.sinks.objects import _filesystem
 
+MERGE_AFTER = 100
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    """Rows told apart by ``keys``; a later batch's row replaces an earlier one."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, keys
+        self.written: list[str] = []
 
-    def _versions(self) -> list[int]:
+    def _folders(self, before: int | None = None) -> dict[int, str]:
+        """By batch id, the last merged folder and those with later changes."""
         import pyarrow.fs as pafs
         fs, base = _filesystem(self.path)
-        info = fs.get_file_info(base)
-        if info.type != pafs.FileType.Directory:
-            return []
-        found = []
-        for f in fs.get_file_info(pafs.FileSelector(base)):
-            name = f.base_name
-            if f.type == pafs.FileType.Directory and name.startswith("v="):
-                marker = fs.get_file_info(f"{base}/{name}/_SUCCESS")
-                if marker.type == pafs.FileType.File:
-                    found.append(int(name[2:]))
-        return sorted(found)
-
-    def _read(self, version: int | None) -> DataFrame:
-        if version is None:
+        if fs.get_file_info(base).type != pafs.FileType.Directory:
+            return {}
+        names = [f.base_name for f in fs.get_file_info(pafs.FileSelector(base)) if f.type == pafs.FileType.Directory]
+        found: dict[int, str] = {}
+        for name in sorted((n for n in names if n[:12].isdigit()), reverse=True):
+            batch = int(name[:12])
+            if batch in found or (before is not None and batch >= before):
+                continue
+            if fs.get_file_info(f"{base}/{name}/_SUCCESS").type == pafs.FileType.File:
+                found[batch] = name
+                if "-merged-" in name:
+                    break
+        return found
+
+    def _read(self, folders: dict[int, str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version:012d}")
+        rows = self.spark.read.schema(f"{self.schema}, batch long").parquet(*[f"{self.path}/{n}" for n in folders.values()])
+        columns = [c for c in rows.columns if c != "batch"]
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "batch").alias("newest")).select("newest.*")
 
     def latest(self) -> DataFrame:
-        v = self._versions()
-        return self._read(v[-1] if v else None)
+        return self._read(self._folders())
 
     def before(self, batch_id: int) -> DataFrame:
-        v = [x for x in self._versions() if x < batch_id]
-        return self._read(v[-1] if v else None)
+        return self._read(self._folders(batch_id))
 
     def next_version(self) -> int:
-        v = self._versions()
-        return v[-1] + 1 if v else 0
+        return max(self._folders(), default=-1) + 1
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        name = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{self.path}/{name}")
+        self.written.append(name)
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
+        """Save a batch's new and changed rows, one for each key."""
+        folders = self._folders()
+        if batch_id not in folders:
+            self._write(rows, batch_id, "changes")
+        if len(folders) >= MERGE_AFTER:
+            self._write(self.latest(), batch_id, "merged")
+            self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        """Remove what this object wrote before the last merge but one; readers may still hold the rest."""
+        merged = [n for n in self.written if "-merged-" in n]
+        if len(merged) > 1:
+            fs, base = _filesystem(self.path)
+            for name in [n for n in self.written if n < merged[-2]]:
+                fs.delete_dir(f"{base}/{name}")
+                self.written.remove(name)

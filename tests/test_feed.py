@@ -97,14 +97,13 @@ def test_change_events_between_snapshots(spark):
 
 
 def test_mirror_merge_is_idempotent(spark, tmp_path):
-    from lensfold.streaming.feed import WINNER_SCHEMA, apply_changes, read_mirror
-    from lensfold.streaming.versioned import VersionedTable
+    from lensfold.streaming.feed import apply_changes, mirror_table, read_mirror
     t = topic(spark, [
         (0, 0, env("c", 10, after=row(1, "a", "version_1/"))),
         (0, 1, env("c", 11, after=row(2, "a", "version_2/"))),
         (0, 2, env("d", 12, before=row(2, "a", "version_2/"))),
     ])
-    table = VersionedTable(spark, str(tmp_path / "mirror"), WINNER_SCHEMA)
+    table = mirror_table(spark, str(tmp_path / "mirror"))
     apply_changes(t, table, 0)
     first = sorted(read_mirror(spark, str(tmp_path / "mirror")).collect())
     apply_changes(t, table, 1)

@@ -134,3 +134,22 @@ def test_rollup_stream_with_lateness_drops_only_late_windows(spark, tmp_path):
     run()
     got = {r.window_start: (r.samples, r.max_value) for r in read_rollup(spark, f"{work}/state").collect()}
     assert got[t0] == (1, 1.0) and got[t0 + dt.timedelta(minutes=9)] == (2, 3.0)
+
+
+def test_batches_write_only_their_changes(spark, tmp_path, monkeypatch):
+    from lensfold.streaming import versioned
+    monkeypatch.setattr(versioned, "MERGE_AFTER", 3)
+    table = versioned.VersionedTable(spark, str(tmp_path / "t"), "k int, v int", ["k"])
+    want = {}
+    for batch in range(9):
+        new = {batch % 4: batch, 10 + batch: batch}
+        want |= new
+        rows = spark.createDataFrame(list(new.items()), "k int, v int")
+        table.commit(rows, batch)
+        table.commit(rows.withColumn("v", F.lit(-1)), batch)  # run again: the saved rows stay
+        assert dict(map(tuple, table.latest().collect())) == want and table.next_version() == batch + 1
+        changes = next((tmp_path / "t").glob(f"{batch:012d}-changes-*"))
+        assert spark.read.parquet(str(changes)).count() == 2
+    assert not list((tmp_path / "t").glob("000000000000-*"))  # superseded twice
+    fresh = versioned.VersionedTable(spark, str(tmp_path / "t"), "k int, v int", ["k"])
+    assert dict(map(tuple, fresh.latest().collect())) == want
