@@ -2,8 +2,8 @@
 
 Documents are counted by source and exact length.  A source's budget beyond
 whole passes over it is met by choosing how many documents of each length to
-take once more: nearly all by their share, the small rest by a bounded
-knapsack over the length counts.  Which documents of a length are taken is
+take once more: every length by its share, with a bounded knapsack over the
+length counts that makes the sum exact.  Which documents of a length are taken is
 decided by a seeded hash, so reruns agree.
 """
 
@@ -22,7 +22,7 @@ from lensfold.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3.0
-# The rest of a budget that is left to the knapsack.
+# The most words that are left to the knapsack, where documents are not longer.
 KNAPSACK = 50_000
 
 
@@ -56,9 +56,10 @@ def share_out(sizes: dict[str | None, int], weights: Iterable[float] = WEIGHTS,
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths sum up to ``budget``.
 
-    Takes the budget's share of every length, then the longest that still fit,
-    and leaves the last part to a bounded knapsack that comes as near as the
-    remaining counts allow.
+    Short and long documents are taken in proportion.  Of a large budget all but
+    the last part is dealt out by share; the last part, or a small budget, is
+    met by a bounded knapsack that comes as near as the counts allow and, of
+    all ways to do so, keeps close to the shares.
     """
     total = int((lengths * counts).sum())
     take = np.zeros(len(lengths), np.int64)
@@ -66,39 +67,37 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         return take
     if budget >= total:
         return counts.astype(np.int64)
-    take = np.floor(counts * (max(0, budget - KNAPSACK // 2) / total)).astype(np.int64)
-    rest = budget - int((lengths * take).sum())
     order = np.argsort(-lengths)
+    if budget > KNAPSACK:  # what a length's share lacks to a whole document goes to the next shorter one
+        dealt = np.floor(np.cumsum(counts[order] * ((budget - KNAPSACK // 2) / total)))
+        take[order] = np.minimum(np.diff(dealt, prepend=0), counts[order])
+    rest = budget - int((lengths * take).sum())
     for i in order:
         if lengths[i] and rest > KNAPSACK:
             more = min(int(counts[i] - take[i]), (rest - KNAPSACK // 2) // int(lengths[i]))
             take[i] += max(0, more)
             rest -= max(0, more) * int(lengths[i])
-    # Sums that can be reached, as bits; by[s] is the length that first reached s.
-    reached, by, full = 1, np.full(rest + 1, -1), (1 << (rest + 1)) - 1
-    for i in order[::-1]:
-        size, left = int(lengths[i]), int(counts[i] - take[i])
-        if not size or size > rest or not left:
-            continue
-        before, left, some = reached, min(left, rest // size), 1
-        while left:  # 1, 2, 4, ... copies make every number up to ``left``
-            some = min(some, left)
-            reached |= (reached << (size * some)) & full
-            left -= some
+    # Sums that can be reached with the shortest lengths, as bits, for one length more each time.
+    left = counts - take
+    fitting = [int(i) for i in order[::-1] if 0 < lengths[i] <= rest and left[i]]
+    reached, full = [1], (1 << (rest + 1)) - 1
+    for i in fitting:
+        now, size, more, some = reached[-1], int(lengths[i]), min(int(left[i]), rest // int(lengths[i])), 1
+        while more:  # 1, 2, 4, ... copies make every number up to ``more``
+            some = min(some, more)
+            now |= (now << (size * some)) & full
+            more -= some
             some *= 2
-        new = np.unpackbits(np.frombuffer((reached & ~before).to_bytes(rest // 8 + 1, "little"), np.uint8),
-                            bitorder="little")[:rest + 1]
-        by[new == 1] = i
-        if reached >> rest & 1:
-            break
-    at = reached.bit_length() - 1
-    while at:
-        i = by[at]
-        take[i] += 1
-        at -= int(lengths[i])
-        while at and by[at] == i:
-            take[i] += 1
-            at -= int(lengths[i])
+        reached.append(now)
+    at, words, carry = reached[-1].bit_length() - 1, np.cumsum((lengths * left)[fitting]).tolist(), 0.5
+    for n in range(len(fitting) - 1, -1, -1):
+        i, size = fitting[n], int(lengths[fitting[n]])
+        share, most = int(left[i]) * at / words[n] + carry, min(int(left[i]), at // size)
+        near, carry = min(most, int(share)), share % 1
+        some = next(x for away in range(most + 1) for x in (near + away, near - away)
+                    if 0 <= x <= most and reached[n] >> (at - x * size) & 1)
+        take[i] += some
+        at -= some * size
     return take
 
 
