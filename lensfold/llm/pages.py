@@ -4,8 +4,11 @@ The element trees of a host's pages are merged: elements reached by the same
 tags and classes are one node of the host's style tree.  A node whose layout
 and text hardly vary between different pages has low entropy and thus little
 importance; such branches are notices and menus, and are cut from every page.
-Marks that state a role (``nav``, ``footer``, class ``ad`` ...) decide before
-any statistics, and what stands in an ``article`` is never cut as unimportant.
+Tags that state a role (``nav``, ``footer`` ...) decide before any statistics.
+Forms and names like ``ad`` or ``comments`` are weaker evidence: such a branch
+stays if it holds an article or most of the page's text, unless the style tree
+finds it unimportant.  Blocks inside an article are cut where different
+articles of the host repeat their text, but never most of an article.
 
 The tree is a table of counts: pages send a few hashes per node, which Spark
 sums before it shuffles them, so a host with a third of all pages is no burden.
@@ -43,19 +46,22 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 # Elements that end where the next of the same group begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
-# Elements that never hold main text, and words in a class, id or role that say so.
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object", "canvas", *RAW}
+# Elements that never hold main text, and words in a class, id or role that make it unlikely.
+ASIDE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "svg", "object", "canvas", *RAW}
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted related replies reply respond search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
 
+# Elements that no name and no repetition removes, nor what they stand in.
+CONTENT = {"body", "article", "main"}
+
 
 class Node:
     """An open element: its place in the style tree, and whether its text counts."""
 
-    __slots__ = ("parent", "tag", "path", "aside", "main")
+    __slots__ = ("parent", "tag", "path", "aside", "main", "cut", "doubtful", "holds", "size")
 
     def __init__(self, parent: Node | None, tag: str, attributes: str, cut: frozenset[int]):
         names = sorted({w for m in NAMES.finditer(attributes) for w in m[1].strip("\"'").lower().split()}) if attributes else []
@@ -63,9 +69,23 @@ class Node:
         self.path = xxhash.xxh3_64_intdigest(f"{parent.path if parent else 0}/{tag}.{'.'.join(names)}") >> 1
         self.main = bool(parent and parent.main) or tag in ("article", "main")
         words = {w for n in names for w in re.split(r"[-_]", n)}
-        self.aside = bool(parent and parent.aside) or tag in ASIDE or bool(words & ASIDE_WORDS) or (
-            tag == "header" and not self.main) or bool(attributes and HIDDEN.search(attributes)) or (
-            self.path in cut and not self.main)
+        self.aside = bool(parent and parent.aside) or tag in ASIDE or (
+            tag == "header" and not self.main) or bool(attributes and HIDDEN.search(attributes))
+        self.cut = bool(parent and parent.cut) or self.path in cut
+        self.doubtful = tag not in CONTENT and (tag == "form" or bool(words & ASIDE_WORDS))
+        self.holds, self.size = tag in CONTENT and not self.aside, 0
+
+
+def settle(top: Node, texts: list[tuple[Node, str]], nodes: list[Node]) -> None:
+    """Sets aside the doubtful elements that hold neither an article nor most of the text."""
+    for n, text in texts:
+        if not n.aside:
+            n.size += len(text.strip())
+    for n in reversed(nodes):
+        n.parent.size += n.size
+        n.parent.holds |= n.holds
+    for n in nodes:
+        n.aside = n.aside or n.parent.aside or (n.doubtful and not n.holds and 2 * n.size <= top.size)
 
 
 def read_page(page: str, cut: frozenset[int] = frozenset()) -> tuple[list[tuple[Node, str]], list[Node]]:
@@ -111,6 +131,7 @@ def read_page(page: str, cut: frozenset[int] = frozenset()) -> tuple[list[tuple[
             nodes.append(node)
         if tag not in INLINE:
             texts.append((node, " "))
+    settle(top, texts, nodes)
     return texts, nodes
 
 
@@ -119,42 +140,51 @@ def main_text(page: str | None, cut: frozenset[int] = frozenset()) -> str:
     if not page:
         return ""
     texts = [(n, t) for n, t in read_page(page, cut)[0] if not n.aside]
-    inside = " ".join("".join(t for n, t in texts if n.main).split())
-    return inside or " ".join("".join(t for _, t in texts).split())
+    article, inside, outside = (" ".join("".join(some).split()) for some in (
+        (t for n, t in texts if n.main), (t for n, t in texts if n.main and not n.cut), (t for n, t in texts if not n.cut)))
+    return (inside if 2 * len(inside) >= len(article) else article) or outside
+
 
+def node_digests(page: str | None) -> dict[int, tuple[int, int, int]]:
+    """For each style tree node of a page: digests of what it stands in, its layout and its text.
 
-def node_digests(page: str | None) -> dict[int, tuple[int, int]]:
-    """For each style tree node of a page outside articles: digests of its layout and its text."""
+    A block in an article stands in the articles' text, all else in the page.
+    Words inside a line of an article are not judged, nor is its layout.
+    """
+    whole, article = crc32((page or "").encode("utf-8", "replace")), 0
     layout: dict[int, int] = {}
     content: dict[int, int] = {}
+    inside: set[int] = set()
     texts, nodes = read_page(page or "")
     for n in nodes:
-        if not n.aside and not n.main:
+        if not n.aside and not (n.main and (n.tag in INLINE or n.tag in CONTENT)):
             layout.setdefault(n.path, 0)
-        if n.parent.path in layout:
+            if n.main:
+                inside.add(n.path)
+        if n.parent.path in layout and n.parent.path not in inside:
             layout[n.parent.path] = crc32(n.tag.encode(), layout[n.parent.path])
     for n, text in texts:
         words = " ".join(text.split()).encode("utf-8", "replace")
+        if n.main and not n.aside:
+            article = crc32(words, article)
         while words and n is not None:
             if n.path in layout:
                 content[n.path] = crc32(words, content.get(n.path, 0))
             n = n.parent
-    return {path: (x, content.get(path, 0)) for path, x in layout.items()}
+    return {path: (article if path in inside else whole, x, content.get(path, 0)) for path, x in layout.items()}
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """``(host, cut)``: the nodes of each host's style tree that carry no information.
 
     A node's importance is the entropy of its layouts and texts, relative to
-    that of the pages it stands on; copies of one page therefore prove nothing.
+    that of the pages or articles it stands in; copies of one therefore prove nothing.
     """
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page in zip(batch.host, batch.html, strict=True):
-                whole = crc32((page or "").encode("utf-8", "replace"))
-                rows += [(host, path, kind, value) for path, (layout, text) in node_digests(page).items()
-                         for kind, value in enumerate((whole, layout, text))]
+                rows += [(host, path, kind, value) for path, found in node_digests(page).items() for kind, value in enumerate(found)]
             yield pd.DataFrame(rows, columns=["host", "path", "kind", "digest"])
 
     counted = pages.select("host", "html").mapInPandas(digests, "host string, path long, kind int, digest long") \
