@@ -17,10 +17,10 @@ from lensfold.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts in no known language: null, without a letter, or without a clear best language."""
+    """Drops texts in no known language: null, or without a letter."""
     model = language.learn(docs)
     return docs.withColumn("__p", language.language_of(spark, "text", model)).where(
-        (F.col("__p.lang_pred") != language.UNKNOWN) & (F.col("__p.score") >= 0.5)).drop("__p")
+        F.col("__p.lang_pred") != language.UNKNOWN).drop("__p")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
