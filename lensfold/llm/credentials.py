@@ -1,7 +1,7 @@
 """Secret scans: find what looks like a credential, then drop false positives.
 
-Candidates are tokens of eight or more characters with a digit.  A random
-forest, trained from labelled findings, tells credentials from card numbers,
+Candidates are tokens of eight or more characters with a digit, and whatever is
+assigned to a name like ``password``.  A random forest, trained from labelled findings, tells credentials from card numbers,
 digests, dates and identifiers by length, changes between kinds of
 characters, how much of the token dictionary words cover, the path, and the
 neighbouring words.  Everything runs as DataFrame expressions and Spark ML.
@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from lensfold.sources.tables import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+={0,2}"
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+(?:={1,2}(?![^\s\"',;.)]))?"
+NAMED = (r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|auth|bearer|credentials?|(?:api|access|private|secret)[_ -]?key)"
+         r"[\"']?[ \t]{0,8}[:=]{1,2}>?[ \t]{0,8}")
+# Values in quotes up to the closing quote, others up to white space; the first look back is a quick one.
+ASSIGNED = (rf"(?<=[:=> \t\"'])(?:(?<=[:=>][ \t]{{0,8}}\")(?<={NAMED}\")[^\"\r\n]+(?=\")|(?<=[:=>][ \t]{{0,8}}')(?<={NAMED}')[^'\r\n]+(?=')"
+            rf"|(?<=[:=>][ \t]{{0,8}})(?<={NAMED})[^\s\"'](?:[^\s\"']*[^\s\"',;.)])?)")
+CANDIDATE = f"{ASSIGNED}|{TOKEN}"
 # Text kept on either side of a candidate.
 CONTEXT = 40
 # Words that name things in code, files and pages rather than occur by chance.
@@ -33,7 +39,7 @@ DICTIONARY = ("account address admin archive article author backup build cache c
               "screen section serial series server service session small source staff start state status step style "
               "summary system table target task test text theme thumb time title topic track type update upload user "
               "value version video view volume week width window year").split()
-CREDENTIAL_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_ -]?key|access[_ -]?key|auth|bearer|credential|private[_ -]?key)\W*$"
+CREDENTIAL_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_ -]?key|(access|private|secret)[_ -]?key|auth|bearer|credentials?)\W*$"
 OTHER_WORDS = r"(?i)\b(sha-?\d*|md5|commit|checksum|digest|hash|revision|uuid|isbn|doi|phone|tel|call|card|invoice|order|on|since|version|file|page)\W*$"
 PATH_WORDS = r"(?i)(test|example|sample|fixture|mock|docs?|lock|vendor)"
 
@@ -72,8 +78,11 @@ def candidates(docs: DataFrame, text: str = "text", key: str = "doc_id", path: s
     found = found.select("key", "path", "copy", "at", F.col("p.token").alias("token"), F.length("p.before").alias("gap"),
                          F.right("p.before", F.lit(CONTEXT)).alias("left"), F.left("p.after", F.lit(CONTEXT)).alias("right")).distinct()
     upto = Window.partitionBy("key", "copy", "path").orderBy("at")
-    return found.select("key", (F.sum(F.col("gap") + F.length("token")).over(upto) - F.length("token")).alias("start"),
-                        "token", "left", "right", "path")
+    # Each neighbour has a character at least, so that these hold the whole context.
+    near = lambda first, last, *parts: F.array_join(F.collect_list(F.concat(*parts)).over(upto.rowsBetween(first, last)), "")
+    return found.select("key", (F.sum(F.col("gap") + F.length("token")).over(upto) - F.length("token")).alias("start"), "token",
+                        F.right(F.concat(near(-CONTEXT, -1, "left", F.right("token", F.lit(CONTEXT))), "left"), F.lit(CONTEXT)).alias("left"),
+                        F.left(F.concat("right", near(1, CONTEXT, F.left("token", F.lit(CONTEXT)), "right")), F.lit(CONTEXT)).alias("right"), "path")
 
 
 def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
@@ -92,6 +101,8 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     prose = pick("p", "and then the ", "le ou de la ", "over it. ", "und der ", "", "que los ")
     assigned = pick("n", "password", "token", "secret", "api_key", "passwd", "auth_token", "access_key")
     sign = pick("s", " = \"", "=", ": ", ":\"", " = '", " ")
+    letters = F.translate(noise("l"), "0123456789abcdef", "etaoinshrdlucmfw")
+    quoted = pick("s", " = \"", ": \"", "='", "\": \"")
     kinds = [  # token, text to its left, secret
         (longer(noise("a"), 12, 64), F.concat(prose, assigned, sign), 1),
         (longer(base64, 12, 43), F.concat(prose, assigned, sign), 1),
@@ -99,6 +110,12 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         (F.concat(pick("k", "ghp_", "sk_live_", "xoxb-", "glpat-", "eyJ"), longer(base64, 20, 40)), prose, 1),
         (F.concat(word, F.substring(digits, 1, 4)), F.concat(prose, pick("n", "password", "passwd", "pwd"), sign), 1),
         (F.upper(longer(base64, 16, 40)), F.concat(prose, pick("q", "", "key ")), 1),
+        (F.concat(F.substring(letters, 1, 6), F.substring(digits, 1, 1)), F.concat(prose, assigned, sign), 1),
+        (longer(letters, 5, 12), F.concat(prose, assigned, quoted), 1),
+        (F.concat(F.substring(letters, 1, 7), pick("g", "-", " ", "_", "."), F.substring(letters, 9, 5), pick("g", "-", " ", "_", "."), F.substring(letters, 20, 7)),
+         F.concat(prose, assigned, quoted), 1),
+        (longer(letters, 2, 10), F.concat(prose, assigned, pick("s", ": ", " = ", "=")), 0),
+        (F.concat(word, pick("j", ".", "_", "("), pick("v", *DICTIONARY[::-1]), pick("e", "", "()")), F.concat(prose, assigned, pick("s", ": ", " = ", "=")), 0),
         (F.substring(digits, 1, 16), prose, 0),
         (F.concat(F.substring(digits, 1, 3), F.lit("-"), F.substring(digits, 5, 4)), F.concat(prose, F.lit("+1 ("), F.substring(digits, 9, 3), F.lit(") ")), 0),
         (longer(digits, 8, 20), F.concat(prose, pick("o", "invoice ", "order no. ", "isbn ", "", "call ")), 0),
@@ -143,12 +160,16 @@ def scan(docs: DataFrame, model: PipelineModel, threshold: float = 0.5, text: st
 def redact(docs: DataFrame, findings: DataFrame, mark: str = "[SECRET]", text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with every found token replaced by ``mark``; all rows stay.
 
+    Tokens that are words or short are replaced only where they are candidates.
     Only texts with a candidate meet the findings, so most never move.  Rows that
     share a key, or have none, are cleaned of each other's tokens too.
     """
     tokens = findings.groupBy(F.col(key).alias("__key")).agg(F.sort_array(F.collect_set("token"), asc=False).alias("__tokens"))
     doubtful = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
-    clean = F.aggregate("__tokens", F.col(text), lambda done, token: F.replace(done, token, F.lit(mark)))
+    placed = F.array_join(F.zip_with(
+        F.split(text, CANDIDATE, -1), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
+        lambda before, token: F.concat(before, F.when(F.array_contains("__tokens", token), F.lit(mark)).otherwise(F.coalesce(token, F.lit(""))))), "")
+    clean = F.aggregate(F.filter("__tokens", lambda token: token.rlike(f"^{TOKEN}$")), placed, lambda done, token: F.replace(done, token, F.lit(mark)))
     changed = docs.where(doubtful).join(tokens, F.col(key).eqNullSafe(F.col("__key")), "left")
     return docs.where(~doubtful).unionByName(changed.withColumn(text, F.coalesce(clean, text)).drop("__key", "__tokens"))
 
