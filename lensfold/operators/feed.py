@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensfold.operators.ordering import with_neighbour
+from lensfold.functions.names import serving_version
+from lensfold.operators.ordering import with_neighbour, with_running_max
 from lensfold.sources.changelog import DEFAULT_TABLES, captured_changes
 from lensfold.sources.tables import ROW_SCHEMA
 
@@ -16,6 +17,10 @@ UPSERT_OPS = ("c", "r", "u")
 # Offsets per bucket when walking a partition in parallel.
 OFFSET_BUCKET = 1 << 20
 
+# Training runs, a table captured on the same feed.
+RUN_TABLES = ("public.train_runs",)
+RUN_SCHEMA = "struct<id:bigint,run_name:string,dataset:string,started_at:bigint>"
+
 
 def _position():
     return F.struct(*[F.col(c) for c in FEED_ORDER])
@@ -42,14 +47,14 @@ def latest_change(records: DataFrame, tables=DEFAULT_TABLES) -> DataFrame:
     return best.select("dataset", "b.path", "b.id", "b.op", "b.lsn")
 
 
-def change_winners(records: DataFrame, tables=DEFAULT_TABLES) -> DataFrame:
+def change_winners(records: DataFrame, tables=DEFAULT_TABLES, row_schema: str = ROW_SCHEMA) -> DataFrame:
     """Per row id, the change that decides its current state.
 
     A change's id is ``after.id``, or ``before.id`` for a delete.  The winner
     is the change latest in feed order, so redelivered copies and records
     arriving out of order change nothing.
     """
-    changes = captured_changes(records, tables).where(F.col("op").isin(*UPSERT_OPS, "d"))
+    changes = captured_changes(records, tables, row_schema).where(F.col("op").isin(*UPSERT_OPS, "d"))
     rid = F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id"))
     keyed = changes.select(rid.alias("id"), "op", "after", *FEED_ORDER).where(F.col("id").isNotNull())
     return keyed.groupBy("id").agg(
@@ -69,6 +74,30 @@ def changelog_apply(records: DataFrame, tables=DEFAULT_TABLES) -> DataFrame:
     return mirror_rows(change_winners(records, tables))
 
 
+def training_run_lineage(records: DataFrame, folder_log: DataFrame) -> DataFrame:
+    """Every training run with the version of its dataset that was the newest logged when it started.
+
+    ``log_id, path, version`` belong to the log row with the greatest id among
+    the dataset's rows written by then; they are null if there is none or the
+    run names no dataset or time.  Runs and log rows form one sequence per
+    dataset, along which the greatest id is carried.
+    """
+    runs = change_winners(records, RUN_TABLES, RUN_SCHEMA).where("op <> 'd'").select(
+        F.col("id").alias("run_id"), "after.run_name", "after.dataset",
+        F.timestamp_micros("after.started_at").alias("started_at"))
+    placed = F.col("dataset").isNotNull() & F.col("started_at").isNotNull()
+    entry = F.struct("id", "path")
+    sequence = runs.where(placed).withColumn("entry", F.lit(None).cast("struct<id:bigint,path:string>")).unionByName(
+        folder_log.where("dataset IS NOT NULL AND created_at IS NOT NULL").select(
+            F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("string").alias("run_name"), "dataset",
+            F.col("created_at").alias("started_at"), entry.alias("entry")))
+    day = F.floor(F.unix_seconds("started_at") / 86_400)
+    found = with_running_max(sequence, ["dataset"], F.col("started_at"), day, F.col("entry"), "newest").where("run_id IS NOT NULL")
+    rows = found.drop("entry").unionByName(runs.where(~placed), allowMissingColumns=True)
+    return rows.select("run_id", "run_name", "dataset", "started_at", F.col("newest.id").alias("log_id"), "newest.path",
+                       serving_version("newest.path").alias("version"))
+
+
 def feed_offset_gaps(records: DataFrame) -> DataFrame:
     """Maximal runs of absent offsets between the least and greatest present."""
     offsets = records.select("topic", "partition", "offset").distinct()
@@ -207,3 +236,22 @@ FROM folder_log l FULL OUTER JOIN ({CHANGELOG_APPLY_SQL}) m ON l.id = m.id
 WHERE l.id IS NULL OR m.id IS NULL OR l.dataset IS DISTINCT FROM m.dataset OR l.path IS DISTINCT FROM m.path
       OR l.created_at IS DISTINCT FROM m.created_at
 """
+
+TRAINING_RUN_LINEAGE_SQL = r"""
+WITH t AS (SELECT "partition", "offset", TRY(decode(value)) AS txt FROM changelog),
+k AS (SELECT *, json_extract_string(txt, '$.op') AS op, TRY_CAST(json_extract(txt, '$.source.lsn') AS BIGINT) AS lsn FROM t
+      WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt, '$.op') = 'VARCHAR' AND json_type(txt, '$.source') = 'OBJECT'
+            AND json_extract_string(txt, '$.source.schema') || '.' || json_extract_string(txt, '$.source.table') = 'public.train_runs'),
+c AS (SELECT *, CASE WHEN op = 'd' THEN json_extract(txt, '$.before') ELSE json_extract(txt, '$.after') END AS img
+      FROM k WHERE op IN ('c', 'r', 'u', 'd')),
+w AS (SELECT TRY_CAST(json_extract(img, '$.id') AS BIGINT) AS run_id, op, img, row_number() OVER (
+        PARTITION BY TRY_CAST(json_extract(img, '$.id') AS BIGINT) ORDER BY lsn DESC NULLS LAST, "partition" DESC, "offset" DESC) AS rn FROM c),
+r AS (SELECT run_id, json_extract_string(img, '$.run_name') AS run_name, json_extract_string(img, '$.dataset') AS dataset,
+             make_timestamp(TRY_CAST(json_extract(img, '$.started_at') AS BIGINT))::TIMESTAMPTZ AS started_at
+      FROM w WHERE rn = 1 AND op <> 'd' AND run_id IS NOT NULL),
+n AS (SELECT r.*, (SELECT max(id) FROM folder_log l WHERE l.dataset = r.dataset AND l.created_at <= r.started_at) AS log_id FROM r)
+SELECT run_id, run_name, n.dataset, started_at, log_id, l.path,
+       CASE WHEN regexp_matches(l.path, 'version_([0-9]+)/?$')
+            THEN TRY_CAST(regexp_extract(l.path, 'version_([0-9]+)/?$', 1) AS BIGINT) END AS version
+FROM n LEFT JOIN folder_log l ON l.id = n.log_id
+"""

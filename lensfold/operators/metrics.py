@@ -8,17 +8,19 @@ which names each job keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensfold.functions.times import utc_floor
 from lensfold.operators.joins import broadcast_if_small
-from lensfold.operators.ordering import with_neighbour
+from lensfold.operators.ordering import with_neighbour, with_running_max
 
 SERIES = ("job", "instance", "name", "labels")
 SAMPLE_COLUMNS = ("job", "instance", "name", "labels", "ts", "value")
 DEFAULT_INTERVAL_S = 15
 EXPECTED_BROKERS = 3
+# A label in exposition form; a backslash keeps the character behind it within the value.
+LABEL = r'([A-Za-z_][A-Za-z0-9_]*)\s*=\s*"((?:[^"\\]|\\.)*)"'
 # Scrape configurations are small; beyond this many jobs the rule is joined
 # instead of compiled into the plan.
 INLINE_JOB_LIMIT = 1_000
@@ -26,11 +28,6 @@ INLINE_JOB_LIMIT = 1_000
 SERIES_BUCKET_S = 86_400
 
 
-def _anchored(pattern: Column) -> Column:
-    # The keep rule matches the whole name.
-    return F.concat(F.lit(r"\A(?:"), pattern, F.lit(r")\z"))
-
-
 def metric_allowlist(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """Samples whose name the job's keep rule allows; unknown jobs are dropped.
 
@@ -110,6 +107,39 @@ def counter_rate(samples: DataFrame) -> DataFrame:
     return agg.withColumn("rate", F.col("increase") / F.col("seconds"))
 
 
+def label_value(labels: Column | str, name: str) -> Column:
+    """The value of one label, null without it: ``{cpu="0",mode="idle"}`` and ``mode`` give ``idle``.
+
+    Labels may come in any order.  Escaped quotes, backslashes and line ends are resolved.
+    """
+    names, values = (F.regexp_extract_all(labels, F.lit(LABEL), F.lit(i)) for i in (1, 2))
+    raw = F.try_element_at(values, F.nullif(F.array_position(names, name).cast("int"), F.lit(0)))
+    plain = F.replace(F.replace(F.replace(raw, F.lit(r"\\"), F.lit("\0")), F.lit(r"\n"), F.lit("\n")), F.lit(r"\""), F.lit('"'))
+    return F.replace(plain, F.lit("\0"), F.lit("\\"))
+
+
+def host_utilisation(samples: DataFrame) -> DataFrame:
+    """Processor share, least available memory and network receive rate per machine and UTC minute.
+
+    ``cpu_busy`` is the share of processor seconds not spent idle, null for a
+    minute without an idle series; counter resets are handled as in
+    ``counter_rate``.  All three parts meet in one aggregation.
+    """
+    cpu, network, memory = "node_cpu_seconds_total", "node_network_receive_bytes_total", "node_memory_MemAvailable_bytes"
+    keys = ["job", "instance", "window_start"]
+    rates = counter_rate(samples.where(F.col("name").isin(cpu, network)))
+    idle = F.coalesce(label_value("labels", "mode") == "idle", F.lit(False))
+    of_cpu = F.col("name") == cpu
+    parts = rates.select(*keys, F.when(of_cpu, F.col("increase")).alias("spent"), F.when(of_cpu & idle, F.col("increase")).alias("idle"),
+                         F.when(~of_cpu, F.col("rate")).alias("received")).unionByName(
+        samples.where((F.col("name") == memory) & ~F.isnan("value")).select(
+            "job", "instance", utc_floor("ts", 60).alias("window_start"), F.col("value").alias("available")), allowMissingColumns=True)
+    busy = F.sum(F.when(F.col("idle").isNull(), F.col("spent")).otherwise(0.0))
+    share = F.when(F.count("idle") > 0, F.try_divide(busy, F.sum("spent")))
+    return parts.groupBy(*keys).agg(share.alias("cpu_busy"), F.min("available").alias("memory_available"),
+                                    F.sum("received").alias("receive_rate"))
+
+
 def scrape_gaps(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """Consecutive scrapes of a series further apart than twice the interval."""
     ts = _series_days(samples.select(*SERIES, "ts")).distinct()
@@ -151,16 +181,16 @@ def broker_outages(samples: DataFrame, expected: float = EXPECTED_BROKERS,
 
     A run ends at the first later sample back at the expected count.  Each
     low sample finds that sample as its run's end; the samples sharing an
-    end form one run, so runs come out of one grouping.  The ordered window
-    is per reporting instance, whose series has one sample per scrape.
+    end form one run, so runs come out of one grouping.  An instance's history
+    is searched day by day.
     """
     s = _one_per_ts(samples.where(F.col("name") == metric), ["instance"], F.min)
     low = F.col("value") < F.lit(float(expected))
-    # Newest first, the running minimum of healthy timestamps is the first
-    # healthy sample at or after each row: a growing frame, linear per instance.
-    w = Window.partitionBy("instance").orderBy(F.col("ts").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    marked = s.withColumn("end", F.min(F.when(~low, F.col("ts"))).over(w))
+    # Going back in time, the greatest negated time of a healthy sample is that
+    # of the first healthy sample at or after each row.
+    back = -F.unix_micros("ts")
+    marked = with_running_max(s, ["instance"], back, F.floor(back / (SERIES_BUCKET_S * 1_000_000)), F.when(~low, back), "end").withColumn(
+        "end", F.timestamp_micros(-F.col("end")))
     runs = marked.where(low).groupBy("instance", "end").agg(
         F.min("ts").alias("start"), F.min("value").alias("min_brokers"),
         F.count(F.lit(1)).alias("samples"))
@@ -223,3 +253,15 @@ METRIC_QUANTILES_COUNTS_SQL = f"""
 SELECT job, name, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, count(*) AS n
 FROM ({METRIC_ALLOWLIST_SQL}) WHERE lower(value::VARCHAR) NOT IN ('nan', '-nan') GROUP BY ALL
 """
+
+HOST_UTILISATION_SQL = f"""
+WITH r AS (SELECT *, name = 'node_cpu_seconds_total' AS cpu, regexp_matches(labels, '[{{,]\\s*mode="idle"') AS idle FROM ({COUNTER_RATE_SQL})
+           WHERE name IN ('node_cpu_seconds_total', 'node_network_receive_bytes_total')),
+a AS (SELECT job, instance, window_start,
+             CASE WHEN count(*) FILTER (cpu AND idle) > 0 AND sum(increase) FILTER (cpu) <> 0
+                  THEN coalesce(sum(increase) FILTER (cpu AND NOT idle), 0) / sum(increase) FILTER (cpu) END AS cpu_busy,
+             sum(rate) FILTER (NOT cpu) AS receive_rate FROM r GROUP BY ALL),
+m AS (SELECT job, instance, to_timestamp(floor(epoch(ts) / 60) * 60) AS window_start, min(value) AS memory_available FROM metric_samples
+      WHERE name = 'node_memory_MemAvailable_bytes' AND lower(value::VARCHAR) NOT IN ('nan', '-nan') GROUP BY ALL)
+SELECT job, instance, window_start, cpu_busy, memory_available, receive_rate FROM a FULL JOIN m USING (job, instance, window_start)
+"""

@@ -50,6 +50,10 @@ def changelog_apply_job(spark, base, mirror=None):
     return read_mirror(spark, mirror)
 
 
+def training_run_lineage_job(spark, base):
+    return feed.training_run_lineage(_t(spark, base, "changelog"), _t(spark, base, "folder_log"))
+
+
 def feed_offset_gaps_job(spark, base):
     return feed.feed_offset_gaps(_t(spark, base, "changelog"))
 
@@ -227,6 +231,12 @@ def duplicate_images_job(spark, base):
     return audits.duplicate_images(_t(spark, base, "serving_objects"))
 
 
+def dataset_status_job(spark, base):
+    from lensfold.operators.status import dataset_status
+    return dataset_status(*(_t(spark, base, t) for t in (
+        "raw_images", "landing_objects", "serving_objects", "folder_log", "changelog")))
+
+
 def late_uploads_job(spark, base):
     return audits.late_uploads(_t(spark, base, "landing_objects"), _t(spark, base, "folder_log"))
 
@@ -293,6 +303,10 @@ def counter_rate_job(spark, base):
     return metrics.counter_rate(_t(spark, base, "metric_samples"))
 
 
+def host_utilisation_job(spark, base):
+    return metrics.host_utilisation(_t(spark, base, "metric_samples"))
+
+
 def scrape_gaps_job(spark, base):
     return metrics.scrape_gaps(_t(spark, base, "metric_samples"), _t(spark, base, "scrape_jobs"))
 
@@ -397,6 +411,16 @@ def release_cycle_job(spark, base, as_of=AS_OF):
                          _log_copy(spark, base, run), outbox, f"{run}/serving", run, as_of, inventory_bytes=True)
 
 
+def release_repair_job(spark, base):
+    """Repair each dataset's newest logged version; the time of the repair is now."""
+    import datetime as dt
+
+    from lensfold.plans.repair import repair_releases
+    run = _run_dir(spark, "repair")
+    return repair_releases(_t(spark, base, "landing_objects"), _t(spark, base, "serving_objects"), _t(spark, base, "folder_log"),
+                           f"{run}/serving", run, dt.datetime.now(dt.timezone.utc), inventory_bytes=True).report.drop("error")
+
+
 def annotation_write_job(spark, base):
     from lensfold.operators.annotate import annotation_rows
     from lensfold.sinks.documents import read_documents, write_documents

@@ -51,6 +51,18 @@ class Promotion:
     status: DataFrame
 
 
+def copied_objects(plan: DataFrame, status: DataFrame, as_of) -> DataFrame:
+    """The new inventory rows of the datasets that were copied whole."""
+    return plan.join(status.where("status <> 'copied'").select("dataset").distinct(), "dataset", "left_anti").select(
+        "dataset", F.col("target_key").alias("key"), "length", instant(as_of).alias("modified_at"), "etag", "content")
+
+
+def with_copies(serving: DataFrame, copies: DataFrame) -> DataFrame:
+    """The serving inventory after objects were copied there, replacing those of the same key."""
+    kept = serving.join(copies.select("dataset", "key"), ["dataset", "key"], "left_anti")
+    return kept.select("dataset", "key", "length", "modified_at", "etag", "content").unionByName(copies)
+
+
 def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scratch: str,
                    as_of, raise_on_failure: bool = True, landing_root: str | None = None,
                    inventory_bytes: bool = False, decided: DataFrame | None = None) -> Promotion:
@@ -81,9 +93,7 @@ def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scr
         "dataset", "source_folder", "target_folder", F.col("version").cast("long"),
         F.coalesce("objects", F.lit(0)).cast("long").alias("objects"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
-    at = instant(as_of)
-    copies = plan.join(done.select("dataset"), "dataset", "left_semi").select(
-        "dataset", F.col("target_key").alias("key"), "length", at.alias("modified_at"), "etag", "content")
+    copies = copied_objects(plan, status, as_of)
     if raise_on_failure:
         bad = failed.limit(20).collect()
         if bad:
@@ -93,7 +103,8 @@ def promote_latest(landing: DataFrame, log: ParquetTable, serving_root: str, scr
 
 def release_cycle(landing: DataFrame, serving: DataFrame, log: ParquetTable, outbox: ParquetTable,
                   serving_root: str, scratch: str, as_of, landing_root: str | None = None,
-                  inventory_bytes: bool = False, unfinished: DataFrame | None = None) -> DataFrame:
+                  inventory_bytes: bool = False, unfinished: DataFrame | None = None,
+                  decided: DataFrame | None = None) -> DataFrame:
     """The daily run: promote, log, annotate each promoted version, then announce.
 
     A failed copy or document stops its dataset, not the others, and is saved in
@@ -101,16 +112,15 @@ def release_cycle(landing: DataFrame, serving: DataFrame, log: ParquetTable, out
     run promotes again what was not copied.  Versions without documents are
     logged already: give it that table as ``unfinished``, and it annotates and
     announces them too, unless the dataset has a newer version by then.
+    ``decided`` holds the promotions to make, if they are decided already.
     """
     promo = promote_latest(landing, log, serving_root, scratch, as_of, raise_on_failure=False,
-                           landing_root=landing_root, inventory_bytes=inventory_bytes)
+                           landing_root=landing_root, inventory_bytes=inventory_bytes, decided=decided)
     targets = promo.promoted.select("dataset", F.col("target_folder").alias("path"))
     if unfinished is not None:
         targets = targets.unionByName(unfinished.where("step = 'annotate'").select("dataset", "path").join(
             targets.select("dataset"), "dataset", "left_anti"))
-    kept = serving.join(promo.copies.select("dataset", "key"), ["dataset", "key"], "left_anti")  # not replaced
-    served = kept.select("dataset", "key", "length", "modified_at", "etag", "content").unionByName(promo.copies)
-    rows = annotation_rows(served, targets)
+    rows = save_once(annotation_rows(with_copies(serving, promo.copies), targets), f"{scratch}/rows")
     shells = targets.select("dataset", F.col("path").alias("ver_Info")).withColumn(
         "type", F.explode(F.array(F.lit("train"), F.lit("test"))))
     written = save_once(write_documents(rows, shells, serving_root, f"{scratch}/documents", report_failures=True),

@@ -11,6 +11,7 @@ key again.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -26,7 +27,7 @@ OBJECTS_PER_TASK = 2_000
 COPY_CHUNK = 8 << 20
 
 STATUS_SCHEMA = ("dataset string, key string, source_path string, status string, bytes long, "
-                 "error string, seconds double")
+                 "error string, seconds double, md5 string")
 
 
 def _filesystem(root: str):
@@ -90,15 +91,16 @@ def _source(path: str):
     return fs, f"{base.rstrip('/')}/{key}"
 
 
-def _copy_whole(source: str, fs, path: str) -> int:
-    """Stream the file at ``source`` (a path or URI) into an object; its size in bytes."""
+def _copy_whole(source: str, fs, path: str) -> tuple[int, str]:
+    """Stream the file at ``source`` (a path or URI) into an object; its size in bytes and its MD5."""
     src_fs, src = _source(source)
-    size = 0
+    size, digest = 0, hashlib.md5(usedforsecurity=False)
     with src_fs.open_input_stream(src) as data, ObjectWriter(fs, path) as out:
         while piece := data.read(COPY_CHUNK):
             out.write(piece)
+            digest.update(piece)
             size += len(piece)
-    return size
+    return size, digest.hexdigest()
 
 
 def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None = None,
@@ -110,7 +112,8 @@ def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None
     cannot be read is a failure.  Where only inventories are at hand,
     ``inventory_bytes`` writes the leading bytes they captured instead: the plan
     then also holds ``content`` and ``length``, the source object's size.  A
-    failure is reported in its row and does not stop the other copies.  Copies are I/O-bound, so each task runs
+    failure is reported in its row and does not stop the other copies.  ``md5`` is the checksum of the bytes
+    written, taken while they are copied.  Copies are I/O-bound, so each task runs
     ``threads`` of them at a time; with ``objects_per_task`` the plan is
     first spread over at least one task per core and so that no task holds
     more objects than that.  The result
@@ -123,20 +126,21 @@ def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None
         import pyarrow.fs as pafs
         t0 = time.perf_counter()
         try:
-            target = f"{base}/{r.dataset}/{r.key}"
+            target, md5 = f"{base}/{r.dataset}/{r.key}", None
             if r.key.endswith("/") and isinstance(fs, pafs.LocalFileSystem):
                 # A folder marker: on a file system the folder itself.
                 fs.create_dir(target.rstrip("/"), recursive=True)
                 size = 0
             elif inventory_bytes:
-                write_bytes(fs, target, bytes(r.content) if r.content is not None else b"")
-                size = r.length
+                data = bytes(r.content) if r.content is not None else b""
+                write_bytes(fs, target, data)
+                size, md5 = r.length, hashlib.md5(data, usedforsecurity=False).hexdigest()
             else:
-                size = _copy_whole(r.source_path, fs, target)
-            return (r.dataset, r.key, r.source_path, "copied", int(size), None, time.perf_counter() - t0)
+                size, md5 = _copy_whole(r.source_path, fs, target)
+            return (r.dataset, r.key, r.source_path, "copied", int(size), None, time.perf_counter() - t0, md5)
         except Exception as e:  # reported per object, the run goes on
             return (r.dataset, r.key, r.source_path, "failed", 0, f"{type(e).__name__}: {e}",
-                    time.perf_counter() - t0)
+                    time.perf_counter() - t0, None)
 
     def run(batches):
         from concurrent.futures import ThreadPoolExecutor
@@ -147,7 +151,7 @@ def copy_objects(plan: DataFrame, target_root: str, objects_per_task: int | None
             for pdf in batches:
                 out = list(pool.map(lambda r: copy_one(fs, base, r), pdf.itertuples(index=False)))
                 yield pd.DataFrame(out, columns=["dataset", "key", "source_path", "status", "bytes",
-                                                 "error", "seconds"])
+                                                 "error", "seconds", "md5"])
 
     cols = plan.select("dataset", "key", F.col("source_path").cast("string"), *(
         ["content", F.col("length").cast("long")] if inventory_bytes else []))

@@ -74,8 +74,8 @@ def _kind(v: Column) -> Column:
     return F.when(v.isNotNull(), F.upper(F.substring_index(F.schema_of_variant(v), "<", 1)))
 
 
-def decode_envelopes(records: DataFrame) -> DataFrame:
-    """Parse each record's value into a typed change envelope.
+def decode_envelopes(records: DataFrame, row_schema: str = ROW_SCHEMA) -> DataFrame:
+    """Parse each record's value into a typed change envelope, with row images of ``row_schema``.
 
     ``status`` is ``tombstone`` for a null value, ``corrupt`` when the value
     is not UTF-8 text of a JSON object holding a string ``op`` and an object
@@ -101,7 +101,7 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
 
     def row_image(path: str) -> Column:
         img = F.try_variant_get(v, path, "variant")
-        return F.when(ok & (_kind(img) == "OBJECT"), F.try_variant_get(v, path, ROW_SCHEMA))
+        return F.when(ok & (_kind(img) == "OBJECT"), F.try_variant_get(v, path, row_schema))
 
     schema_name = field("$.source.schema", "string")
     table_name = field("$.source.table", "string")
@@ -130,10 +130,10 @@ def changelog_quarantine(records: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "status", "value_text"))
 
 
-def captured_changes(records: DataFrame, tables: Iterable[str] = DEFAULT_TABLES) -> DataFrame:
+def captured_changes(records: DataFrame, tables: Iterable[str] = DEFAULT_TABLES, row_schema: str = ROW_SCHEMA) -> DataFrame:
     """Well-formed changes of the listed ``schema.table`` names only."""
     tables = list(tables)
-    decoded = decode_envelopes(records)
+    decoded = decode_envelopes(records, row_schema)
     keep = (F.col("status") == "ok") & (F.col("source_table").isin(tables) if tables else F.lit(False))
     return decoded.where(keep).drop("status", "value_text")
 

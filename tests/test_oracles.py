@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from lensfold.operators import audits, feed, folders, metrics, splits
+from lensfold.operators import audits, feed, folders, metrics, splits, status
 from lensfold.plans import jobs
 from tests.compare import assert_same
 
@@ -45,6 +45,9 @@ CASES = [
     (jobs.landing_serving_reconcile_job, audits.LANDING_SERVING_RECONCILE_SQL),
     (jobs.late_uploads_job, audits.LATE_UPLOADS_SQL),
     (jobs.duplicate_images_job, audits.DUPLICATE_IMAGES_SQL),
+    (jobs.training_run_lineage_job, feed.TRAINING_RUN_LINEAGE_SQL),
+    (jobs.host_utilisation_job, metrics.HOST_UTILISATION_SQL),
+    (jobs.dataset_status_job, status.DATASET_STATUS_SQL),
 ]
 
 
