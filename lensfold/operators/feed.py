@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensfold.functions.names import serving_version
-from lensfold.operators.ordering import with_neighbour, with_running_max
+from lensfold.operators.ordering import with_neighbour, with_running
 from lensfold.sources.changelog import DEFAULT_TABLES, captured_changes
 from lensfold.sources.tables import ROW_SCHEMA
 
@@ -17,6 +17,9 @@ UPSERT_OPS = ("c", "r", "u")
 # Offsets per bucket when walking a partition in parallel.
 OFFSET_BUCKET = 1 << 20
 
+# Bits of a log sequence number within a bucket, when walking a row's changes in parallel.
+LSN_BITS = 30
+
 # Training runs, a table captured on the same feed.
 RUN_TABLES = ("public.train_runs",)
 RUN_SCHEMA = "struct<id:bigint,run_name:string,dataset:string,started_at:bigint>"
@@ -74,6 +77,31 @@ def changelog_apply(records: DataFrame, tables=DEFAULT_TABLES) -> DataFrame:
     return mirror_rows(change_winners(records, tables))
 
 
+def version_log_history(records: DataFrame, tables=DEFAULT_TABLES) -> DataFrame:
+    """Every state that each row of the version log has had, and from when to when it held.
+
+    Changes of a row are ordered by ``lsn``; of several with the same one the
+    last delivered counts.  A change to the state that holds already begins no
+    new one, and a delete ends a state.  Times are the database's own, kept even
+    if they run backwards.  Current states equal ``changelog_apply``.
+    """
+    changes = captured_changes(records, tables).where(F.col("op").isin(*UPSERT_OPS, "d"))
+    gone = F.col("op") == "d"
+    rid = F.when(gone, F.col("before.id")).otherwise(F.col("after.id"))
+    image = F.struct("after.dataset", "after.path", "after.created_at")
+    one = changes.select(rid.alias("id"), F.coalesce("lsn", F.lit(-(1 << 63))).alias("at"), "partition", "offset", F.struct(
+        "lsn", "source_ts_ms", F.when(~gone, image).alias("image")).alias("change")).where("id IS NOT NULL").groupBy("id", "at").agg(
+        F.max_by("change", F.struct("partition", "offset")).alias("change"))
+    part = F.shiftright("at", LSN_BITS)
+    before = with_neighbour(one, ["id"], "at", part, ["change"], prefix="last_", following=False)
+    begun = before.where(~F.col("change.image").eqNullSafe(F.col("last_change.image"))).select("id", "at", "change")
+    states = with_neighbour(begun, ["id"], "at", part, ["change"]).where("change.image IS NOT NULL")
+    return states.select(
+        "id", "change.lsn", "change.image.dataset", "change.image.path", F.timestamp_micros("change.image.created_at").alias("created_at"),
+        F.timestamp_millis("change.source_ts_ms").alias("valid_from"), F.timestamp_millis("next_change.source_ts_ms").alias("valid_to"),
+        F.col("next_at").isNull().alias("is_current"))
+
+
 def training_run_lineage(records: DataFrame, folder_log: DataFrame) -> DataFrame:
     """Every training run with the version of its dataset that was the newest logged when it started.
 
@@ -92,7 +120,7 @@ def training_run_lineage(records: DataFrame, folder_log: DataFrame) -> DataFrame
             F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("string").alias("run_name"), "dataset",
             F.col("created_at").alias("started_at"), entry.alias("entry")))
     day = F.floor(F.unix_seconds("started_at") / 86_400)
-    found = with_running_max(sequence, ["dataset"], F.col("started_at"), day, F.col("entry"), "newest").where("run_id IS NOT NULL")
+    found = with_running(sequence, ["dataset"], F.col("started_at"), day, F.col("entry"), "newest").where("run_id IS NOT NULL")
     rows = found.drop("entry").unionByName(runs.where(~placed), allowMissingColumns=True)
     return rows.select("run_id", "run_name", "dataset", "started_at", F.col("newest.id").alias("log_id"), "newest.path",
                        serving_version("newest.path").alias("version"))
@@ -255,3 +283,19 @@ SELECT run_id, run_name, n.dataset, started_at, log_id, l.path,
             THEN TRY_CAST(regexp_extract(l.path, 'version_([0-9]+)/?$', 1) AS BIGINT) END AS version
 FROM n LEFT JOIN folder_log l ON l.id = n.log_id
 """
+
+VERSION_LOG_HISTORY_SQL = f"""
+WITH s AS (SELECT "partition", "offset", TRY_CAST(json_extract(TRY(decode(value)), '$.source.ts_ms') AS BIGINT) AS at_ms, topic FROM changelog
+           WHERE value IS NOT NULL AND json_valid(TRY(decode(value)))),
+c AS (SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id, lsn, op = 'd' AS gone, at_ms, "partition" AS p, "offset" AS o,
+             CASE WHEN op <> 'd' THEN struct_pack(d := after.dataset, p := after.path, c := after.created_at) END AS image
+      FROM (SELECT DISTINCT * FROM ({CAPTURED_TABLE_FILTER_SQL})) JOIN (SELECT DISTINCT * FROM s) USING (topic, "partition", "offset")
+      WHERE op IN ('c', 'r', 'u', 'd')),
+u AS (SELECT * FROM c WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id, lsn ORDER BY p DESC, o DESC) = 1),
+b AS (SELECT *, lag(image) OVER w AS was FROM u WINDOW w AS (PARTITION BY id ORDER BY lsn NULLS FIRST)),
+n AS (SELECT *, lead(at_ms) OVER w AS ended, lead(true) OVER w AS over FROM b WHERE image IS DISTINCT FROM was
+      WINDOW w AS (PARTITION BY id ORDER BY lsn NULLS FIRST))
+SELECT id, lsn, image.d AS dataset, image.p AS path, make_timestamp(image.c)::TIMESTAMPTZ AS created_at,
+       make_timestamp(at_ms * 1000)::TIMESTAMPTZ AS valid_from, make_timestamp(ended * 1000)::TIMESTAMPTZ AS valid_to, over IS NULL AS is_current
+FROM n WHERE NOT gone
+"""

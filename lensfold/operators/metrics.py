@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lensfold.functions.times import utc_floor
 from lensfold.operators.joins import broadcast_if_small
-from lensfold.operators.ordering import with_neighbour, with_running_max
+from lensfold.operators.ordering import with_neighbour, with_running
 
 SERIES = ("job", "instance", "name", "labels")
 SAMPLE_COLUMNS = ("job", "instance", "name", "labels", "ts", "value")
@@ -189,7 +189,7 @@ def broker_outages(samples: DataFrame, expected: float = EXPECTED_BROKERS,
     # Going back in time, the greatest negated time of a healthy sample is that
     # of the first healthy sample at or after each row.
     back = -F.unix_micros("ts")
-    marked = with_running_max(s, ["instance"], back, F.floor(back / (SERIES_BUCKET_S * 1_000_000)), F.when(~low, back), "end").withColumn(
+    marked = with_running(s, ["instance"], back, F.floor(back / (SERIES_BUCKET_S * 1_000_000)), F.when(~low, back), "end").withColumn(
         "end", F.timestamp_micros(-F.col("end")))
     runs = marked.where(low).groupBy("instance", "end").agg(
         F.min("ts").alias("start"), F.min("value").alias("min_brokers"),

@@ -56,19 +56,20 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: str, bucket: Colum
     }).drop(b, "__across")
 
 
-def with_running_max(df: DataFrame, keys: Sequence[str], order: Column, bucket: Column, value: Column, name: str) -> DataFrame:
-    """Add the greatest ``value`` of the rows up to each row's place, ties included.
+def with_running(df: DataFrame, keys: Sequence[str], order: Column, bucket: Column, value: Column, name: str,
+                 total: bool = False) -> DataFrame:
+    """Add the greatest ``value`` of the rows up to each row's place, ties included; or their sum.
 
     ``bucket`` must be a non-decreasing function of ``order``.  Rows are compared
     within their bucket; what lies in earlier buckets comes from one row per
     bucket, so a long sequence is spread over many tasks.  Null values are passed over.
     """
-    keys, b = list(keys), "__bucket"
+    keys, b, pick = list(keys), "__bucket", F.sum if total else F.max
     framed = df.withColumns({b: bucket, "__order": order, "__value": value})
     here = Window.partitionBy(*keys, b).orderBy("__order").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = framed.groupBy(*keys, b).agg(F.max("__value").alias("__most")).select(
-        *[F.col(k).alias(f"__s_{k}") for k in [*keys, b]], F.max("__most").over(earlier).alias("__before"))
+    buckets = framed.groupBy(*keys, b).agg(pick("__value").alias("__most")).select(
+        *[F.col(k).alias(f"__s_{k}") for k in [*keys, b]], pick("__most").over(earlier).alias("__before"))
     on = [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in [*keys, b]]
-    return framed.withColumn("__here", F.max("__value").over(here)).join(buckets, on, "left").withColumn(
-        name, F.greatest("__here", "__before")).select(*df.columns, name)
+    both = F.coalesce("__here", F.lit(0)) + F.coalesce("__before", F.lit(0)) if total else F.greatest("__here", "__before")
+    return framed.withColumn("__here", pick("__value").over(here)).join(buckets, on, "left").withColumn(name, both).select(*df.columns, name)

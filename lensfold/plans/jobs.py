@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensfold.operators import annotate, audits, feed, folders, metrics, splits
+from lensfold.operators import annotate, audits, feed, folders, lineage, metrics, splits
 from lensfold.sources import changelog as cl
 from lensfold.sources.tables import read_table
 
@@ -50,6 +50,18 @@ def changelog_apply_job(spark, base, mirror=None):
     return read_mirror(spark, mirror)
 
 
+def version_log_history_job(spark, base):
+    return feed.version_log_history(_t(spark, base, "changelog"))
+
+
+def training_run_inputs_job(spark, base):
+    return lineage.training_run_inputs(*(_t(spark, base, t) for t in ("changelog", "folder_log", "serving_objects")))
+
+
+def image_lineage_job(spark, base):
+    return lineage.image_lineage(*(_t(spark, base, t) for t in ("raw_images", "landing_objects", "serving_objects")))
+
+
 def training_run_lineage_job(spark, base):
     return feed.training_run_lineage(_t(spark, base, "changelog"), _t(spark, base, "folder_log"))
 

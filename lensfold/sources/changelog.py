@@ -113,6 +113,7 @@ def decode_envelopes(records: DataFrame, row_schema: str = ROW_SCHEMA) -> DataFr
         F.concat(schema_name, F.lit("."), table_name).alias("source_table"),
         field("$.source.snapshot", "string").alias("snapshot"),
         field("$.ts_ms", "bigint").alias("ts_ms"),
+        field("$.source.ts_ms", "bigint").alias("source_ts_ms"),
         row_image("$.before").alias("before"),
         row_image("$.after").alias("after"),
         "value_text",

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from lensfold.operators import audits, feed, folders, metrics, splits, status
+from lensfold.operators import audits, feed, folders, lineage, metrics, splits, status
 from lensfold.plans import jobs
 from tests.compare import assert_same
 
@@ -47,6 +47,9 @@ CASES = [
     (jobs.duplicate_images_job, audits.DUPLICATE_IMAGES_SQL),
     (jobs.training_run_lineage_job, feed.TRAINING_RUN_LINEAGE_SQL),
     (jobs.host_utilisation_job, metrics.HOST_UTILISATION_SQL),
+    (jobs.version_log_history_job, feed.VERSION_LOG_HISTORY_SQL),
+    (jobs.image_lineage_job, lineage.IMAGE_LINEAGE_SQL),
+    (jobs.training_run_inputs_job, lineage.TRAINING_RUN_INPUTS_SQL),
     (jobs.dataset_status_job, status.DATASET_STATUS_SQL),
 ]
 
