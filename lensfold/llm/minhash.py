@@ -8,8 +8,9 @@ bucket is a candidate, and every link is confirmed on the full shingle sets.
 Documents with equal sets are one class from the start.  Within a bucket
 candidates are first compared with a single member only; where that leaves a
 bucket in several components, with a member picked anew for each bucket.  What
-is still apart is compared in full, in tiles of bounded size that return links
-only.
+is still apart within a bucket is compared by sketches of a few bytes.  Only
+documents with a likely partner are then compared in full, in tiles of bounded
+size that return links only.
 Thousands of near copies so cost a few comparisons each, and no link between
 different texts is skipped.
 """
@@ -27,19 +28,21 @@ from pyspark.sql import functions as F
 
 from lensfold.llm.components import connected_components
 from lensfold.llm.encoding import SLICE, ranges, span_hashes
+from lensfold.operators.joins import broadcast_if_small
 from lensfold.runtime import cut_lineage
 from lensfold.sources.tables import read_table
 
 # Two documents at the threshold of 0.8 miss each other in all bands once in 40,000 times.
 BANDS, BAND_VALUES = 45, 7
-SKETCH_BITS = 128
-# Documents of similarity 0.8 agree in 115 +- 3.4 bits of the sketch.
-LEAST_AGREEMENT = 94
-# Documents in half a tile, where members of one family are compared in full.
-PART_DOCUMENTS = 1_000
+# A sketch has a bit for each signature value, in 64-bit words.  Of 316 bits documents at
+# the threshold differ in 32 +- 5.3.
+SKETCH_WORDS, MOST_DIFFERING = 5, 62
+# Documents of a bucket, and bytes of a family's texts, in half a tile.
+BUCKET_PART, FAMILY_PART = 4_096, 16 << 20
+BROADCAST_IDS = 2_000_000
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-FEATURES = "id long, n_shingles long, set_a long, set_b long, sketch_a long, sketch_b long, bands array<long>"
+FEATURES = "id long, n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>"
 
 
 def word_hashes(text: str, table: bytes = LOWER) -> np.ndarray:
@@ -110,32 +113,60 @@ def _features(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
             for key, text in zip(batch.id[at:at + 1000], batch.text[at:at + 1000], strict=True):
                 found = shingles(text, size)
                 if not len(found):
-                    rows.append((key, 0, 0, 0, 0, 0, []))
+                    rows.append((key, 0, 0, 0, [], []))
                     continue
                 values = signature(found)
-                bits = (values[:SKETCH_BITS] * odd) >> np.uint64(63)
-                sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
+                bits = np.zeros(64 * SKETCH_WORDS, np.uint8)
+                bits[:len(values)] = (values * odd) >> np.uint64(63)
+                sketch = np.packbits(bits).view(np.int64)
                 bands = np.arange(BANDS, dtype=np.uint64)
                 for row in values[:BANDS * BAND_VALUES].reshape(BANDS, BAND_VALUES).T:
                     bands = (bands ^ row) * odd
                     bands ^= bands >> np.uint64(29)
                 whole = np.array([found.sum(), np.bitwise_xor.reduce((found ^ odd) * odd)], np.uint64).view(np.int64)
-                rows.append((key, len(found), *whole.tolist(), *sketch.tolist(), bands.view(np.int64)))
+                rows.append((key, len(found), *whole.tolist(), sketch, bands.view(np.int64)))
             yield pd.DataFrame(rows, columns=[x.split()[0] for x in FEATURES.split(", ")])
 
 
 def _likely(x: str, y: str, percent: int) -> Column:
     """Whether two documents' set sizes and sketches allow them to be similar."""
-    differ = sum(F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in ("sketch_a", "sketch_b"))
+    differ = sum(F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(SKETCH_WORDS))
     n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    return (SKETCH_BITS - differ >= LEAST_AGREEMENT) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+    return (differ <= MOST_DIFFERING) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+
+
+def _sketch_links(rows: pd.DataFrame, first: int, second: int, percent: int) -> pd.DataFrame:
+    """Pairs that connect all documents which sketches find likely between two parts of a bucket, across components."""
+    sketches = np.stack(rows.sketch.tolist()).astype(np.int64)
+    size, ids, part = rows.n_shingles.to_numpy(), rows.id.to_numpy(), rows.part.to_numpy()
+    component = np.unique(rows.component, return_inverse=True)[1]
+    left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+    root = np.arange(len(rows))
+    for at in range(0, len(left), 256):
+        some = left[at:at + 256]
+        likely = component[some][:, None] != component[right]
+        differ = np.zeros(likely.shape, np.int32)
+        for i in range(SKETCH_WORDS):
+            differ += np.bitwise_count(sketches[some, i][:, None] ^ sketches[right, i])
+        low, high = np.minimum(size[some][:, None], size[right]), np.maximum(size[some][:, None], size[right])
+        x, y = np.nonzero(likely & (differ <= MOST_DIFFERING) & (100 * low >= percent * high))
+        x, y = some[x], right[y]
+        while (root[x] != root[y]).any():  # hang both trees on the smaller root
+            least = np.minimum(root[x], root[y])
+            np.minimum.at(root, root[x], least)
+            np.minimum.at(root, root[y], least)
+            while (root[root] != root).any():
+                root = root[root]
+    found = np.flatnonzero(root != np.arange(len(rows)))
+    return pd.DataFrame({"a": ids[found], "b": ids[root[found]]})
 
 
 def _tile_links(rows: pd.DataFrame, first: int, second: int, size: int, percent: int) -> pd.DataFrame:
     """Links between documents of different components in two parts of a family.
 
-    Each document outside the largest component is compared with all others at
-    once, by where its shingles occur among theirs.
+    A document shares at least one of its rarest shingles with every similar
+    one, if so many are looked at that no similar set can lack them all.  Those
+    that do are compared in full.
     """
     sets = [shingles(t, size) for t in rows.text]
     lengths = np.array([len(x) for x in sets])
@@ -144,16 +175,23 @@ def _tile_links(rows: pd.DataFrame, first: int, second: int, size: int, percent:
     values, owner = values[order], owner[order]
     ids, part = rows.id.to_numpy(), rows.part.to_numpy()
     component = np.unique(rows.component, return_inverse=True)[1]
-    found = []
+    a, b = [], []
     for i in np.flatnonzero(component != np.bincount(component).argmax()):
         low = np.searchsorted(values, sets[i])
-        shared = np.bincount(owner[ranges(low, np.searchsorted(values, sets[i], "right") - low)], minlength=len(rows))
-        other = part == (first + second - part[i])
-        similar_to = np.flatnonzero(other & (component != component[i])
-                                    & (100 * shared >= percent * (lengths + lengths[i] - shared)))
-        one_each = np.unique(component[similar_to], return_index=True)[1]  # a link per component joins all
-        found += [(ids[i], ids[j]) for j in similar_to[one_each]]
-    return pd.DataFrame(found, columns=["a", "b"])
+        found = np.searchsorted(values, sets[i], "right") - low
+        needed = -(-percent * lengths[i] // 100)
+        rare = np.argsort(found, kind="stable")[:lengths[i] - needed + 1]
+        near = np.unique(owner[ranges(low[rare], found[rare])])
+        near = near[(part[near] == first + second - part[i]) & (component[near] != component[i])]
+        if len(near) > 100:  # all at once, by where the shingles occur
+            shared = np.bincount(owner[ranges(low, found)], minlength=len(rows))[near]
+            near = near[100 * shared >= percent * (lengths[near] + lengths[i] - shared)]
+        else:
+            near = np.array([j for j in near if similar(sets[i], sets[j], percent)], np.int64)
+        one_each = np.unique(component[near], return_index=True)[1]  # a link per component joins all
+        a += [ids[i]] * len(one_each)
+        b += ids[near[one_each]].tolist()
+    return pd.DataFrame({"a": a, "b": b}, dtype=np.int64)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -176,7 +214,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         "id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("id").alias("n")).where("n > 1").drop("n")
     members = cut_lineage(buckets.join(shared, "bucket"), "buckets")
-    about = full.select("id", F.struct("n_shingles", "sketch_a", "sketch_b").alias("about"))
+    about = full.select("id", F.struct("n_shingles", "sketch").alias("about"))
 
     @F.pandas_udf("boolean")
     def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -188,10 +226,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             out.append(similar(shingles(x, shingle_words), found, percent))
         return pd.Series(out, dtype=bool)
 
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """The texts of some documents; other texts are not shuffled while the ids are few enough to broadcast."""
+        return cut_lineage(texts.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi"), "texts")
+
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` whose full sets are similar."""
         pairs = cut_lineage(pairs.select("a", "b").distinct(), "pairs")
-        return cut_lineage(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        some = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+        return cut_lineage(pairs.join(some.toDF("a", "text_a"), "a").join(some.toDF("b", "text_b"), "b")
                            .where(confirmed("text_a", "text_b")).select("a", "b"), "links")
 
     def with_one(pairs: DataFrame) -> DataFrame:
@@ -207,19 +250,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             F.max_by(F.struct("id", "component"), F.xxhash64("id", "bucket")).alias("one")).where("low < high")
         return placed.join(split.select("bucket", "one"), "bucket")
 
+    def in_tiles(rows: DataFrame, group: str, parts: Column) -> DataFrame:
+        """The rows of each group in ``parts`` parts, each part together with each other one as tile ``(i, j)``."""
+        sizes = rows.groupBy(group).agg(F.ceil(parts).alias("parts"))
+        return rows.join(sizes, group).withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn(
+            "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumns(
+            {"i": F.least("part", "other"), "j": F.greatest("part", "other")}).drop("parts", "other")
+
     found = links(with_one(members.where("id <> hub").groupBy("id").agg(F.min("hub").alias("hub")).toDF("a", "b")))
     groups = connected_components(found)
     found = found.union(links(with_one(split_buckets().where("component <> one.component").select(
         F.col("id").alias("a"), F.col("one.id").alias("b")).distinct())))
     groups = connected_components(found)
-    rest = cut_lineage(split_buckets().select("id", "component", F.col("one.id").alias("one")).distinct(), "rest")
-    families = connected_components(rest.select("id", "one"), "id", "one")
-    placed = cut_lineage(rest.select("id", "component").distinct().join(families.toDF("id", "family"), "id"), "families")
-    parts = placed.groupBy("family").agg(F.ceil(F.count("id") / PART_DOCUMENTS).cast("int").alias("parts"))
-    tiles = placed.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "id", "component", "family", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    found = found.union(cut_lineage(tiles.join(texts, "id").groupBy("family", "i", "j").applyInPandas(
+    rest = cut_lineage(split_buckets().select("bucket", "id", "component").join(
+        full.select("id", "n_shingles", "sketch"), "id"), "rest")
+    likely = cut_lineage(in_tiles(rest, "bucket", F.count("id") / BUCKET_PART).groupBy("bucket", "i", "j").applyInPandas(
+        lambda key, rows: _sketch_links(rows, key[1], key[2], percent), "a long, b long").distinct(), "likely")
+    families = connected_components(likely).toDF("id", "family")
+    placed = cut_lineage(texts_of(families.select("id")).join(families, "id").join(
+        groups.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id")), "families")
+    found = found.union(cut_lineage(in_tiles(placed, "family", F.sum(F.octet_length("text")) / FAMILY_PART).groupBy("family", "i", "j").applyInPandas(
         lambda key, rows: _tile_links(rows, key[1], key[2], shingle_words, percent), "a long, b long"), "links"))
     groups = connected_components(found)
     result = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
