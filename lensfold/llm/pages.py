@@ -5,10 +5,11 @@ tags and classes are one node of the host's style tree.  A node whose layout
 and text hardly vary between different pages has low entropy and thus little
 importance; such branches are notices and menus, and are cut from every page.
 Tags that state a role (``nav``, ``footer`` ...) decide before any statistics.
-Forms and names like ``ad`` or ``comments`` are weaker evidence: such a branch
-stays if it holds an article or most of the page's text, unless the style tree
-finds it unimportant.  Blocks inside an article are cut where different
-articles of the host repeat their text, but never most of an article.
+Forms and names like ``ad`` or ``comments`` are weaker evidence: such branches
+are left out, whatever their length, and come back only where the page has no
+other text.  A form around an article is none of them, nor is anything around
+the page's ``main``.  Blocks inside an article are cut where different articles
+of the host repeat their text.
 
 The tree is a table of counts: pages send a few hashes per node, which Spark
 sums before it shuffles them, so a host with a third of all pages is no burden.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -54,38 +56,54 @@ ASIDE_WORDS = set(
     "notices pagination popup promo promoted related replies reply respond search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
 
-# Elements that no name and no repetition removes, nor what they stand in.
+# Names with one of these parts speak of the page around: ``has-comments``, ``no-sidebar``.
+ABOUT_PAGE = {"has", "hide", "is", "no", "not", "show", "with", "without"}
+# Elements that no repetition removes.
 CONTENT = {"body", "article", "main"}
 
 
 class Node:
     """An open element: its place in the style tree, and whether its text counts."""
 
-    __slots__ = ("parent", "tag", "path", "aside", "main", "cut", "doubtful", "holds", "size")
+    __slots__ = ("parent", "tag", "path", "aside", "main", "cut", "doubtful", "holds")
 
     def __init__(self, parent: Node | None, tag: str, attributes: str, cut: frozenset[int]):
         names = sorted({w for m in NAMES.finditer(attributes) for w in m[1].strip("\"'").lower().split()}) if attributes else []
         self.parent, self.tag = parent, tag
         self.path = xxhash.xxh3_64_intdigest(f"{parent.path if parent else 0}/{tag}.{'.'.join(names)}") >> 1
         self.main = bool(parent and parent.main) or tag in ("article", "main")
-        words = {w for n in names for w in re.split(r"[-_]", n)}
+        parts = [set(re.split(r"[-_]", n)) for n in names]
+        named = tag not in ("body", "main") and any(p & ASIDE_WORDS and not p & ABOUT_PAGE for p in parts)
         self.aside = bool(parent and parent.aside) or tag in ASIDE or (
             tag == "header" and not self.main) or bool(attributes and HIDDEN.search(attributes))
         self.cut = bool(parent and parent.cut) or self.path in cut
-        self.doubtful = tag not in CONTENT and (tag == "form" or bool(words & ASIDE_WORDS))
-        self.holds, self.size = tag in CONTENT and not self.aside, 0
+        # What an article keeps: a form around it, and the page's main element whatever stands around it.
+        self.doubtful = 2 if named else int(tag == "form")
+        self.holds = 0 if self.aside or named else {"main": 2, "article": 1}.get(tag, 0)
 
 
-def settle(top: Node, texts: list[tuple[Node, str]], nodes: list[Node]) -> None:
-    """Sets aside the doubtful elements that hold neither an article nor most of the text."""
-    for n, text in texts:
-        if not n.aside:
-            n.size += len(text.strip())
+def settle(texts: list[tuple[Node, str]], nodes: list[Node]) -> None:
+    """Sets aside all doubtful elements; without other text the one with the most text comes back."""
     for n in reversed(nodes):
-        n.parent.size += n.size
-        n.parent.holds |= n.holds
-    for n in nodes:
-        n.aside = n.aside or n.parent.aside or (n.doubtful and not n.holds and 2 * n.size <= top.size)
+        if n.holds >= n.doubtful:
+            n.parent.holds = max(n.parent.holds, n.holds)
+            n.doubtful = 0 if n.holds else n.doubtful
+    decided = {n for n in nodes if n.aside}
+    while True:
+        branch: dict[Node, Node] = {}  # the outermost doubtful element around each element
+        for n in nodes:
+            n.aside = n in decided or n.parent.aside or n.doubtful > 0
+            if n not in decided and (n.doubtful or n.parent in branch) and (n.parent in branch or not n.parent.aside):
+                branch[n] = branch.get(n.parent, n)
+        sizes = Counter()
+        for n, text in texts:
+            if not n.aside and text.strip():
+                return
+            if n in branch:
+                sizes[branch[n]] += len(text.strip())
+        if not any(sizes.values()):
+            return
+        sizes.most_common(1)[0][0].doubtful = 0
 
 
 def read_page(page: str, cut: frozenset[int] = frozenset()) -> tuple[list[tuple[Node, str]], list[Node]]:
@@ -131,7 +149,7 @@ def read_page(page: str, cut: frozenset[int] = frozenset()) -> tuple[list[tuple[
             nodes.append(node)
         if tag not in INLINE:
             texts.append((node, " "))
-    settle(top, texts, nodes)
+    settle(texts, nodes)
     return texts, nodes
 
 
@@ -142,7 +160,7 @@ def main_text(page: str | None, cut: frozenset[int] = frozenset()) -> str:
     texts = [(n, t) for n, t in read_page(page, cut)[0] if not n.aside]
     article, inside, outside = (" ".join("".join(some).split()) for some in (
         (t for n, t in texts if n.main), (t for n, t in texts if n.main and not n.cut), (t for n, t in texts if not n.cut)))
-    return (inside if 2 * len(inside) >= len(article) else article) or outside
+    return inside or article or outside
 
 
 def node_digests(page: str | None) -> dict[int, tuple[int, int, int]]:
