@@ -38,7 +38,7 @@ BANDS, BAND_VALUES = 45, 7
 # the threshold differ in 32 +- 5.3.
 SKETCH_WORDS, MOST_DIFFERING = 5, 62
 # Documents of a bucket, and bytes of a family's texts, in half a tile.
-BUCKET_PART, FAMILY_PART = 4_096, 16 << 20
+BUCKET_PART, FAMILY_PART = 4_096, 8 << 20
 BROADCAST_IDS = 2_000_000
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -138,14 +138,15 @@ def _likely(x: str, y: str, percent: int) -> Column:
 def _sketch_links(rows: pd.DataFrame, first: int, second: int, percent: int) -> pd.DataFrame:
     """Pairs that connect all documents which sketches find likely between two parts of a bucket, across components."""
     sketches = np.stack(rows.sketch.tolist()).astype(np.int64)
+    rows = rows.drop(columns="sketch")
     size, ids, part = rows.n_shingles.to_numpy(), rows.id.to_numpy(), rows.part.to_numpy()
     component = np.unique(rows.component, return_inverse=True)[1]
     left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
     root = np.arange(len(rows))
-    for at in range(0, len(left), 256):
-        some = left[at:at + 256]
+    for at in range(0, len(left), 64):
+        some = left[at:at + 64]
         likely = component[some][:, None] != component[right]
-        differ = np.zeros(likely.shape, np.int32)
+        differ = np.zeros(likely.shape, np.int16)
         for i in range(SKETCH_WORDS):
             differ += np.bitwise_count(sketches[some, i][:, None] ^ sketches[right, i])
         low, high = np.minimum(size[some][:, None], size[right]), np.maximum(size[some][:, None], size[right])
@@ -169,10 +170,12 @@ def _tile_links(rows: pd.DataFrame, first: int, second: int, size: int, percent:
     that do are compared in full.
     """
     sets = [shingles(t, size) for t in rows.text]
+    rows = rows.drop(columns="text")
     lengths = np.array([len(x) for x in sets])
-    values, owner = np.concatenate(sets), np.repeat(np.arange(len(rows)), lengths)
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
     order = np.argsort(values)
     values, owner = values[order], owner[order]
+    del order
     ids, part = rows.id.to_numpy(), rows.part.to_numpy()
     component = np.unique(rows.component, return_inverse=True)[1]
     a, b = [], []
