@@ -205,7 +205,8 @@ def _row_image_sql(side: str) -> str:
 
 
 CHANGELOG_DECODE_SQL = f"""
-WITH t AS (SELECT topic, "partition", "offset", "timestamp", value, TRY(decode(value)) AS txt FROM changelog),
+WITH t AS (SELECT topic, "partition", "offset", "timestamp", value, CASE WHEN json_valid(TRY(decode(value))) THEN TRY(decode(value)) END AS txt
+           FROM changelog),
 k AS (SELECT *, coalesce(txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
                          AND json_type(txt, '$.op') = 'VARCHAR' AND json_type(txt, '$.source') = 'OBJECT', false) AS ok
       FROM t)
@@ -266,9 +267,9 @@ WHERE l.id IS NULL OR m.id IS NULL OR l.dataset IS DISTINCT FROM m.dataset OR l.
 """
 
 TRAINING_RUN_LINEAGE_SQL = r"""
-WITH t AS (SELECT "partition", "offset", TRY(decode(value)) AS txt FROM changelog),
+WITH t AS (SELECT "partition", "offset", CASE WHEN json_valid(TRY(decode(value))) THEN TRY(decode(value)) END AS txt FROM changelog),
 k AS (SELECT *, json_extract_string(txt, '$.op') AS op, TRY_CAST(json_extract(txt, '$.source.lsn') AS BIGINT) AS lsn FROM t
-      WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt, '$.op') = 'VARCHAR' AND json_type(txt, '$.source') = 'OBJECT'
+      WHERE json_type(txt, '$.op') = 'VARCHAR' AND json_type(txt, '$.source') = 'OBJECT'
             AND json_extract_string(txt, '$.source.schema') || '.' || json_extract_string(txt, '$.source.table') = 'public.train_runs'),
 c AS (SELECT *, CASE WHEN op = 'd' THEN json_extract(txt, '$.before') ELSE json_extract(txt, '$.after') END AS img
       FROM k WHERE op IN ('c', 'r', 'u', 'd')),
@@ -285,8 +286,8 @@ FROM n LEFT JOIN folder_log l ON l.id = n.log_id
 """
 
 VERSION_LOG_HISTORY_SQL = f"""
-WITH s AS (SELECT "partition", "offset", TRY_CAST(json_extract(TRY(decode(value)), '$.source.ts_ms') AS BIGINT) AS at_ms, topic FROM changelog
-           WHERE value IS NOT NULL AND json_valid(TRY(decode(value)))),
+WITH s AS (SELECT "partition", "offset", TRY_CAST(json_extract(CASE WHEN json_valid(TRY(decode(value))) THEN TRY(decode(value)) END, '$.source.ts_ms') AS BIGINT) AS at_ms, topic
+           FROM changelog),
 c AS (SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id, lsn, op = 'd' AS gone, at_ms, "partition" AS p, "offset" AS o,
              CASE WHEN op <> 'd' THEN struct_pack(d := after.dataset, p := after.path, c := after.created_at) END AS image
       FROM (SELECT DISTINCT * FROM ({CAPTURED_TABLE_FILTER_SQL})) JOIN (SELECT DISTINCT * FROM s) USING (topic, "partition", "offset")

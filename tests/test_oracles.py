@@ -179,3 +179,16 @@ def test_duplicate_images_flags_leaks_and_conflicts(spark):
     from lensfold.operators.audits import duplicate_images
     got = {r.etag: (r.copies, r.issue) for r in duplicate_images(serving).collect()}
     assert got == {"e1": (2, "split_leak"), "e2": (2, "label_conflict"), "e3": (2, "duplicate")}
+
+
+HISTORIES = [c for c in CASES if c[0] in (
+    jobs.training_run_lineage_job, jobs.training_run_inputs_job, jobs.version_log_history_job, jobs.dataset_status_job)]
+
+
+@pytest.mark.parametrize("job,sql", HISTORIES, ids=[c[0].__name__[:-4] for c in HISTORIES])
+def test_training_runs_and_histories_at_larger_scale(spark, job, sql):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    df = job(spark, base)
+    assert df.count() > 1
+    assert_same(df, base, sql)
