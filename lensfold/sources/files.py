@@ -113,13 +113,15 @@ def scan_raw_tree(spark: SparkSession, root: str, classes: Iterable[str] | None
 
 
 def list_tree(spark: SparkSession, root: str, top: list[str], scratch: str,
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, missing_ok: bool = True) -> DataFrame:
     """Every file below the folders ``top`` (relative to ``root``), breadth first.
 
     Each level's folders are listed by executors, one folder per task slot,
     and the level is saved before the next is listed, so a deep or wide tree
     is never walked by one task.  Spark's driver only loops over levels.
     Returns ``rel, length, modified_at`` with paths relative to ``root``.
+    A folder that vanishes while the tree is listed counts as empty, or fails
+    the listing unless ``missing_ok``.
     """
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     listed_schema = "kind string, rel string, length long, modified_at timestamp"
@@ -131,7 +133,7 @@ def list_tree(spark: SparkSession, root: str, top: list[str], scratch: str,
         for pdf in batches:
             rows = []
             for rel in pdf["rel"]:
-                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{rel}", allow_not_found=True)):
+                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{rel}", allow_not_found=missing_ok)):
                     sub = f"{rel}/{info.base_name}"
                     if info.type == pafs.FileType.Directory:
                         rows.append(("dir", sub, None, None))
