@@ -433,6 +433,12 @@ def release_repair_job(spark, base):
                            f"{run}/serving", run, dt.datetime.now(dt.timezone.utc), inventory_bytes=True).report.drop("error")
 
 
+def version_archive_job(spark, base):
+    """Archive all served versions in a new archive and return its manifest."""
+    from lensfold.plans.archive import VersionArchive
+    return VersionArchive(spark, _run_dir(spark, "archive")).store(_t(spark, base, "serving_objects"), "served").drop("thing")
+
+
 def annotation_write_job(spark, base):
     from lensfold.operators.annotate import annotation_rows
     from lensfold.sinks.documents import read_documents, write_documents

@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 
 from lensfold.operators import audits, feed, folders, lineage, metrics, splits, status
-from lensfold.plans import jobs
+from lensfold.plans import archive, jobs
 from tests.compare import assert_same
 
 CASES = [
     (jobs.version_log_scan_job, folders.VERSION_LOG_SCAN_SQL),
+    (jobs.version_archive_job, archive.VERSION_ARCHIVE_SQL),
     (jobs.latest_logged_version_job, folders.LATEST_LOGGED_VERSION_SQL),
     (jobs.folder_listing_job, folders.FOLDER_LISTING_SQL),
     (jobs.folder_first_object_job, folders.FOLDER_FIRST_OBJECT_SQL),
