@@ -1,7 +1,7 @@
 """Secret scans: find what looks like a credential, then drop false positives.
 
-Candidates are tokens of eight or more characters with a digit, and whatever is
-assigned to a name like ``password``.  A random forest, trained from labelled findings, tells credentials from card numbers,
+Candidates are tokens of eight or more characters with a digit, whatever is
+assigned to a name like ``password``, and what follows ``Bearer`` in a header.  A random forest, trained from labelled findings, tells credentials from card numbers,
 digests, dates and identifiers by length, changes between kinds of
 characters, how much of the token dictionary words cover, the path, and the
 neighbouring words.  Everything runs as DataFrame expressions and Spark ML.
@@ -25,8 +25,11 @@ NAMED = (r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|auth|bearer|credentials?
          r"[\"']?[ \t]{0,8}[:=]{1,2}>?[ \t]{0,8}")
 # Values in quotes up to the closing quote, others up to white space; the first look back is a quick one.
 ASSIGNED = (rf"(?<=[:=> \t\"'])(?:(?<=[:=>][ \t]{{0,8}}\")(?<={NAMED}\")[^\"\r\n]+(?=\")|(?<=[:=>][ \t]{{0,8}}')(?<={NAMED}')[^'\r\n]+(?=')"
-            rf"|(?<=[:=>][ \t]{{0,8}})(?<={NAMED})[^\s\"'](?:[^\s\"']*[^\s\"',;.)])?)")
+            rf"|(?<=[:=>][ \t]{{0,8}})(?<={NAMED})[^\s\"'](?:[^\s\"']*[^\s\"',;.)])?"
+            r"|(?=[A-Za-z0-9+/_.~-]{20})(?<=(?i:bearer)[ \t]{1,8})[A-Za-z0-9+/_.~-]*[A-Za-z0-9+/_~-]=*)")
 CANDIDATE = f"{ASSIGNED}|{TOKEN}"
+# The name of a setting in an environment file or a shell, up to its value.
+SETTING = r"(?:^|[\s;])[A-Z][A-Z0-9_]*=$"
 # Text kept on either side of a candidate.
 CONTEXT = 40
 # Words that name things in code, files and pages rather than occur by chance.
@@ -44,7 +47,7 @@ OTHER_WORDS = r"(?i)\b(sha-?\d*|md5|commit|checksum|digest|hash|revision|uuid|is
 PATH_WORDS = r"(?i)(test|example|sample|fixture|mock|docs?|lock|vendor)"
 
 FEATURES = ("length", "changes", "digits", "capitals", "different", "dictionary", "hexadecimal", "test_path", "credential",
-            "other", "assigned", "quoted")
+            "other", "assigned", "quoted", "setting")
 
 
 def features(token: Column, left: Column, right: Column, path: Column) -> dict[str, Column]:
@@ -61,7 +64,8 @@ def features(token: Column, left: Column, right: Column, path: Column) -> dict[s
         token.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$").cast("double"),
         F.coalesce(path.rlike(PATH_WORDS), F.lit(False)).cast("double"),
         left.rlike(CREDENTIAL_WORDS).cast("double"), left.rlike(OTHER_WORDS).cast("double"),
-        left.rlike(r"[=:]\s*[\"']?$").cast("double"), right.rlike(r"^[\"']").cast("double")), strict=True))
+        left.rlike(r"[=:]\s*[\"']?$").cast("double"), right.rlike(r"^[\"']").cast("double"),
+        left.rlike(SETTING).cast("double")), strict=True))
 
 
 def candidates(docs: DataFrame, text: str = "text", key: str = "doc_id", path: str | None = "source") -> DataFrame:
@@ -103,7 +107,11 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     sign = pick("s", " = \"", "=", ": ", ":\"", " = '", " ")
     letters = F.translate(noise("l"), "0123456789abcdef", "etaoinshrdlucmfw")
     quoted = pick("s", " = \"", ": \"", "='", "\": \"")
+    setting = F.concat(pick("m", "", "run with ", "export "), pick("x", "DB_PASS=", "PASSWORD=", "ADMIN_PWD=", "API_TOKEN=", "APP_SECRET=", "AUTH="))
     kinds = [  # token, text to its left, secret
+        (longer(letters, 7, 14), setting, 1),
+        (pick("v", "true", "false", "none", "yes", "no", "on", "off", *DICTIONARY), setting, 0),
+        (longer(F.translate(base64, "0123456789", "qWzXkVjYgH"), 20, 43), F.concat(prose, pick("r", "Authorization: Bearer ", "authorization: bearer ", "Bearer ")), 1),
         (longer(noise("a"), 12, 64), F.concat(prose, assigned, sign), 1),
         (longer(base64, 12, 43), F.concat(prose, assigned, sign), 1),
         (F.concat(F.lit("AKIA"), F.substring(F.upper(base64), 9, 16)), prose, 1),
