@@ -433,6 +433,16 @@ def release_repair_job(spark, base):
                            f"{run}/serving", run, dt.datetime.now(dt.timezone.utc), inventory_bytes=True).report.drop("error")
 
 
+def image_recall_job(spark, base):
+    """Withdraw unreadable images from both stores; the time of the recall is now."""
+    import datetime as dt
+
+    from lensfold.plans.recall import recall_images
+    run = _run_dir(spark, "recall")
+    return recall_images(_t(spark, base, "landing_objects"), _t(spark, base, "serving_objects"), f"{run}/quarantine", f"{run}/serving",
+                         run + "/scratch", dt.datetime.now(dt.timezone.utc), inventory_bytes=True).report
+
+
 def version_archive_job(spark, base):
     """Archive all served versions in a new archive and return its manifest."""
     from lensfold.plans.archive import VersionArchive

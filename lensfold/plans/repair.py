@@ -40,6 +40,13 @@ def differing_objects(landing: DataFrame, serving: DataFrame, folders: DataFrame
         "dataset", "name", "there.length", F.col("here").isNull().alias("missing"))
 
 
+def with_documents(serving: DataFrame, written: DataFrame, as_of) -> DataFrame:
+    """The serving inventory after documents were written there; their lengths are not known."""
+    return with_copies(serving, written.select(
+        "dataset", F.col("object_key").alias("key"), F.lit(None).cast("long").alias("length"),
+        instant(as_of).alias("modified_at"), F.lit(None).cast("string").alias("etag"), F.lit(None).cast("binary").alias("content")))
+
+
 def repair_releases(landing: DataFrame, serving: DataFrame, folder_log: DataFrame, serving_root: str, scratch: str, as_of,
                     landing_root: str | None = None, inventory_bytes: bool = False) -> Release:
     """Restore what the newest logged versions lack, then rewrite their documents.
@@ -81,7 +88,5 @@ def repair_releases(landing: DataFrame, serving: DataFrame, folder_log: DataFram
     shells = whole.select("dataset", F.col("path").alias("ver_Info"), F.explode(F.array(*map(F.lit, SPLITS))).alias("type"))
     written = save_once(write_documents(rows, shells, serving_root, f"{scratch}/documents", report_failures=True), f"{scratch}/written")
     errors = errors.union(written.where("error IS NOT NULL").groupBy("dataset").agg(F.min("error")))
-    after = with_copies(restored, written.where("error IS NULL").select(
-        "dataset", F.col("object_key").alias("key"), F.lit(None).cast("long").alias("length"),
-        instant(as_of).alias("modified_at"), F.lit(None).cast("string").alias("etag"), F.lit(None).cast("binary").alias("content")))
+    after = with_documents(restored, written.where("error IS NULL"), as_of)
     return Release(save_once(needed.join(errors, "dataset", "left"), f"{scratch}/report"), after)
