@@ -8,12 +8,15 @@ union of its candidates is then verified on the full vectors.
 
 Each block's space is cut into cells around sampled vectors.  A vector joins
 its own cell and those that its range may reach.  Large cells are dealt out in
-tiles of bounded size.  A tile returns link counts and a spanning forest of its
-links, never the pairs themselves.
+tiles of bounded size.  Within a tile a sweep along the block's main axes meets
+only vectors whose ranges overlap there; far pairs are never evaluated.  A tile
+returns link counts and a spanning forest of its links, never the pairs themselves.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +31,8 @@ from lensfold.sources.tables import read_table
 BLOCK_DIMENSIONS = 8
 # Vectors of one label for each cell; the most cells; vectors in half a tile.
 CELL_VECTORS, MOST_CELLS, TILE_VECTORS = 50_000, 8_192, 4_096
+# Points that share a window of the sweep, and the most strips along an axis.
+SWEEP_POINTS, SWEEP_STRIPS = 32, 16
 PLACED = "block int, cell int, home boolean"
 
 
@@ -77,6 +82,58 @@ def cells_of(vectors: list[np.ndarray], pivots: dict[int, np.ndarray], cosine: f
     return out
 
 
+def windows(left: np.ndarray, right: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of left points, each with all right points that may lie within ``reach`` of one of them.
+
+    The points are cut into strips at least ``reach`` wide along their second and
+    third main axis and sorted along the first.  A group lies in one strip and
+    meets the part of the nine strips around it that it can reach.  If ``left`` is
+    ``right``, a group meets itself first, and of the others only those not yet grouped.
+    """
+    centred = right - right.mean(axis=0)
+    axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1]  # a rotation, so distances stay
+    width = np.maximum(reach, np.ptp(right @ axes, axis=0) / SWEEP_STRIPS)
+
+    def swept(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[tuple[int, ...], tuple[int, int]]]:
+        at = points @ axes
+        strip = np.floor(at[:, 1:3] / width[1:3]).astype(np.int64)
+        order = np.lexsort((at[:, 0], *strip.T))
+        strip = strip[order]
+        starts = np.flatnonzero(np.r_[True, (strip[1:] != strip[:-1]).any(axis=1)])
+        return order, at[order, 0], {tuple(strip[a].tolist()): (a, b) for a, b in zip(
+            starts.tolist(), [*starts[1:].tolist(), len(order)], strict=True)}
+
+    rows, x, strips = swept(left)
+    others, y, around = (rows, x, strips) if left is right else swept(right)
+    steps = list(itertools.product((0, -1, 1), repeat=min(2, left.shape[1] - 1)))
+    for strip, (first, last) in strips.items():
+        near = [around[k] for k in (tuple(map(int.__add__, strip, s)) for s in steps) if k in around]
+        for at in range(first, last, SWEEP_POINTS):
+            upto = min(at + SWEEP_POINTS, last)
+            ends = (x[at] - reach, x[upto - 1] + reach)
+            met = [others[max(low, at if left is right else 0):high] for low, high in (
+                (a + np.searchsorted(y[a:b], ends[0]), a + np.searchsorted(y[a:b], ends[1], "right")) for a, b in near)]
+            yield rows[at:upto], np.concatenate(met) if met else others[:0]
+
+
+def range_join(left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs within a squared distance, in batches; each once if ``left`` is ``right``."""
+    squares, others = (left ** 2).sum(axis=1), (right ** 2).sum(axis=1)
+    found, size = [], 0
+    for some, met in windows(left, right, np.sqrt(budget + 1e-9) + 1e-9):
+        p, q = np.nonzero(squares[some][:, None] + others[met] - 2 * left[some] @ right[met].T <= budget + 1e-9)
+        if left is right:
+            p, q = p[p < q], q[p < q]
+        if len(p):
+            found.append((some[p], met[q]))
+            size += len(p)
+        if size > 100_000:
+            yield tuple(map(np.concatenate, zip(*found, strict=True)))
+            found, size = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def compare_tile(rows: pd.DataFrame, block: int, first: int, second: int, cosine: float) -> pd.DataFrame:
     """``(id, links, root)`` of the tile's vectors: links at home here, and a linked vector.
 
@@ -86,19 +143,14 @@ def compare_tile(rows: pd.DataFrame, block: int, first: int, second: int, cosine
     raw, turned, starts = _turned(rows.embedding.tolist())
     budgets = _budgets(raw.shape[1], starts, cosine)
     left, right = (np.flatnonzero(rows.part == p) for p in (first, second))
-    here = turned[:, starts[block]:starts[block] + BLOCK_DIMENSIONS]
-    squares = (here ** 2).sum(axis=1)
+    here = turned[left, starts[block]:starts[block] + BLOCK_DIMENSIONS]
+    there = here if first == second else turned[right, starts[block]:starts[block] + BLOCK_DIMENSIONS]
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
     copies, home = rows.copies.to_numpy(), rows.home.to_numpy()
-    for at in range(0, len(left), 512):
-        some = left[at:at + 512]
-        near = squares[some][:, None] + squares[right] - 2 * here[some] @ here[right].T <= budgets[block] + 1e-9
-        p, q = np.nonzero(near)
-        p, q = some[p], right[q]
+    for p, q in range_join(here, there, budgets[block]) if len(left) and len(right) else ():
+        p, q = left[p], right[q]
         for k in range(0, len(p), 100_000):
             a, b = p[k:k + 100_000], q[k:k + 100_000]
-            if first == second:
-                a, b = a[a < b], b[a < b]
             parts = np.add.reduceat((turned[a] - turned[b]) ** 2, starts, axis=1) <= budgets
             linked = (parts.argmax(axis=1) == block) & parts.any(axis=1) & (np.einsum("ij,ij->i", raw[a], raw[b]) >= cosine)
             a, b = a[linked], b[linked]
