@@ -15,8 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 
-# Bytes hashed at a time, the most parts remembered, and the longest remembered.
-SLICE, KEPT_PARTS, KEPT_LENGTH = 1 << 21, 1_500_000, 64
+# Bytes hashed at a time, each taking some 100 bytes of memory meanwhile, and the most parts remembered.
+SLICE, KEPT_PARTS = 1 << 19, 1_500_000
 
 
 def tokenizer_file(name: str) -> str:
