@@ -41,12 +41,14 @@ def fill(sizes: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     while left.any():
         free, rank = limits.copy(), 0
         while True:
-            fits = (left > 0) & (kinds <= free).all(axis=1)
+            # Different sizes are in ascending order, so those behind n are too long.
+            n = np.searchsorted(kinds[:, 0], free[0], side="right")
+            fits = (left[:n] > 0) & (kinds[:n, 1:] <= free[1:]).all(axis=1)
             if not fits.any():
                 if rank:
                     break
-                fits = left > 0  # only pieces beyond a limit remain
-            i = int(np.argmax(np.where(fits, scaled @ (free / limits), -1.0)))
+                n, fits = len(kinds), left > 0  # only pieces beyond a limit remain
+            i = int(np.argmax(np.where(fits, scaled[:n] @ (free / limits), -1.0)))
             left[i] -= 1
             piece = members[i][left[i]]
             bins[piece], ranks[piece] = number, rank
