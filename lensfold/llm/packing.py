@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 # Segments and loss-bearing tokens that one sequence may hold.
 SEQUENCE_SEGMENTS, SEQUENCE_LOSS = 256, 2048
 GROUP_PIECES = 20_000
+# Texts that a task encodes at a time.
+TEXTS = 250
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -88,17 +91,20 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = SE
 
     A null or empty text is that id alone.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rows = batch.iloc[at:at + 500], []
-                for k, ids in zip(part.key, encoder(tokenizer).ids(part.text.tolist()), strict=True):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+            for at in range(0, len(batch), TEXTS):  # few texts at a time become Python strings
+                keys, texts = (c.to_pylist() for c in batch.slice(at, TEXTS).columns)
+                rows = []
+                for k, ids in zip(keys, encoder(tokenizer).ids(texts), strict=True):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
                     rows += [(k, i, min(length, len(ids) - i), zlib.crc32(ids[i:i + length]), len(ids))
                              for i in range(0, len(ids), length)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
 
-    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInPandas(cut, PIECES)
+    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(cut, PIECES)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
