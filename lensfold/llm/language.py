@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,9 @@ BUCKETS, ORDERS = 1 << 16, (1, 2, 3)
 # Labelled documents a model learns from, for each language.
 TRAINING_DOCUMENTS = 3_000
 UNKNOWN = "und"
-# Characters taken at a time; bounds the memory of very long texts.
-BLOCK = 1 << 20
+# Characters of a very long text taken at a time, and of shorter texts together, each taking
+# some 60 bytes of memory meanwhile.
+BLOCK, TOGETHER = 1 << 20, 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -64,7 +66,7 @@ def ngram_buckets(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndar
             parts.append(text[at:at + BLOCK])
             owners.append(i)
             size += len(parts[-1])
-            if size >= BLOCK:
+            if size >= TOGETHER:
                 yield from block(parts, owners)
                 parts, owners, size = [], [], 0
     if parts:
@@ -85,9 +87,9 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     langs = sorted(sizes)
     if not langs:
         return [], np.zeros((BUCKETS, 0), np.float32)
-    share = labelled.sparkSession.createDataFrame(
-        [(x, i, min(1.0, documents / sizes[x])) for i, x in enumerate(langs)],
-        "lang string, number int, share double")
+    share = labelled.sparkSession.createDataFrame(pa.table({  # from Arrow, which starts no workers of its own
+        "lang": pa.array(langs, pa.string()), "number": pa.array(range(len(langs)), pa.int32()),
+        "share": pa.array([min(1.0, documents / sizes[x]) for x in langs], pa.float64())}))
     picked = rows.join(F.broadcast(share), "lang").where(
         F.pmod(F.xxhash64("key", F.lit("train")), F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("number", "text")
 

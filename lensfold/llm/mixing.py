@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,9 +102,14 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return take
 
 
+def draw(key: str, seed: str = "mix") -> Column:
+    """The hash by which rows of a source and size are taken once more, lowest first."""
+    return F.md5(F.concat_ws(":", F.lit(seed), F.col(key).cast("string")))
+
+
 def mix(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_id", seed: str = "mix",
         weights: Iterable[float] = WEIGHTS) -> DataFrame:
-    """``key``, size, source_size, target, taken: the words that the mix takes of each row.
+    """``key``, size, source, source_size, target, taken: the words that the mix takes of each row.
 
     ``taken`` is a whole multiple of ``size``, 0 for rows left out.  Null
     sources are a source of their own; rows of size 0 are never taken.  Equal
@@ -116,9 +122,10 @@ def mix(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_i
     counts = cut_lineage(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")), "lengths")
     sizes = {r.source: int(r.n) for r in counts.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("n")).collect()}
     targets = share_out(sizes, weights)
-    plan = spark.createDataFrame(
-        [(s, i, sizes[s], float(targets[s])) for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))],
-        "source string, number long, source_size long, target double")
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    plan = spark.createDataFrame(pa.table({  # from Arrow, which starts no workers of its own
+        "source": pa.array(order, pa.string()), "number": pa.array(range(len(order)), pa.int64()),
+        "source_size": pa.array([sizes[s] for s in order], pa.int64()), "target": pa.array([targets[s] for s in order], pa.float64())}))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         whole = int(group.source_size.iloc[0])
@@ -134,13 +141,13 @@ def mix(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_i
         .select("number", "size", "docs", "source_size", "target")
         .groupBy("number").applyInPandas(fit, "number long, size long, passes long, extra long"), "choice")
     ranked = rank_by_hash(
-        rows.alias("c").join(F.broadcast(plan).alias("p"), same).select("key", "size", "number", "source_size", "target"),
-        ["number", "size"], F.md5(F.concat_ws(":", F.lit(seed), F.col("key").cast("string"))), "key")
+        rows.alias("c").join(F.broadcast(plan).alias("p"), same).select("key", "size", "c.source", "number", "source_size", "target"),
+        ["number", "size"], draw("key", seed), "key")
     return ranked.join(chosen, ["number", "size"]).select(
-        F.col("key").alias(key), "size", "source_size", "target",
+        F.col("key").alias(key), "size", "source", "source_size", "target",
         (F.col("size") * (F.col("passes") + (F.col("rank") <= F.col("extra")).cast("long"))).alias("taken"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the standard mix takes of every document."""
-    return mix(read_table(spark, folder, "documents"), words_in("text"))
+    return mix(read_table(spark, folder, "documents"), words_in("text")).drop("source")
